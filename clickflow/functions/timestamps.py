@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Accepted event time text: date, 'T' or one space, time, optional fraction of
 # up to six digits, optional 'Z' or +HH:MM / -HH:MM offset. Nothing else.
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -25,7 +24,10 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     dates such as June 31 fail the cast and give null; the job never fails.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(ZONE_SUFFIX_PATTERN), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the pattern matched, a zone is present exactly when the text ends in
+    # 'Z' or its sixth character from the end is the offset sign.
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_DATETIME_PATTERN), zoned.try_cast("timestamp"))
 
 
