@@ -1,4 +1,4 @@
-"""Audits of keys and reference data: conflicting copies, stored duplicates, catalog checks."""
+"""Audits of keys and catalog data: conflicting copies, stored duplicates, catalog checks."""
 
 from __future__ import annotations
 
