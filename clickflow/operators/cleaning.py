@@ -203,35 +203,52 @@ def rejected_rows(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) ->
     whose key was kept on another row). Clean rows plus these rows are exactly
     the raw rows.
 
-    Valid rows are first collapsed to distinct versions with a copy count, so
-    exact copies never travel one by one; each version is matched to its key's
-    survivor and re-expanded to the number of copies cleaning dropped.
+    All raw rows are first collapsed to distinct versions with a copy count
+    (one partially aggregated pass, so exact copies never travel one by one).
+    Invalid versions are re-expanded with their reason; each valid version is
+    matched to its key's survivor (the greatest valid version, as in
+    cleaning) and re-expanded to the number of copies cleaning dropped.
     """
     cols = raw.columns
     ts = parse_iso_timestamp(F.col(_TS))
-    reason = (
-        F.when(F.col("user_id").isNull(), "missing_user")
-        .when(ts.isNull(), "bad_timestamp")
-        .when(F.col("event_type").isNull() | ~F.col("event_type").isin(list(allowed)), "invalid_event_type")
+    # Reason codes: 0 valid, then the reasons in the order they are checked.
+    reasons = ("missing_user", "bad_timestamp", "invalid_event_type")
+    code = (
+        F.when(F.col("user_id").isNull(), 1)
+        .when(ts.isNull(), 2)
+        .when(F.col("event_type").isNull() | ~F.col("event_type").isin(list(allowed)), 3)
+        .otherwise(0)
     )
-    tagged = raw.withColumn("reason", reason)
-    invalid = tagged.filter(F.col("reason").isNotNull())
+    # The code depends only on the row, so it is carried as an aggregate of
+    # each version; as an aggregate output, filters on it stay above the
+    # shared aggregation instead of splitting it into two scans.
+    versions = raw.withColumn(_PARSED, ts).groupBy(*cols, _PARSED).agg(
+        F.count(F.lit(1)).alias("__copies"), F.max(code).alias("__code")
+    )
+
+    def expand(df: DataFrame, n: str, why) -> DataFrame:
+        return df.select(*cols, why.alias("reason"), F.explode(F.sequence(F.lit(1), F.col(n))).alias("__i")).drop("__i")
 
-    valid = raw.filter(is_valid_event(ts=ts, allowed=allowed)).withColumn(_PARSED, ts)
-    vcols = valid.columns
-    versions = valid.groupBy(*vcols).agg(F.count(F.lit(1)).alias("__copies"))
+    reason = F.element_at(F.array(*[F.lit(r) for r in reasons]), F.col("__code"))
+    invalid = expand(versions.filter(F.col("__code") > 0), "__copies", reason)
+
+    valid = versions.filter(F.col("__code") == 0).drop("__code")
+    vcols = [*cols, _PARSED]
     rest = [c for c in vcols if c not in (EVENT_KEY, "landed_at")]
     order = ["landed_at"] if "landed_at" in vcols else []
-    survivors = valid.groupBy(EVENT_KEY).agg(F.max(F.struct(*order, *rest)).alias("__best"))
-    matched = versions.alias("v").join(
+    # The survivor of a key is its greatest valid version, the same row that
+    # cleaning keeps. Reading the copy count here too keeps this branch's
+    # input identical to the others, so all of them share one shuffle.
+    survivors = valid.groupBy(EVENT_KEY).agg(
+        F.max(F.struct(*order, *rest)).alias("__best"), F.sum("__copies").alias("__valid_copies")
+    )
+    matched = valid.alias("v").join(
         survivors.alias("s"), F.col(f"v.{EVENT_KEY}").eqNullSafe(F.col(f"s.{EVENT_KEY}")), "inner"
     )
     is_survivor = F.struct(*[F.col(f"v.{c}") for c in order + rest]).eqNullSafe(F.col("s.__best"))
-    dropped = matched.select(
+    dropped = matched.filter(F.col("s.__valid_copies") > 1).select(
         *[F.col(f"v.{c}") for c in cols],
         (F.col("v.__copies") - F.when(is_survivor, 1).otherwise(0)).alias("__n"),
     ).filter(F.col("__n") > 0)
-    duplicates = dropped.select(
-        *cols, F.lit("duplicate").alias("reason"), F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__i")
-    ).drop("__i")
+    duplicates = expand(dropped, "__n", F.lit("duplicate"))
     return invalid.unionByName(duplicates)

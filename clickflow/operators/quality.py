@@ -24,7 +24,7 @@ from clickflow.model import (
     RAW_NULL_CHECK_COLUMNS,
     VALID_EVENT_TYPES,
 )
-from clickflow.operators.cleaning import dedupe_events, is_valid_event
+from clickflow.operators.cleaning import is_valid_event
 
 
 def _invalid_type(allowed: Sequence[str]) -> Column:
@@ -174,31 +174,39 @@ def per_batch_quality(
     A file's clean rows are its valid rows deduplicated within the file; a clean
     price stays null only when no surviving row of the file has a price, since
     price filling falls back to the file's median. So the verdict needs no
-    median at all: one aggregate over raw rows and one over deduplicated valid
-    rows, joined per file.
+    median at all. One aggregation per (file, key) gathers the raw counts and
+    the key's survivor (the same row cleaning keeps), and a small one per file
+    adds them up.
     """
     ts = parse_iso_timestamp(F.col("event_timestamp"))
-    raw_side = raw.groupBy(batch).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
+    valid = is_valid_event(ts=ts, allowed=allowed)
+    keys = (batch, EVENT_KEY)
+    order = ["landed_at"] if "landed_at" in raw.columns else []
+    rest = [F.col(c) for c in raw.columns if c not in keys and c not in order] + [ts.alias("__parsed_ts")]
+    survivor = F.max(F.when(valid, F.struct(*[F.col(c) for c in order], *rest))).alias("__best")
+    per_key = raw.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"),
         F.count_if(F.col("user_id").isNull()).alias("__null_user"),
         F.count_if(F.col("price").isNull()).alias("__null_price"),
-        F.count_distinct(F.struct(EVENT_KEY)).alias("__keys"),
         F.count_if(_invalid_type(allowed)).alias("__invalid"),
-        F.min("landed_at").alias("landed_at") if "landed_at" in raw.columns else F.lit(None).alias("landed_at"),
+        (F.min("landed_at") if order else F.lit(None).cast("timestamp")).alias("__landed"),
+        survivor,
     )
-    valid = raw.filter(is_valid_event(ts=ts, allowed=allowed)).withColumn("event_timestamp", ts)
-    survivors = dedupe_events(valid, keys=(batch, EVENT_KEY))
-    clean_side = survivors.groupBy(batch).agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.col("price").isNull()).alias("__clean_null_price"),
-        F.count_if(F.col("price").isNotNull()).alias("__clean_priced"),
+    kept = F.col("__best").isNotNull()
+    j = per_key.groupBy(batch).agg(
+        F.sum("__rows").alias("raw_rows"),
+        F.sum("__null_user").alias("__null_user"),
+        F.sum("__null_price").alias("__null_price"),
+        F.count(F.lit(1)).alias("__keys"),
+        F.sum("__invalid").alias("__invalid"),
+        F.min("__landed").alias("landed_at"),
+        F.count_if(kept).alias("clean_rows"),
+        F.count_if(kept & F.col("__best.price").isNull()).alias("__clean_null_price"),
+        F.count_if(kept & F.col("__best.price").isNotNull()).alias("__clean_priced"),
     )
-    j = raw_side.join(clean_side, on=batch, how="left")
-    clean_rows = F.coalesce(F.col("clean_rows"), F.lit(0))
+    clean_rows = F.col("clean_rows")
     dropped_pct = rate_of_counts(F.col("raw_rows") - clean_rows, "raw_rows")
-    clean_null_price = F.when(F.coalesce(F.col("__clean_priced"), F.lit(0)) > 0, F.lit(0)).otherwise(
-        F.coalesce(F.col("__clean_null_price"), F.lit(0))
-    )
+    clean_null_price = F.when(F.col("__clean_priced") > 0, F.lit(0)).otherwise(F.col("__clean_null_price"))
     worst = rate_of_counts(clean_null_price, clean_rows)
     return j.select(
         F.col(batch),

@@ -48,10 +48,18 @@ def conform(raw: DataFrame, schema: T.StructType = RAW_EVENT_SCHEMA, keep=PROVEN
 
     A declared field the input lacks comes out as null.
     """
+    have = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     for f in schema.fields:
-        c = F.col(f.name) if f.name in raw.columns else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
+        if have.get(f.name) == f.dataType:
+            # Left as a bare column reference: a no-op cast or alias would make
+            # otherwise identical plan branches look different and stop Spark
+            # from reusing their shuffle.
+            cols.append(F.col(f.name))
+        elif f.name in have:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols, *[F.col(k) for k in keep if k in raw.columns])
 
 
