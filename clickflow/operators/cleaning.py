@@ -195,24 +195,17 @@ def clean_events(
     return add_date_partitions(rows)
 
 
-def rejected_rows(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
-    """The raw rows that cleaning removes, each with the first reason.
+_REASONS = ("missing_user", "bad_timestamp", "invalid_event_type")
 
-    Reasons, checked in order: 'missing_user', 'bad_timestamp',
-    'invalid_event_type' (null or not allowed) and 'duplicate' (a valid row
-    whose key was kept on another row). Clean rows plus these rows are exactly
-    the raw rows.
 
-    All raw rows are first collapsed to distinct versions with a copy count
-    (one partially aggregated pass, so exact copies never travel one by one).
-    Invalid versions are re-expanded with their reason; each valid version is
-    matched to its key's survivor (the greatest valid version, as in
-    cleaning) and re-expanded to the number of copies cleaning dropped.
+def raw_versions(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
+    """Distinct raw rows with their parsed time, copy count and rejection code.
+
+    ``__code`` is 0 for a valid row, else 1 missing user, 2 bad timestamp,
+    3 invalid event type (the first that applies). Collapsing exact copies is
+    a partially aggregated hash aggregation, so copies never travel one by one.
     """
-    cols = raw.columns
     ts = parse_iso_timestamp(F.col(_TS))
-    # Reason codes: 0 valid, then the reasons in the order they are checked.
-    reasons = ("missing_user", "bad_timestamp", "invalid_event_type")
     code = (
         F.when(F.col("user_id").isNull(), 1)
         .when(ts.isNull(), 2)
@@ -221,34 +214,85 @@ def rejected_rows(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) ->
     )
     # The code depends only on the row, so it is carried as an aggregate of
     # each version; as an aggregate output, filters on it stay above the
-    # shared aggregation instead of splitting it into two scans.
-    versions = raw.withColumn(_PARSED, ts).groupBy(*cols, _PARSED).agg(
+    # shared aggregation instead of splitting it into separate scans.
+    return raw.withColumn(_PARSED, ts).groupBy(*raw.columns, _PARSED).agg(
         F.count(F.lit(1)).alias("__copies"), F.max(code).alias("__code")
     )
 
-    def expand(df: DataFrame, n: str, why) -> DataFrame:
-        return df.select(*cols, why.alias("reason"), F.explode(F.sequence(F.lit(1), F.col(n))).alias("__i")).drop("__i")
 
-    reason = F.element_at(F.array(*[F.lit(r) for r in reasons]), F.col("__code"))
-    invalid = expand(versions.filter(F.col("__code") > 0), "__copies", reason)
-
-    valid = versions.filter(F.col("__code") == 0).drop("__code")
-    vcols = [*cols, _PARSED]
-    rest = [c for c in vcols if c not in (EVENT_KEY, "landed_at")]
+def _survivor_order(vcols: Sequence[str]) -> tuple[list[str], list[str]]:
     order = ["landed_at"] if "landed_at" in vcols else []
-    # The survivor of a key is its greatest valid version, the same row that
-    # cleaning keeps. Reading the copy count here too keeps this branch's
-    # input identical to the others, so all of them share one shuffle.
-    survivors = valid.groupBy(EVENT_KEY).agg(
+    rest = [c for c in vcols if c not in (EVENT_KEY, "landed_at", "__copies", "__code")]
+    return order, rest
+
+
+def version_survivors(versions: DataFrame) -> DataFrame:
+    """Per event_id, the surviving valid version (``__best``) and its valid copy count.
+
+    The survivor is the greatest valid version, the same row that
+    :func:`valid_deduped` keeps. Reading the copy count here keeps this
+    branch's input identical to the others, so they share one shuffle.
+    """
+    valid = versions.filter(F.col("__code") == 0)
+    order, rest = _survivor_order(valid.columns)
+    return valid.groupBy(EVENT_KEY).agg(
         F.max(F.struct(*order, *rest)).alias("__best"), F.sum("__copies").alias("__valid_copies")
     )
+
+
+def survivor_rows(survivors: DataFrame) -> DataFrame:
+    """The surviving rows as cleaning's steps 1-3 leave them (parsed time in place)."""
+    fields = [f.name for f in survivors.schema["__best"].dataType.fields]
+    out = [c for c in fields if c != _PARSED]
+    rows = survivors.select(EVENT_KEY, *[F.col(f"__best.{c}").alias(c) for c in fields])
+    cols = [EVENT_KEY, *out]
+    return rows.withColumn(_TS, F.col(_PARSED)).select(*cols)
+
+
+def rejected_from_versions(versions: DataFrame, survivors: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The quarantine: invalid versions with their reason, dropped copies as 'duplicate'."""
+    cols = list(cols)
+
+    def expand(df: DataFrame, n: str, why) -> DataFrame:
+        return df.select(*cols, why.alias("reason"), F.explode(F.sequence(F.lit(1), F.col(n))).alias("__i")).drop("__i")
+
+    reason = F.element_at(F.array(*[F.lit(r) for r in _REASONS]), F.col("__code"))
+    invalid = expand(versions.filter(F.col("__code") > 0), "__copies", reason)
+    valid = versions.filter(F.col("__code") == 0)
+    order, rest = _survivor_order(valid.columns)
     matched = valid.alias("v").join(
-        survivors.alias("s"), F.col(f"v.{EVENT_KEY}").eqNullSafe(F.col(f"s.{EVENT_KEY}")), "inner"
+        survivors.filter(F.col("__valid_copies") > 1).alias("s"),
+        F.col(f"v.{EVENT_KEY}").eqNullSafe(F.col(f"s.{EVENT_KEY}")),
+        "inner",
     )
     is_survivor = F.struct(*[F.col(f"v.{c}") for c in order + rest]).eqNullSafe(F.col("s.__best"))
-    dropped = matched.filter(F.col("s.__valid_copies") > 1).select(
+    dropped = matched.select(
         *[F.col(f"v.{c}") for c in cols],
         (F.col("v.__copies") - F.when(is_survivor, 1).otherwise(0)).alias("__n"),
     ).filter(F.col("__n") > 0)
-    duplicates = expand(dropped, "__n", F.lit("duplicate"))
-    return invalid.unionByName(duplicates)
+    return invalid.unionByName(expand(dropped, "__n", F.lit("duplicate")))
+
+
+def rejected_rows(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
+    """The raw rows that cleaning removes, each with the first reason.
+
+    Reasons, checked in order: 'missing_user', 'bad_timestamp',
+    'invalid_event_type' (null or not allowed) and 'duplicate' (a valid row
+    whose key was kept on another row). Clean rows plus these rows are exactly
+    the raw rows.
+
+    All raw rows are first collapsed to distinct versions with a copy count
+    (:func:`raw_versions`). Invalid versions are re-expanded with their
+    reason; each valid version is matched to its key's survivor and
+    re-expanded to the number of copies cleaning dropped.
+    """
+    versions = raw_versions(raw, allowed)
+    return rejected_from_versions(versions, version_survivors(versions), raw.columns)
+
+
+def clean_from_survivors(survivors: DataFrame, exact_median: bool = True) -> DataFrame:
+    """Cleaning's steps 4-5 applied to :func:`version_survivors` output."""
+    rows = survivor_rows(survivors)
+    if "price" in rows.columns:
+        rows = impute_price(rows, exact=exact_median)
+    return add_date_partitions(rows)

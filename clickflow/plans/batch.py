@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.model import RAW_EVENT_SCHEMA
-from clickflow.operators.cleaning import clean_events, rejected_rows
+from clickflow.operators.cleaning import (
+    clean_events,
+    clean_from_survivors,
+    raw_versions,
+    rejected_from_versions,
+    version_survivors,
+)
 from clickflow.operators.metrics import category_performance, daily_active_users
 from clickflow.operators.quality import quality_report, schema_drift
 from clickflow.operators.sessions import funnel, session_summary, sessionize
@@ -79,12 +85,16 @@ def run_batch(
     ones; schema drift compares the two.
     """
     root = output_root.rstrip("/")
-    clean = clean_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    # Distinct raw versions are the one heavy aggregation of the batch; both
+    # the clean rows and the quarantine are derived from them.
+    versions = raw_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    survivors = version_survivors(versions)
+    clean = clean_from_survivors(survivors).select(*clean_events(raw).columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = quality_report(raw, clean, schema_drift(observed_keys, declared_names))
         report_path = f"{root}/data_quality_report"
         written = write_json_report(report, report_path)
-        rejected_rows(raw).write.mode("overwrite").parquet(f"{root}/rejected_rows")
+        rejected_from_versions(versions, survivors, raw.columns).write.mode("overwrite").parquet(f"{root}/rejected_rows")
         passed = bool(written.select("passed").first()["passed"])
         if not passed and enforce:
             raise QualityGateFailed(f"quality gate failed; report at {report_path}")
@@ -93,6 +103,7 @@ def run_batch(
         fact = write_fact_table(clean, fact_path)
     finally:
         clean.unpersist()
+        versions.unpersist()
 
     sessions_input = sessionize(fact) if derived_sessions else fact
     session_col = "reconstructed_session_id" if derived_sessions else "session_id"

@@ -193,3 +193,11 @@ def test_inject_faults_shares_and_determinism(spark, data_root):
 def test_utc_text(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 6, 1, 3, 4, 5, 600000),)], "t timestamp")
     assert df.select(utc_text("t").alias("s")).first().s == "2026-06-01T03:04:05"
+
+
+def test_clean_from_versions_equals_clean_events(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/odd/raw_events.parquet")
+    direct = cleaning.clean_events(raw)
+    versions = cleaning.raw_versions(raw)
+    via = cleaning.clean_from_survivors(cleaning.version_survivors(versions)).select(*direct.columns)
+    assert direct.exceptAll(via).count() == 0 and via.exceptAll(direct).count() == 0
