@@ -211,6 +211,21 @@ def category_catalog_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.category_catalog_mismatch(_clean(spark, base_dir), read_table(spark, base_dir, "product_catalog"))
 
 
+def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first-activity day: users active again N days later, and their share."""
+    return metrics.retention_cohorts(_clean(spark, base_dir))
+
+
+def hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour of day: events, users, purchases and revenue."""
+    return metrics.hourly_traffic(_clean(spark, base_dir))
+
+
+def product_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: sessions that viewed, carted and bought it."""
+    return metrics.product_funnel(_clean(spark, base_dir))
+
+
 # Quality --------------------------------------------------------------------
 
 

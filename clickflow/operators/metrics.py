@@ -184,3 +184,43 @@ def session_reconciliation(sessionized: DataFrame) -> DataFrame:
         )
         .withColumn("split", F.col("derived_sessions") > 1)
     )
+
+
+def retention_cohorts(df: DataFrame) -> DataFrame:
+    """Users by first active day (cohort) and how many of them were active N days later.
+
+    Events are first reduced to distinct (user, day) pairs, so each user
+    contributes at most one row per active day whatever their volume.
+    """
+    days = df.select("user_id", "event_date").distinct()
+    first = days.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
+    joined = days.join(first, on="user_id", how="inner")
+    sizes = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = joined.groupBy(
+        "cohort_date", F.datediff("event_date", "cohort_date").cast("int").alias("days_since")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    return active.join(sizes, on="cohort_date", how="inner").withColumn(
+        "retention_rate", rate_of_counts("active_users", "cohort_size")
+    )
+
+
+def hourly_traffic(df: DataFrame) -> DataFrame:
+    """Per UTC hour of day: events, distinct users, purchases and purchase revenue."""
+    hour = (F.pmod(whole_seconds(F.col("event_timestamp")), F.lit(86400)) / 3600).cast("int")
+    return df.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(_is_purchase()).alias("purchases"),
+        _revenue(),
+    )
+
+
+def product_funnel(df: DataFrame, session_col: str = "session_id") -> DataFrame:
+    """Per product: supplied sessions that viewed it, added it to cart and bought it.
+
+    Null session ids form one session, as in the session funnel.
+    """
+    per_session = session_flags(df.filter(F.col("product_id").isNotNull()), (session_col, "product_id"))
+    return per_session.groupBy("product_id").agg(
+        *[F.count_if(F.col(name)).alias(name) for name, _ in FUNNEL_STAGES]
+    )

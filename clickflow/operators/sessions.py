@@ -131,13 +131,14 @@ def session_summary(
 
 def session_flags(
     df: DataFrame,
-    session_col: str = "session_id",
+    session_col: str | Sequence[str] = "session_id",
     stages: Sequence[tuple[str, str]] = FUNNEL_STAGES,
     extra: Sequence = (),
 ) -> DataFrame:
-    """One row per session with a boolean per funnel stage (and any extra aggregates)."""
+    """One row per session (or per grouping columns) with a boolean per funnel stage."""
+    keys = [session_col] if isinstance(session_col, str) else list(session_col)
     flags = [F.bool_or(F.col("event_type") == F.lit(t)).alias(name) for name, t in stages]
-    return df.groupBy(session_col).agg(*flags, *extra)
+    return df.groupBy(*keys).agg(*flags, *extra)
 
 
 def funnel(
