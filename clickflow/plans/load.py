@@ -60,11 +60,19 @@ def affected_partitions(
     ``kept_rows`` and ``emptied`` (no batch rows and no kept rows).
     """
     parts = list(parts)
-    hits = batch.select(*keys).distinct().withColumn("__hit", F.lit(True))
-    marked = target.alias("t").join(hits.alias("b"), _key_match("t", "b", keys), "left")
-    old = marked.groupBy(*[F.col(f"t.{p}").alias(p) for p in parts]).agg(
-        F.count_if(F.col("b.__hit").isNotNull()).alias("replaced_rows"),
-        F.count_if(F.col("b.__hit").isNull()).alias("kept_rows"),
+    # Only target rows whose key is in the batch travel through the join; the
+    # rows a day keeps are its total (a partially aggregated count) minus them.
+    batch_keys = batch.select(*keys).distinct()
+    replaced = (
+        target.alias("t")
+        .join(batch_keys.alias("b"), _key_match("t", "b", keys), "left_semi")
+        .groupBy(*parts)
+        .agg(F.count(F.lit(1)).alias("replaced_rows"))
+    )
+    totals = target.groupBy(*parts).agg(F.count(F.lit(1)).alias("__total"))
+    hit = F.coalesce(F.col("replaced_rows"), F.lit(0))
+    old = totals.join(replaced, on=parts, how="left").select(
+        *parts, hit.alias("replaced_rows"), (F.col("__total") - hit).alias("kept_rows")
     )
     new = batch.groupBy(*parts).agg(F.count(F.lit(1)).alias("batch_rows"))
     j = new.join(old, on=parts, how="full")

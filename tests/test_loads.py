@@ -36,9 +36,14 @@ def test_upsert_aligns_by_name_and_keeps_repeats(spark):
 
 def test_affected_partitions(spark):
     target = spark.createDataFrame([("a", 1, 2026, 6, 1), ("b", 1, 2026, 6, 2), ("c", 1, 2026, 6, 2), ("d", 1, 2026, 6, 3)], SCHEMA)
-    batch = spark.createDataFrame([("a", 2, 2026, 6, 4), ("b", 2, 2026, 6, 2)], SCHEMA)
+    batch = spark.createDataFrame([("a", 2, 2026, 6, 4), ("b", 2, 2026, 6, 2), ("e", 1, 2026, 6, 3)], SCHEMA)
     got = rows(load.affected_partitions(target, batch))
-    assert got == [(2026, 6, 1, 0, 1, 0, True), (2026, 6, 2, 1, 1, 1, False), (2026, 6, 4, 1, 0, 0, False)]
+    assert got == [
+        (2026, 6, 1, 0, 1, 0, True),
+        (2026, 6, 2, 1, 1, 1, False),
+        (2026, 6, 3, 1, 0, 1, False),
+        (2026, 6, 4, 1, 0, 0, False),
+    ]
 
 
 def _files(path):
