@@ -1,32 +1,102 @@
 """Per-user inactivity sessions kept current over an event stream, late events included.
 
-A late event can merge two sessions or split one, so sessions are never
-appended. Each micro-batch stores its new events in a table partitioned by a
-hash bucket of the user, then recomputes the sessions of the touched buckets
-from all their stored events (the gap rule of :func:`sessionize`) and
-replaces those buckets of the session table. The result does not depend on
-arrival order.
+The stream only ever adds events, so an existing session can only grow or
+merge with its neighbours; it never splits. The state is therefore the
+sessions themselves, as intervals ``[session_start, session_end]`` with an
+event count, in a table bucketed by a hash of the user. Each micro-batch:
+
+1. turns its new events into one-point intervals;
+2. merges them with the stored sessions of the same users by the gap rule
+   over intervals sorted by start: a new session begins where an interval
+   starts more than ``gap_seconds`` after the latest end seen before it
+   (intervals that overlap always merge);
+3. replaces those users' rows in the touched buckets.
+
+The work per batch is its new events plus the touched users' sessions, not
+their whole history, and the result does not depend on arrival order. Each
+rewritten row carries the batch id, so a replayed batch is recognised and
+skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.functions.timestamps import whole_seconds
 from clickflow.model import SESSION_GAP_SECONDS
-from clickflow.operators.sessions import sessionize
+from clickflow.plans.load import _path_exists
 from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_available, write_batch_partitions
+from clickflow.workspace import fresh_dir
+
+SESSION_COLUMNS = ("user_id", "session_start", "session_end", "events")
+
 
+def merge_intervals(blocks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge per-user intervals (user_id, session_start, session_end, events) by the gap rule."""
+    start = whole_seconds(F.col("session_start"))
+    w = Window.partitionBy("user_id").orderBy(start, whole_seconds(F.col("session_end")))
+    before = F.max(whole_seconds(F.col("session_end"))).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = blocks.withColumn("__new", F.when(before.isNull() | (start - before > gap_seconds), 1).otherwise(0))
+    numbered = marked.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("user_id", "__sid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+    ).drop("__sid")
+
+
+def sessions_from_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Gap sessions of a batch of events (user_id, event_timestamp), times in whole seconds."""
+    points = events.select(
+        "user_id",
+        F.col("event_timestamp").alias("session_start"),
+        F.col("event_timestamp").alias("session_end"),
+        F.lit(1).cast("long").alias("events"),
+    )
+    return merge_intervals(points, gap_seconds)
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per gap session: user_id, session_start, session_end (whole seconds) and events."""
-    labelled = sessionize(events, gap_seconds=gap_seconds)
-    return labelled.groupBy("user_id", "reconstructed_session_id").agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-    ).drop("reconstructed_session_id")
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
+
+
+def apply_session_batch(
+    spark: SparkSession,
+    events: DataFrame,
+    sessions_path: str,
+    batch_id: int,
+    buckets: int = 64,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+) -> None:
+    """Merge one batch of new events (user_id, event_timestamp) into the sessions table."""
+    exists = _path_exists(spark, sessions_path)
+    if exists:
+        done = spark.read.parquet(sessions_path).agg(F.max("batch_id")).first()[0]
+        if done is not None and done >= batch_id:
+            return
+    new = sessions_from_events(events, gap_seconds).withColumn("user_bucket", _bucket(buckets))
+    staged = fresh_dir(spark, "session_batch")
+    new.write.parquet(staged)
+    new = spark.read.parquet(staged)
+    touched = [r["user_bucket"] for r in new.select("user_bucket").distinct().collect()]
+    if not touched:
+        return
+    if exists:
+        stored = spark.read.parquet(sessions_path).filter(F.col("user_bucket").isin(touched))
+        users = new.select("user_id").distinct()
+        mine = stored.join(users, "user_id", "left_semi").select(*SESSION_COLUMNS)
+        others = stored.join(users, "user_id", "left_anti").select(*SESSION_COLUMNS, "user_bucket")
+        merged = merge_intervals(mine.unionByName(new.select(*SESSION_COLUMNS)), gap_seconds)
+        rows = others.unionByName(merged.withColumn("user_bucket", _bucket(buckets)))
+    else:
+        rows = new.select(*SESSION_COLUMNS, "user_bucket")
+    # The new bucket content is staged first: the overwrite below replaces
+    # the very files it is computed from.
+    out = fresh_dir(spark, "session_buckets")
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(out)
+    write_batch_partitions(spark.read.parquet(out), sessions_path, ["user_bucket"])
 
 
 def run_stream_sessions(
@@ -39,27 +109,16 @@ def run_stream_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
     """Keep ``<state_dir>/sessions`` current from the event files under ``source_dir``."""
-    events_path = f"{state_dir}/events"
     sessions_path = f"{state_dir}/sessions"
     whole = F.timestamp_seconds(F.unix_seconds(F.col("event_timestamp")))
     arrivals = first_valid_arrivals(event_file_stream(spark, source_dir, schema)).select(
-        "event_id",
-        "user_id",
-        whole.alias("event_timestamp"),
-        F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("user_bucket"),
+        "user_id", whole.alias("event_timestamp")
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
-        touched = [r["user_bucket"] for r in rows.select("user_bucket").distinct().collect()]
-        if touched:
-            write_batch_partitions(rows, events_path, ["user_bucket", "batch_id"])
-            stored = spark.read.parquet(events_path).filter(F.col("user_bucket").isin(touched))
-            fresh = user_sessions(stored, gap_seconds).join(
-                stored.select("user_id", "user_bucket").distinct(), on="user_id"
-            )
-            write_batch_partitions(fresh, sessions_path, ["user_bucket"])
-        rows.unpersist()
+        apply_session_batch(spark, batch, sessions_path, batch_id, buckets, gap_seconds)
 
     run_available(arrivals.writeStream.foreachBatch(each_batch), checkpoint_dir)
-    return spark.read.parquet(sessions_path).select("user_id", "session_start", "session_end", "events")
+    if not _path_exists(spark, sessions_path):
+        return spark.createDataFrame([], "user_id string, session_start timestamp, session_end timestamp, events bigint")
+    return spark.read.parquet(sessions_path).select(*SESSION_COLUMNS)
