@@ -80,3 +80,17 @@ def test_stream_dedup_and_daily(spark, scratch):
     daily = run_stream_daily_users(spark, src, f"{scratch}/daily", f"{scratch}/cp2", SCHEMA)
     # e1 (first arrival, 5.0), e2 and e4; the null-id row is dropped.
     assert [tuple(r) for r in daily.collect()] == [(dt.date(2026, 6, 1), 2, 3, 5.0)]
+
+
+def test_daily_replay_is_skipped(spark, scratch):
+    from clickflow.streaming.daily import apply_daily_batch
+
+    ev = spark.createDataFrame(
+        [("u1", "purchase", 2.5, dt.date(2026, 6, 1)), ("u2", "view", 1.0, dt.date(2026, 6, 1))],
+        "user_id string, event_type string, price double, event_date date",
+    )
+    apply_daily_batch(spark, ev, scratch, 0)
+    apply_daily_batch(spark, ev, scratch, 0)
+    apply_daily_batch(spark, ev.filter("user_id = 'u1'"), scratch, 1)
+    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/daily_active_users").collect()]
+    assert got == [(2, 3, 5.0, dt.date(2026, 6, 1))]
