@@ -20,7 +20,6 @@ from clickflow.model import (
     CLEAN_NULL_CHECK_COLUMNS,
     EVENT_KEY,
     MAX_DROPPED_SHARE,
-    RAW_FIELDS,
     RAW_NULL_CHECK_COLUMNS,
     VALID_EVENT_TYPES,
 )
@@ -235,8 +234,3 @@ def quality_by_landing_day(per_file: DataFrame) -> DataFrame:
         .withColumn("rows_dropped_pct", rate_of_counts(F.col("raw_rows") - F.col("clean_rows"), "raw_rows"))
         .select("landing_date", "files", "raw_rows", "clean_rows", "rows_dropped_pct", "failed_files")
     )
-
-
-def declared_names(fields: Sequence[str] = RAW_FIELDS):
-    """The declared field names, for comparing against observed names."""
-    return list(fields)

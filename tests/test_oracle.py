@@ -33,9 +33,9 @@ def test_matches_sql(spark, duck, name):
 
 
 def test_odd_tables_match_sql(spark, data_root):
-    base = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    base = os.path.join(data_root, "odd")
     if not os.path.isdir(base):
-        pytest.skip("no odd tables")
+        pytest.skip("no odd tables beside the scale folders")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
