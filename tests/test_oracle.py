@@ -32,7 +32,8 @@ def test_matches_sql(spark, duck, name):
     assert multiset(got) == multiset(expected)
 
 
-def test_odd_tables_match_sql(spark, data_root):
+@pytest.fixture(scope="module")
+def duck_odd(data_root):
     base = os.path.join(data_root, "odd")
     if not os.path.isdir(base):
         pytest.skip("no odd tables beside the scale folders")
@@ -40,7 +41,12 @@ def test_odd_tables_match_sql(spark, data_root):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    for name in ("clean_events", "daily_active_users", "session_summary", "category_performance", "upsert_events"):
-        expected = [tuple(norm(x) for x in r) for r in con.execute(sql.query(name)).fetchall()]
-        got = [tuple(norm(x) for x in r) for r in getattr(jobs, name)(spark, base).collect()]
-        assert multiset(got) == multiset(expected), name
+    return con, base
+
+
+@pytest.mark.parametrize("name", sql.available())
+def test_odd_tables_match_sql(spark, duck_odd, name):
+    con, base = duck_odd
+    expected = [tuple(norm(x) for x in r) for r in con.execute(sql.query(name)).fetchall()]
+    got = [tuple(norm(x) for x in r) for r in getattr(jobs, name)(spark, base).collect()]
+    assert multiset(got) == multiset(expected)
