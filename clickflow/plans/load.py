@@ -153,8 +153,20 @@ def upsert_partitioned_table(
         write_partitioned(batch, path, parts)
         return affected_partitions(batch.limit(0), batch, keys, parts)
     target = spark.read.parquet(path)
-    batch = shape_like(batch, target)
-    touched = affected_partitions(target, batch, keys, parts).cache()
+    # The batch is staged once in the shared folder: the partition list and the
+    # rewrite both read it, and its lineage is cut before the table changes.
+    staging = fresh_dir(spark, "upsert_batch")
+    shape_like(batch, target).write.parquet(staging)
+    try:
+        return _upsert_staged(spark, path, target, spark.read.parquet(staging), keys, parts)
+    finally:
+        remove_own_dir(spark, staging)
+
+
+def _upsert_staged(
+    spark: SparkSession, path: str, target: DataFrame, batch: DataFrame, keys: Sequence[str], parts: list[str]
+) -> DataFrame:
+    touched = affected_partitions(target, batch, keys, parts)
     rows = touched.collect()
     live = [r for r in rows if not r["emptied"]]
     emptied = [r for r in rows if r["emptied"]]
@@ -165,7 +177,6 @@ def upsert_partitioned_table(
     if live:
         write_partitioned(new_rows, path, parts, dynamic=True)
     _empty_partitions(spark, path, emptied, parts, target.schema)
-    touched.unpersist()
     return spark.createDataFrame(rows, touched.schema)
 
 
@@ -183,15 +194,18 @@ def staged_load(
     staging table is shaped like the target (same columns and types).
     """
     staging = staging_path or fresh_dir(spark, "staging")
-    shaped = shape_like(batch, spark.read.parquet(target_path)) if _path_exists(spark, target_path) else batch
+    exists = _path_exists(spark, target_path)
+    target = spark.read.parquet(target_path) if exists else None
+    shaped = shape_like(batch, target) if exists else batch
     shaped.write.mode("errorifexists").parquet(staging)
     try:
-        touched = upsert_partitioned_table(spark, target_path, spark.read.parquet(staging), keys, parts)
-        touched = touched.cache()
-        touched.count()
+        staged = spark.read.parquet(staging)
+        if not exists:
+            write_partitioned(staged, target_path, list(parts))
+            return affected_partitions(staged.limit(0), staged, keys, parts)
+        return _upsert_staged(spark, target_path, target, staged, keys, list(parts))
     finally:
         remove_own_dir(spark, staging)
-    return touched
 
 
 def jdbc_staged_load(
