@@ -102,8 +102,10 @@ def session_summary(
     """One row per (session, user): bounds of the whole session, counts, revenue, conversion.
 
     A session shared by two users gives two rows with the same bounds; null
-    session ids form one session. Rows are aggregated first and the window for
-    the session bounds runs over the much smaller per-pair result.
+    session ids form one session. Rows are aggregated per pair first; the
+    session bounds are a second, partially combined aggregate joined back on
+    a null-safe key, so a hot session (the null id) is never gathered into
+    one window task and adaptive execution can split it in the join.
     """
     is_purchase = F.col("event_type") == PURCHASE
     pairs = df.groupBy(session_col, user).agg(
@@ -113,19 +115,22 @@ def session_summary(
         F.count_if(is_purchase).alias("purchase_count"),
         money_sum("price", when=is_purchase).alias("session_revenue"),
     )
-    whole = Window.partitionBy(session_col)
-    start = F.min("__start").over(whole)
-    end = F.max("__end").over(whole)
-    return pairs.select(
-        F.col(session_col),
-        F.col(user),
+    bounds = pairs.groupBy(session_col).agg(F.min("__start").alias("__s"), F.max("__end").alias("__e"))
+    joined = pairs.alias("p").join(
+        bounds.alias("b"), F.col(f"p.{session_col}").eqNullSafe(F.col(f"b.{session_col}")), "inner"
+    )
+    start = F.col("b.__s")
+    end = F.col("b.__e")
+    return joined.select(
+        F.col(f"p.{session_col}").alias(session_col),
+        F.col(f"p.{user}").alias(user),
         start.alias("session_start"),
         end.alias("session_end"),
-        "event_count",
-        "purchase_count",
-        "session_revenue",
+        F.col("p.event_count").alias("event_count"),
+        F.col("p.purchase_count").alias("purchase_count"),
+        F.col("p.session_revenue").alias("session_revenue"),
         (whole_seconds(end) - whole_seconds(start)).alias("session_duration_sec"),
-        (F.col("purchase_count") > 0).alias("converted"),
+        (F.col("p.purchase_count") > 0).alias("converted"),
     )
 
 
