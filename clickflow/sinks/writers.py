@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.model import PARTITION_COLUMNS
 from clickflow.plans.load import write_partitioned
@@ -45,24 +46,50 @@ def write_json_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.schema(report.schema).json(path)
 
 
+def json_number(value: F.Column) -> F.Column:
+    """A double as compact JSON number text in plain decimal form (0.0008, not 8.0E-4).
+
+    Trailing zeros are dropped but one decimal digit is kept (1.0, 0.0), as
+    canonical JSON writers print floats; null gives null.
+    """
+    text = F.regexp_replace(value.cast("decimal(38,10)").cast("string"), r"0+$", "")
+    return F.when(value.isNull(), F.lit("null")).otherwise(
+        F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
+    )
+
+
+def _json_text(c: F.Column, dtype: T.DataType) -> F.Column:
+    """Compact JSON text of one report value, map keys sorted."""
+    if isinstance(dtype, T.DoubleType):
+        return json_number(c)
+    if isinstance(dtype, T.MapType) and isinstance(dtype.valueType, T.DoubleType):
+        # Keys are column names, which need no escaping inside the quotes.
+        pairs = F.transform(
+            F.array_sort(F.map_entries(c)),
+            lambda e: F.concat(F.lit('"'), e["key"], F.lit('":'), json_number(e["value"])),
+        )
+        return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
+    if isinstance(dtype, T.MapType):
+        c = F.map_from_entries(F.array_sort(F.map_entries(c)))
+    # to_json of {"v": value} is '{"v":<value>}'; keep the value part.
+    j = F.to_json(F.struct(c.alias("v")))
+    return F.when(c.isNull(), F.lit("null")).otherwise(j.substr(F.lit(6), F.length(j) - F.lit(6)))
+
+
 def report_fields(report: DataFrame, report_name: str, skip: Sequence[str] = ("run_timestamp",)) -> DataFrame:
     """One row per top-level field: (report_name, field, value_json), compact JSON with sorted keys.
 
-    The report is a single row, so its fields are unpivoted on the executors
-    with ``to_json``; map and struct keys are sorted for a canonical form.
+    The report is a single row, so its fields are unpivoted on the executors.
+    Numbers are written in plain decimal form and map keys are sorted, for a
+    canonical text.
     """
     items = []
     for f in report.schema.fields:
         if f.name in skip:
             continue
-        c = F.col(f.name)
-        if f.dataType.typeName() == "map":
-            c = F.map_from_entries(F.array_sort(F.map_entries(c)))
-        items.append(F.struct(F.lit(f.name).alias("field"), F.to_json(F.struct(c.alias("v"))).alias("j")))
+        items.append(F.struct(F.lit(f.name).alias("field"), _json_text(F.col(f.name), f.dataType).alias("j")))
     exploded = report.select(F.explode(F.array(*items)).alias("x"))
-    # to_json of {"v": value} gives '{"v":<value>}'; keep the value part.
-    value = F.expr("substring(x.j, 6, length(x.j) - 6)")
-    return exploded.select(F.lit(report_name).alias("report_name"), F.col("x.field").alias("field"), value.alias("value_json"))
+    return exploded.select(F.lit(report_name).alias("report_name"), F.col("x.field").alias("field"), F.col("x.j").alias("value_json"))
 
 
 def register_table(

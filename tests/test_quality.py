@@ -109,3 +109,22 @@ def test_per_file_quality_matches_cleaning_each_file(spark, data_root):
         clean = cleaning.clean_events(batch)
         assert per_file[f].clean_rows == clean.count()
         assert per_file[f].raw_rows == batch.count()
+
+
+def test_report_fields_are_canonical_json(spark):
+    import json
+
+    from clickflow.sinks.writers import report_fields
+
+    report = spark.createDataFrame(
+        [("t", 3, 0.0008, 1.0, {"b": 0.0313, "a": 0.0}, ["x"], [], True, None)],
+        "run_timestamp string, rows bigint, small double, one double, rates map<string,double>, "
+        "missing array<string>, extra array<string>, passed boolean, note string",
+    )
+    got = {r.field: r.value_json for r in report_fields(report, "r").collect()}
+    assert got == {
+        "rows": "3", "small": "0.0008", "one": "1.0", "rates": '{"a":0.0,"b":0.0313}',
+        "missing": '["x"]', "extra": "[]", "passed": "true", "note": "null",
+    }
+    for text in got.values():
+        json.loads(text)
