@@ -112,3 +112,33 @@ def run_batch(
     write_table(category_performance(fact), f"{root}/category_performance")
     write_json_report(funnel(sessions_input, session_col), f"{root}/funnel_report")
     return BatchResult(passed=passed, report_path=report_path, fact_path=fact_path)
+
+
+def run_batch_from_json(
+    spark: SparkSession,
+    input_path: str,
+    output_root: str,
+    schema: T.StructType = RAW_EVENT_SCHEMA,
+    enforce: bool = True,
+    derived_sessions: bool = False,
+) -> BatchResult:
+    """The whole batch job over landed JSON Lines files (``*.json`` under ``input_path``).
+
+    Lines are parsed under the declared schema; schema drift compares the
+    declared names with the top-level keys actually present in the lines.
+    """
+    from clickflow.sources.landing import observed_keys, parse_json_lines
+
+    lines = (
+        spark.read.option("pathGlobFilter", "*.json")
+        .option("recursiveFileLookup", "true")
+        .text(input_path)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+    )
+    raw = parse_json_lines(lines, schema, keep=PROVENANCE)
+    declared = spark.createDataFrame([(f.name,) for f in schema.fields], "field_name string")
+    return run_batch(spark, raw, output_root, observed_keys(lines), declared, enforce, derived_sessions)
