@@ -1,7 +1,7 @@
 """Command-line entry for spark-submit.
 
-    spark-submit --py-files clickflow.zip -m clickflow.cli batch  --input <json dir> --output <dir>
-    spark-submit ... -m clickflow.cli ingest --landing <dir> --target <fact table> --state <dir>
+    spark-submit --py-files clickflow.zip clickflow/cli.py batch  --input <json dir> --output <dir>
+    spark-submit --py-files clickflow.zip clickflow/cli.py ingest --landing <dir> --target <fact table> --state <dir>
 
 ``batch`` runs the whole batch job over landed JSON files and exits non-zero
 when the quality gate fails (after writing the report). ``ingest`` applies
