@@ -186,14 +186,16 @@ def staged_load(
     target_path: str,
     keys: Sequence[str] = (EVENT_KEY,),
     parts: Sequence[str] = PARTITION_COLUMNS,
-    staging_path: str | None = None,
+    staging_root: str | None = None,
 ) -> DataFrame:
     """Stage the whole batch, then upsert it into the target, then drop staging.
 
     If writing the staging copy fails, the target is never touched. The
-    staging table is shaped like the target (same columns and types).
+    staging table is shaped like the target (same columns and types) and is
+    written to a new folder of this run under ``staging_root`` (by default
+    the session's shared checkpoint folder); only that folder is removed.
     """
-    staging = staging_path or fresh_dir(spark, "staging")
+    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}" if staging_root else fresh_dir(spark, "staging")
     exists = _path_exists(spark, target_path)
     target = spark.read.parquet(target_path) if exists else None
     shaped = shape_like(batch, target) if exists else batch

@@ -102,9 +102,15 @@ def register_table(
 
     The schema is taken from the files (merging added columns as nullable). An
     existing entry of that name is replaced; dropping an external table never
-    touches its files. Returns the table read by name.
+    touches its files; a managed table of that name is left alone and an
+    error is raised, since dropping it would delete its data. Returns the
+    table read by name.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"table {name} exists as a {kind.lower()} table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
     if partitioned:
         spark.catalog.recoverPartitions(name)

@@ -15,6 +15,7 @@ def test_parse_timestamps_bad_text_is_null(spark):
 
 
 def test_parse_timestamps_strict_iso(spark):
+    # Made-up time texts for the test, valid ones and deliberately malformed ones.
     cases = [
         ("2026-06-01T10:00:00", dt.datetime(2026, 6, 1, 10)),
         ("2026-06-01 10:00:00", dt.datetime(2026, 6, 1, 10)),
@@ -154,6 +155,7 @@ def test_rejected_rows_complement_clean(spark, data_root):
 
 
 def test_rejected_rows_first_reason_and_copies(spark):
+    # Made-up rows for the test, each broken in one way.
     schema = "event_id string, user_id string, event_type string, event_timestamp string, landed_at timestamp"
     d1 = dt.datetime(2026, 6, 1)
     rows = [

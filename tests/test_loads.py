@@ -83,16 +83,17 @@ def test_failed_staging_leaves_target(spark, scratch):
         "v", F.when(F.col("v") == 1, F.raise_error("staging copy failed")).otherwise(F.col("v"))
     )
     try:
-        load.staged_load(spark, bad, path, staging_path=f"{scratch}/staging")
+        load.staged_load(spark, bad, path, staging_root=f"{scratch}/staging")
         raised = False
     except Exception:
         raised = True
     assert raised and rows(spark.read.parquet(path)) == [("a", 1, 2026, 6, 1)]
     good = spark.createDataFrame([("a", 3, 2026, 6, 2)], SCHEMA)
-    load.staged_load(spark, good, path, staging_path=f"{scratch}/staging2")
+    load.staged_load(spark, good, path, staging_root=f"{scratch}/staging2")
     import os
 
-    assert rows(spark.read.parquet(path)) == [("a", 3, 2026, 6, 2)] and not os.path.exists(f"{scratch}/staging2")
+    assert rows(spark.read.parquet(path)) == [("a", 3, 2026, 6, 2)]
+    assert os.listdir(f"{scratch}/staging2") == []
 
 
 def test_backfill_replaces_range_only(spark, scratch):

@@ -26,6 +26,7 @@ def land(spark, root, name, rows, when):
 
 
 def row(eid, user, minutes, landed, etype="view", price=1.0):
+    """A made-up raw event row for the test."""
     t = (D + dt.timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%S")
     return (eid, user, "s", etype, "P1", "c", price, t, "f", landed)
 
