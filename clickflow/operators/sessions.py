@@ -16,7 +16,10 @@ in two levels, like a parallel prefix sum:
    sessions came before it;
 3. the two are joined back on (user, slice).
 
-The slice length only changes how the work is spread, never the labels.
+The slice length only changes how the work is spread, never the labels; it
+may be shorter than the gap, in which case a session simply spans several
+slices. Short slices cap the events of one (user, slice) window; the
+per-user window then runs over at most one summary row per slice.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from clickflow.functions.measures import money_sum
 from clickflow.functions.timestamps import whole_seconds
 from clickflow.model import FUNNEL_STAGES, PURCHASE, SESSION_GAP_SECONDS
 
-DEFAULT_SLICE_SECONDS = 6 * 3600
+DEFAULT_SLICE_SECONDS = 900
 
 
 def sessionize(
@@ -42,8 +45,8 @@ def sessionize(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Label each event with its gap-based session, ``<user>_<n>``; rows are unchanged."""
-    if slice_seconds <= gap_seconds:
-        raise ValueError("slice_seconds must exceed gap_seconds")
+    if slice_seconds <= 0:
+        raise ValueError("slice_seconds must be positive")
     cols = df.columns
     sec = whole_seconds(F.col(ts))
     e = df.withColumn("__sec", sec).withColumn("__slice", F.floor(F.col("__sec") / F.lit(slice_seconds)))

@@ -39,7 +39,7 @@ event_lists = st.lists(
 
 
 @SETTINGS
-@given(event_lists, st.sampled_from([1801, 3600, 7200, 86400]))
+@given(event_lists, st.sampled_from([60, 900, 1800, 1801, 3600, 86400]))
 def test_sessionize_matches_rule(spark, evs, slice_seconds):
     rows = [(f"e{i}", u, BASE + dt.timedelta(seconds=s, microseconds=us)) for i, (u, s, us) in enumerate(evs)]
     df = spark.createDataFrame(rows, "event_id string, user_id string, event_timestamp timestamp")

@@ -41,7 +41,7 @@ def test_boundaries_in_whole_seconds(spark):
 
 def test_split_scan_matches_single_window(spark, data_root):
     clean = spark.read.parquet(f"{data_root}/sf0.01/warehouse_events.parquet")
-    for slice_seconds in (1801, 3600, 86400):
+    for slice_seconds in (60, 900, 1801, 86400):
         a = sessions.sessionize(clean, slice_seconds=slice_seconds).select("event_id", "event_timestamp", "user_id", "reconstructed_session_id")
         b = sessions.sessionize_single_window(clean).select("event_id", "event_timestamp", "user_id", "reconstructed_session_id")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -50,7 +50,7 @@ def test_split_scan_matches_single_window(spark, data_root):
 def test_sessions_cross_midnight_and_span_slices(spark):
     rows = [("a", "u", D.replace(hour=23, minute=50)), ("b", "u", D + dt.timedelta(days=1, minutes=10)),
             ("c", "u", D + dt.timedelta(days=1, minutes=39))]
-    assert labels(spark, rows, slice_seconds=1801) == {"a": "u_1", "b": "u_1", "c": "u_1"}
+    assert labels(spark, rows, slice_seconds=300) == {"a": "u_1", "b": "u_1", "c": "u_1"}
 
 
 def test_agrees_with_session_window(spark, data_root):
