@@ -89,17 +89,16 @@ def latest_file_rows(rows: DataFrame, keys: Sequence[str] = (EVENT_KEY,)) -> Dat
     return rows.groupBy(*keys).agg(best).select(*keys, "__b.*").select(*rows.columns)
 
 
-def apply_files(
-    spark: SparkSession,
+def prepare_files(
     raw: DataFrame,
-    target_path: str,
     report_path: str | None = None,
     batch_id: int | None = None,
-) -> DataFrame:
-    """Clean each file of ``raw`` on its own, gate it, and upsert the passing files.
+) -> tuple[DataFrame, DataFrame]:
+    """Per-file quality report and the rows to upsert: passing files cleaned alone, last file wins.
 
     ``raw`` holds the declared fields plus ``source_file`` and ``landed_at``.
-    Returns the per-file quality report (also appended under ``report_path``).
+    The report is also written under ``report_path`` (replacing this batch's
+    part on a replay).
     """
     report = per_batch_quality(raw, FILE).cache()
     if report_path:
@@ -112,8 +111,21 @@ def apply_files(
         )
     passing = report.filter(F.col("passed")).select(FILE)
     clean = clean_events(raw.join(passing, on=FILE, how="left_semi"), by=(FILE,))
-    winners = latest_file_rows(clean)
-    batch = winners.select(*WAREHOUSE_COLUMNS)
+    return report, latest_file_rows(clean).select(*WAREHOUSE_COLUMNS)
+
+
+def apply_files(
+    spark: SparkSession,
+    raw: DataFrame,
+    target_path: str,
+    report_path: str | None = None,
+    batch_id: int | None = None,
+) -> DataFrame:
+    """Clean each file of ``raw`` on its own, gate it, and upsert the passing files.
+
+    Returns the per-file quality report (also written under ``report_path``).
+    """
+    report, batch = prepare_files(raw, report_path, batch_id)
     upsert_partitioned_table(spark, target_path, batch)
     return report
 

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.model import EVENT_KEY, FUNNEL_STAGES, RAW_EVENT_SCHEMA
-from clickflow.operators.cleaning import clean_events
 from clickflow.operators.metrics import category_daily_trend
 from clickflow.operators.sessions import session_summary, sessionize
 from clickflow.functions.measures import money_sum, rate_of_counts
-from clickflow.plans.ingest import FILE, _relative_key, apply_files, qualified
+from clickflow.plans.ingest import FILE, _relative_key, prepare_files, qualified
+from clickflow.plans.load import upsert_partitioned_table
 from clickflow.sources.landing import parse_json_lines
 from clickflow.streaming.common import run_available, write_batch_partitions
 from clickflow.workspace import fresh_dir
@@ -134,22 +134,27 @@ def run_incremental_metrics(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        raw = parse_json_lines(batch, schema, keep=(FILE, "landed_at")).cache()
+        raw = parse_json_lines(batch, schema, keep=(FILE, "landed_at"))
+        _, rows = prepare_files(raw, f"{metrics_root}/file_reports", batch_id)
+        staged = fresh_dir(spark, "metrics_batch")
+        rows.write.parquet(staged)
+        upserted = spark.read.parquet(staged)
         before = spark.read.parquet(fact_path)
-        keys = clean_events(raw, by=(FILE,)).select(EVENT_KEY, "user_id", "year", "month", "day")
-        old = before.alias("t").join(keys.select(EVENT_KEY).distinct().alias("k"),
-                                     F.col(f"t.{EVENT_KEY}").eqNullSafe(F.col(f"k.{EVENT_KEY}")), "left_semi")
+        replaced = before.alias("t").join(
+            upserted.select(EVENT_KEY).distinct().alias("k"),
+            F.col(f"t.{EVENT_KEY}").eqNullSafe(F.col(f"k.{EVENT_KEY}")),
+            "left_semi",
+        )
         # Users and days the upsert can change, stored as a table so they
         # survive the rewrite of the fact files they are read from.
         touched_path = fresh_dir(spark, "touched")
-        old.select("user_id", "year", "month", "day").unionByName(
-            keys.select("user_id", "year", "month", "day")
+        replaced.select("user_id", "year", "month", "day").unionByName(
+            upserted.select("user_id", "year", "month", "day")
         ).distinct().write.parquet(touched_path)
         touched = spark.read.parquet(touched_path)
         days = [(r["year"], r["month"], r["day"]) for r in touched.select("year", "month", "day").distinct().collect()]
-        apply_files(spark, raw, fact_path, f"{metrics_root}/file_reports", batch_id)
+        upsert_partitioned_table(spark, fact_path, upserted)
         refresh_metrics(spark, fact_path, metrics_root, days, touched.select("user_id"))
-        raw.unpersist()
 
     run_available(lines.writeStream.foreachBatch(each_batch), checkpoint_dir)
 
