@@ -1,8 +1,8 @@
 """Session, funnel and category metrics kept current from file-by-file upserts.
 
-Each micro-batch of landed files is cleaned per file, gated and upserted into
-the fact table (:func:`clickflow.plans.ingest.apply_files`). Then only what
-the batch can have changed is recomputed:
+Each micro-batch of landed files is cleaned per file and gated
+(:func:`clickflow.plans.ingest.prepare_files`), staged once and upserted into
+the fact table. Then only what the batch can have changed is recomputed:
 
 * category figures per day, for the day partitions the upsert touched (batch
   days and days that lost a replaced row), replacing those days of a
