@@ -22,16 +22,29 @@ def duck(data_root):
     return con, base
 
 
-@pytest.mark.parametrize("name", sql.available())
-def test_matches_sql(spark, duck, name):
-    con, base = duck
-    expected = [tuple(norm(x) for x in r) for r in con.execute(sql.query(name)).fetchall()]
+# Columns that hold the time of the run, so no statement can predict them.
+RUN_TIME_COLUMNS = ("run_timestamp",)
+
+
+def _compare(con, spark, base, name):
+    cur = con.execute(sql.query(name))
+    names = [d[0] for d in cur.description]
+    keep = [i for i, n in enumerate(names) if n not in RUN_TIME_COLUMNS]
+    expected = [tuple(norm(r[i]) for i in keep) for r in cur.fetchall()]
     df = getattr(jobs, name)(spark, base)
+    assert [c for c in df.columns if c not in RUN_TIME_COLUMNS] == [names[i] for i in keep]
+    df = df.drop(*RUN_TIME_COLUMNS)
     got = [tuple(norm(x) for x in r) for r in df.collect()]
     assert len(got) == len(expected)
     assert multiset(got) == multiset(expected)
 
 
+@pytest.mark.parametrize("name", sql.available())
+def test_matches_sql(spark, duck, name):
+    con, base = duck
+    _compare(con, spark, base, name)
+
+
 @pytest.fixture(scope="module")
 def duck_odd(data_root):
     base = os.path.join(data_root, "odd")
@@ -47,6 +60,4 @@ def duck_odd(data_root):
 @pytest.mark.parametrize("name", sql.available())
 def test_odd_tables_match_sql(spark, duck_odd, name):
     con, base = duck_odd
-    expected = [tuple(norm(x) for x in r) for r in con.execute(sql.query(name)).fetchall()]
-    got = [tuple(norm(x) for x in r) for r in getattr(jobs, name)(spark, base).collect()]
-    assert multiset(got) == multiset(expected)
+    _compare(con, spark, base, name)
