@@ -95,3 +95,18 @@ def test_daily_replay_is_skipped(spark, scratch):
     apply_daily_batch(spark, ev.filter("user_id = 'u1'"), scratch, 1)
     got = [tuple(r) for r in spark.read.parquet(f"{scratch}/daily_active_users").collect()]
     assert got == [(2, 3, 5.0, dt.date(2026, 6, 1))]
+
+
+def test_dedup_state_survives_restart(spark, scratch):
+    src, sink, cp = f"{scratch}/src", f"{scratch}/dd", f"{scratch}/cp"
+    t0 = time.time() - 1000
+    land(spark, src, "a", [row("e1", "u1", 0, D, "purchase", 5.0), row("e2", "u2", 1, D)], t0)
+    first = run_stream_dedup(spark, src, sink, cp, SCHEMA)
+    assert sorted(r.event_id for r in first.collect()) == ["e1", "e2"]
+    # The second file resends e1 with another price; after the restart the
+    # stored state still knows e1, so only e3 is added.
+    land(spark, src, "b", [row("e1", "u1", 0, D + dt.timedelta(hours=2), "purchase", 9.0), row("e3", "u3", 2, D)], t0 + 10)
+    second = run_stream_dedup(spark, src, sink, cp, SCHEMA)
+    assert sorted((r.event_id, r.price) for r in second.collect()) == [("e1", 5.0), ("e2", 1.0), ("e3", 1.0)]
+    third = run_stream_dedup(spark, src, sink, cp, SCHEMA)
+    assert third.count() == 3
