@@ -55,3 +55,13 @@ def test_report_only_mode_publishes_despite_gate(spark, scratch):
     write_lines(f"{scratch}/in/raw/a.json", rows)
     result = run_batch_from_json(spark, f"{scratch}/in", f"{scratch}/out", enforce=False)
     assert not result.passed and spark.read.parquet(result.fact_path).count() == 7
+
+
+def test_cli_exit_status(spark, scratch):
+    from clickflow import cli
+
+    write_lines(f"{scratch}/good/raw/a.json", [event(i) for i in range(5)])
+    write_lines(f"{scratch}/bad/raw/a.json", [event(i, user=None) for i in range(5)])
+    assert cli.main(["batch", "--input", f"{scratch}/good", "--output", f"{scratch}/out1"]) == 0
+    assert cli.main(["batch", "--input", f"{scratch}/bad", "--output", f"{scratch}/out2"]) == 2
+    assert os.path.isdir(f"{scratch}/out2/data_quality_report") and not os.path.exists(f"{scratch}/out2/fact_events")
