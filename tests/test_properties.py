@@ -85,3 +85,33 @@ def test_dedup_keeps_one_latest_row_per_key(spark, rows):
         latest = max(t for k, _, t in data if k == r.event_id)
         assert r.landed_at == latest
         assert (r.event_id, r.price, r.landed_at) in data
+
+
+raw_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c", None]),
+        st.sampled_from(["u1", "u2", None]),
+        st.sampled_from(["view", "purchase", "View", None]),
+        st.sampled_from([1.0, 2.0, None]),
+        st.sampled_from(["2026-06-01T10:00:00", "2026-06-01 10:00:00Z", "bad", None]),
+        st.integers(0, 2),
+    ),
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(raw_rows)
+def test_clean_plus_rejected_is_raw(spark, rows):
+    # Made-up raw rows for the test: copies, null keys and bad values mixed.
+    data = [(k, u, t, p, ts, BASE + dt.timedelta(days=d)) for k, u, t, p, ts, d in rows]
+    raw = spark.createDataFrame(
+        data, "event_id string, user_id string, event_type string, price double, event_timestamp string, landed_at timestamp"
+    )
+    clean = cleaning.clean_events(raw)
+    rejected = cleaning.rejected_rows(raw)
+    kept_keys = sorted((r.event_id or "") for r in clean.collect())
+    assert len(kept_keys) == len(set(kept_keys))
+    both = sorted([(r.event_id or "", r.landed_at) for r in clean.collect()]
+                  + [(r.event_id or "", r.landed_at) for r in rejected.collect()])
+    assert both == sorted((k or "", t) for k, _, _, _, _, t in data)
