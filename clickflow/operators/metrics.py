@@ -57,6 +57,8 @@ def category_performance(df: DataFrame) -> DataFrame:
 def top_categories(categories: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` categories with the highest revenue, ranked 1..n (ties by category, null last)."""
     order = [F.col("revenue").desc(), F.col("category").asc_nulls_last()]
+    # Each task keeps its own top n before one merge; the ranking window then
+    # spans at most n rows, so it needs no partitioning.
     top = categories.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "category", "total_events", "purchases", "revenue", "conversion_rate").orderBy("rank")
