@@ -226,6 +226,11 @@ def product_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.product_funnel(_clean(spark, base_dir))
 
 
+def cart_to_purchase_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session and product bought after being carted: seconds from first cart to first purchase."""
+    return metrics.cart_to_purchase_latency(_clean(spark, base_dir))
+
+
 # Quality --------------------------------------------------------------------
 
 

@@ -226,3 +226,23 @@ def product_funnel(df: DataFrame, session_col: str = "session_id") -> DataFrame:
     return per_session.groupBy("product_id").agg(
         *[F.count_if(F.col(name)).alias(name) for name, _ in FUNNEL_STAGES]
     )
+
+
+def cart_to_purchase_latency(df: DataFrame) -> DataFrame:
+    """Per supplied session and product bought after being carted: seconds from first cart to first purchase.
+
+    One aggregate per (session, product); pairs whose first purchase comes
+    before their first add-to-cart are left out.
+    """
+    ts = F.col("event_timestamp")
+    firsts = (
+        df.filter(F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("session_id", "product_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == "add_to_cart", ts)).alias("first_cart"),
+            F.min(F.when(_is_purchase(), ts)).alias("first_purchase"),
+        )
+    )
+    return firsts.filter(
+        F.col("first_cart").isNotNull() & F.col("first_purchase").isNotNull() & (F.col("first_cart") <= F.col("first_purchase"))
+    ).withColumn("latency_sec", whole_seconds(F.col("first_purchase")) - whole_seconds(F.col("first_cart")))
