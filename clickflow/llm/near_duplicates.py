@@ -9,9 +9,10 @@ the two are, and the full sets decide.
 Two rules keep long lists from giving all pairs. A document is listed only
 under its rarest values, as many as any similar document must share at least
 one of; a passage that many documents quote is frequent and drops out. And the
-members of a list are compared with its leaders only: of each size of set, those
-whose values are the most common, as those of an original are among its edited
-copies, and as many that a hash picks, others in each list. Lists with no more
+members of a list are compared with its leaders only, in two rounds. The first
+leaders of each size of set are those whose values are the most common, as those
+of an original are among its edited copies. What the first round leaves apart is
+compared with leaders that a hash picks, others in each list. Lists with no more
 members than leaders lose no pair by this.
 
 Null texts and texts without words have an empty set and link with nothing. A
@@ -88,13 +89,13 @@ def sketches(docs: DataFrame, size: int = SHINGLE, k: int = SKETCH) -> DataFrame
     return docs.mapInArrow(run, after_id(docs, "n_shingles long, code long, proof long, sketch array<long>"))
 
 
-def candidates(classes: DataFrame, leaders: int = LEADERS) -> DataFrame:
-    """Pairs (high, low) of classes whose sketches say that they may be similar."""
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """Each class under its rarest sketch values: value, id, centre, scale."""
     places = classes.select("id", F.explode("sketch").alias("value"))
     shared = places.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
     # Of n values, a similar document shares this many, so one of the rarest others too.
     must_share = F.when(F.col("n_shingles") <= SKETCH, F.ceil(F.size("values") * SIMILAR / 100)).otherwise(SHARED)
-    ranked = (
+    return (
         places.join(shared, "value", "left")
         .groupBy("id")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("frequency", F.lit(1)).alias("frequency"), "value"))).alias("values"))
@@ -110,15 +111,19 @@ def candidates(classes: DataFrame, leaders: int = LEADERS) -> DataFrame:
         .select("id", "centre", "scale", F.col("rare.value").alias("value"))
         .checkpoint()
     )
-    led = None
-    for order in ("centre desc, id", "xxhash64(value, id), id"):
-        rank = F.expr(f"row_number() over (partition by value, scale order by {order})")
-        own = ranked.withColumn("rank", rank).where(F.col("rank") <= leaders)
-        own = own.select("value", F.col("id").alias("leader"), F.col("scale").alias("led"))
-        led = own if led is None else led.union(own).distinct()
+
+
+def candidates(lists_: DataFrame, classes: DataFrame, order: str, leaders: int = LEADERS) -> DataFrame:
+    """Pairs (high, low) of classes still apart whose sketches say that they may be similar.
+
+    Members of each list are compared with the first in the given order.
+    """
+    rank = F.expr(f"row_number() over (partition by value, scale order by {order})")
+    led = lists_.withColumn("rank", rank).where(F.col("rank") <= leaders)
+    led = led.select("value", F.col("id").alias("leader"), F.col("scale").alias("led"), F.col("component").alias("joined"))
     pairs = (
-        ranked.join(led, "value")
-        .where("id != leader and abs(scale - led) <= 1")
+        lists_.join(led, "value")
+        .where("component != joined and abs(scale - led) <= 1")
         .select(F.greatest("id", "leader").alias("high"), F.least("id", "leader").alias("low"))
         .distinct()
     )
@@ -165,8 +170,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select(*key, "id", F.col("least.sketch").alias("sketch"))
         .checkpoint()
     )
-    links = verified(candidates(classes.where("id is not null")), docs)
-    components = connected_components(links)
+    known = classes.where("id is not null")
+    listed = inverted_lists(known)
+    first = verified(candidates(listed.withColumn("component", F.col("id")), known, "centre desc, id"), docs).checkpoint()
+    joined = connected_components(first).withColumnRenamed("node", "id")
+    apart = listed.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    second = verified(candidates(apart, known, "xxhash64(value, id), id"), docs)
+    components = connected_components(first.union(second))
     reached = classes.join(components, classes["id"] == components["node"], "left").select(
         *key, F.coalesce("component", "id").alias("component")
     )
