@@ -7,7 +7,7 @@ in the same text, is removed; the first occurrence stays.
 Most windows of a corpus occur once, and need not be compared at all. A first
 pass over the texts fills a count-min sketch per task; the merged sketch never
 counts a window too low. The second pass sends only windows counted twice or
-more to an exact grouping by 128-bit hashes.
+more to an exact grouping by 128 bits of hashes.
 
 The sketch counts anchors instead of windows. Among the short word runs inside
 a window, its anchor is the one with the smallest hash. Equal windows have
@@ -23,6 +23,7 @@ earlier. Repeated rows, equal in id and text, count as one and give equal result
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ ANCHOR = 8
 #: merged. A corpus beyond about 10 GB of text fills it further, and then more
 #: single windows pass on to the exact grouping; none is lost.
 MOST_BITS = 30
+#: Bytes of text whose repeated windows are compared in one group.
+TEXT_IN_SHARD = 8 << 20
 _ROWS = 2
 _CELLS = 1 << 16
 #: Values or windows gathered in a task before they are sent on.
@@ -116,59 +119,111 @@ def _repeated(bitmap: np.ndarray, anchors: np.ndarray, bits: int) -> np.ndarray:
     return found
 
 
-_SPAN_FIELDS = "code long, proof long, doc long, row int, first int, last int, later boolean"
-
-
-def _first_places(docs: DataFrame, sketch: Broadcast, size: int, bits: int) -> DataFrame:
-    """The first place of each possibly repeated window in a task, and the spans found to come later.
-
-    A task compares its own windows already, so a passage that very many texts
-    share leaves it once, not once for each text.
+@dataclass
+class _Places:
+    """Windows and where they start. Equal windows have equal anchors and codes."""
+
+    anchor: np.ndarray
+    code: np.ndarray
+    doc: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Places":
+        return _Places(*(getattr(self, f.name)[which] for f in fields(self)))
+
+    def is_later(self) -> np.ndarray:
+        """Which windows have an equal one at an earlier place."""
+        order = np.lexsort((self.start, self.row, self.doc, self.code, self.anchor))
+        x = self.take(order)
+        new = np.append(True, (x.anchor[1:] != x.anchor[:-1]) | (x.code[1:] != x.code[:-1]))[: len(order)]
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        out = np.zeros(len(order), bool)
+        out[order] = (x.doc != x.doc[first]) | (x.row != x.row[first]) | (x.start != x.start[first])
+        return out
+
+    def spans(self, size: int) -> np.ndarray:
+        """The stretches of words that the windows cover, each as doc, row, first, last."""
+        x = self.take(np.lexsort((self.start, self.row, self.doc)))
+        new = np.append(True, (x.doc[1:] != x.doc[:-1]) | (x.row[1:] != x.row[:-1]) | (x.start[1:] > x.start[:-1] + size))[: len(x.doc)]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(new))[: len(first)] - 1
+        return np.stack([x.doc[first], x.row[first], x.start[first], x.start[last].astype(np.int64) + size], axis=1)
+
+    def packed(self, shards: int, spans: np.ndarray) -> pa.RecordBatch:
+        """One row per shard; any one of them also takes the spans.
+
+        Neighbouring windows with one anchor need its hash and their place once.
+        """
+        mixed = self.anchor * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)
+        shard = (mixed * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((self.start, self.row, self.doc, shard))
+        x, shard = self.take(order), shard[order]
+        same = (x.anchor[1:] == x.anchor[:-1]) & (x.doc[1:] == x.doc[:-1]) & (x.row[1:] == x.row[:-1])
+        heads = np.flatnonzero(np.append(True, ~(same & (x.start[1:] == x.start[:-1] + 1))))
+        counts = np.diff(np.append(heads, len(shard))).astype(np.int32)
+        used, at = np.unique(shard, return_index=True)
+        ends, run = np.append(at[1:], len(shard)), np.searchsorted(heads, np.append(at, len(shard)))
+        runs = [x.anchor[heads], x.doc[heads], x.row[heads], x.start[heads], counts]
+        columns = [[c[i:j].tobytes() for i, j in zip(run, run[1:])] for c in runs]
+        codes = [x.code[i:j].tobytes() for i, j in zip(at, ends)]
+        carried = [b""] * len(used)
+        carried[int(shard.sum()) % len(used)] = spans.tobytes()
+        return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c, pa.binary()) for c in (codes, *columns, carried))], _PACKED)
+
+    @staticmethod
+    def unpacked(table: pa.Table) -> "_Places":
+        kinds = zip(_PACKED[1:-1], (np.uint64, np.uint64, np.int64, np.int32, np.int32, np.int32))
+        code, anchor, doc, row, start, counts = (np.frombuffer(b"".join(table[k].to_pylist()), kind) for k, kind in kinds)
+        within = np.arange(len(code)) - np.repeat(np.cumsum(counts) - counts, counts)
+        anchor, doc, row, start = (np.repeat(c, counts) for c in (anchor, doc, row, start))
+        return _Places(anchor, code, doc, row, (start + within).astype(np.int32))
+
+
+_PACKED = ["shard", "code", "anchor", "doc", "row", "start", "counts", "spans"]
+
+
+def _later_spans(docs: DataFrame, sketch: Broadcast, size: int, bits: int, shards: int) -> DataFrame:
+    """Stretches of words covered by windows that start earlier elsewhere.
+
+    A task first compares its own windows and sends on the earliest of equal
+    ones, so a passage that very many texts share leaves it once, not once for
+    each text.
     """
 
-    def send(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        code, proof, doc, row, start = (np.concatenate(x) for x in zip(*held))
-        order = np.lexsort((start, row, doc, proof, code))
-        code, proof, doc, row, start = (x[order] for x in (code, proof, doc, row, start))
-        same = np.append(False, (code[1:] == code[:-1]) & (proof[1:] == proof[:-1]))
-        group = np.flatnonzero(~same)[np.cumsum(~same) - 1]
-        same &= (doc != doc[group]) | (row != row[group]) | (start != start[group])
-        later = np.flatnonzero(same)
-        later = later[np.lexsort((start[later], row[later], doc[later]))]
-        d, r, s = doc[later], row[later], start[later]
-        new = np.append(True, (d[1:] != d[:-1]) | (r[1:] != r[:-1]) | (s[1:] > s[:-1] + size))[: len(later)]
-        ends = np.append(np.flatnonzero(new)[1:], len(later))[: int(new.sum())] - 1
-        for known, columns in (
-            (False, [x[~same] for x in (code, proof, doc, row, start, start + size)]),
-            (True, [d[new], s[new].astype(np.int64), d[new], r[new], s[new], s[ends] + size]),
-        ):
-            for at in range(0, len(columns[0]), 100_000):
-                part = [x[at : at + 100_000] for x in columns]
-                arrays = [pa.array(x.astype(t)) for x, t in zip(part, (np.int64,) * 3 + (np.int32,) * 3)]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(np.full(len(part[0]), known))], names)
-
-    names = [x.split()[0] for x in _SPAN_FIELDS.split(", ")]
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(held: list[_Places]) -> pa.RecordBatch:
+            places = _Places(*(np.concatenate([getattr(x, f.name) for x in held]) for f in fields(_Places)))
+            later = places.is_later()
+            return places.take(~later).packed(shards, places.take(later).spans(size))
+
         held, n = [], 0
         for batch in blocks(batches, "text"):
             words = find_words(batch.column("text"), PLAIN)
             starts, anchors, _ = _anchors(words, size)
-            starts = starts[_repeated(sketch.value, anchors, bits)]
+            maybe = _repeated(sketch.value, anchors, bits)
+            starts = starts[maybe]
             if not len(starts):
                 continue
             rows = words.rows()[starts]
-            codes = [windows(words.hashes(lane), size, lane)[starts].view(np.int64) for lane in (0, 1)]
-            keys = [batch.column(k).to_numpy(zero_copy_only=False)[rows] for k in ("doc", "row")]
-            held.append((*codes, *keys, (starts - words.first[rows]).astype(np.int32)))
+            doc, row = (batch.column(k).to_numpy(zero_copy_only=False)[rows] for k in ("doc", "row"))
+            codes = windows(words.hashes(1), size, 1)[starts]
+            held.append(_Places(anchors[maybe], codes, doc, row, (starts - words.first[rows]).astype(np.int32)))
             n += len(starts)
             if n >= _GATHERED:
-                yield from send(held)
+                yield send(held)
                 held, n = [], 0
         if n:
-            yield from send(held)
+            yield send(held)
+
+    def settle(table: pa.Table) -> pa.Table:
+        places = _Places.unpacked(table)
+        known = np.frombuffer(b"".join(table["spans"].to_pylist()), np.int64).reshape(-1, 4)
+        spans = np.concatenate([known, places.take(places.is_later()).spans(size)])
+        return pa.Table.from_arrays([pa.array(c.astype(t)) for c, t in zip(spans.T, (np.int64, *(np.int32,) * 3))], ["doc", "row", "first", "last"])
 
-    return docs.select("doc", "row", "text").mapInArrow(find, _SPAN_FIELDS)
+    packed = docs.select("doc", "row", "text").mapInArrow(find, "shard long, " + ", ".join(f"{k} binary" for k in _PACKED[1:]))
+    return packed.groupBy("shard").applyInArrow(settle, "doc long, row int, first int, last int")
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -191,17 +246,10 @@ def remove_repeats(
     if size < ANCHOR:
         raise ValueError(f"a window has {ANCHOR} words at least")
     docs = _keyed(docs, doc_id, text)
-    if sketch_bits is None:
-        volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        sketch_bits = min(MOST_BITS, max(16, int(volume // 10).bit_length()))
-    places = _first_places(docs, merged_sketch(docs, size, sketch_bits), size, sketch_bits)
-    earliest = F.expr("min(struct(doc, row, first)) over (partition by code, proof)")
-    spans = (
-        places.withColumn("earliest", earliest)
-        .where("later or earliest != struct(doc, row, first)")
-        .groupBy("doc", "row")
-        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    )
+    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = sketch_bits or min(MOST_BITS, max(16, int(volume // 10).bit_length()))
+    later = _later_spans(docs, merged_sketch(docs, size, bits), size, bits, int(volume // TEXT_IN_SHARD) + 1)
+    spans = later.groupBy("doc", "row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
