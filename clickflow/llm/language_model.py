@@ -37,6 +37,9 @@ from clickflow.sources.tables import read_table
 
 #: Bytes of text in a block of documents.
 TEXT_IN_BLOCK = 6 << 20
+#: Different words that a task gathers before it sends them on.
+_GATHERED = 4_000_000
+_ANSWER = pa.schema([("block", pa.int64()), ("kind", pa.string()), ("places", pa.binary()), ("counts", pa.binary())])
 _END = np.uint64(0x5A17E9D3C4B28F61)
 
 
@@ -70,36 +73,55 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64), place
 
 
-def _packed(name: str, owner: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Keys and counts dealt to shards by their high bits, one row per shard."""
+def _packed(block: int, kind: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sorted keys and their counts dealt to shards by the keys' high bits, one row per shard.
+
+    ``first`` is the place of a row's first key among all keys. The bytes of the
+    keys are held by significance: the high ones of sorted keys hardly differ
+    and compress well.
+    """
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     used, first = np.unique(shard, return_index=True)
     ends = np.append(first[1:], len(keys))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(len(used), owner)),
-            pa.array(used),
-            pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-            pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(first, ends)], pa.binary()),
-        ],
-        [name, "shard", "keys", "counts"],
-    )
+    parts = [keys[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(first, ends)]
+    columns = {
+        "block": np.full(len(used), block),
+        "kind": pa.array([kind] * len(used), pa.string()),
+        "shard": used,
+        "first": first,
+        "keys": pa.array(parts, pa.binary()),
+        "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(first, ends)], pa.binary()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+_PACKED = "block long, kind string, shard long, first long, keys binary, counts binary"
+
+
+def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    keys = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in table["keys"].to_pylist()]
+    return keys, [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]
 
 
 def corpus_size(docs: DataFrame, shards: int) -> Corpus:
     """Count tokens and different tokens of the rows whose ``train`` is true."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", TEXT_IN_BLOCK):
-            keys, counts, _ = _counted(tokens := _tokens(batch.column("text"))[0], np.ones(len(tokens)))
-            yield _packed("block", 0, keys, counts, shards)
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in blocks(batches, "text"):
+            own = _tokens(batch.column("text"))[0]
+            keys, counts, _ = _counted(np.concatenate([keys, own]), np.concatenate([counts, np.ones(len(own))]))
+            if len(keys) > _GATHERED:
+                yield _packed(0, "word", keys, counts, shards)
+                keys, counts = keys[:0], counts[:0]
+        if len(keys):
+            yield _packed(0, "word", keys, counts, shards)
 
     def add(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        keys, counts = map(np.concatenate, _unpacked(table))
         return pa.table({"tokens": [int(counts.sum())], "types": [len(np.unique(keys))]})
 
-    packed = docs.where("train").select("text").mapInArrow(gather, "block long, shard long, keys binary, counts binary")
+    packed = docs.where("train").select("text").mapInArrow(gather, _PACKED)
     row = packed.groupBy("shard").applyInArrow(add, "tokens long, types long").agg(F.sum("tokens"), F.sum("types")).first()
     return Corpus(row[0] or 0, row[1] or 0)
 
@@ -155,31 +177,29 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     def ask(table: pa.Table) -> pa.Table:
         _, _, words, pairs = counts_of(table)
         block = table["block"][0].as_py()
-        return pa.Table.from_batches([_packed("block", block, keys, counts, shards) for keys, counts, _ in (words, pairs)])
+        asked = (("word", *words), ("pair", *pairs))
+        return pa.Table.from_batches([_packed(block, kind, keys, counts, shards) for kind, keys, counts, _ in asked])
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        counts = [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]
+        keys, counts = _unpacked(table)
         _, total, place = _counted(np.concatenate(keys), np.concatenate(counts))
-        blocks_, out, at = table["block"].to_pylist(), [], 0
-        for block, own, known in zip(blocks_, keys, counts):
-            full = total[place[at : at + len(own)]]
-            at += len(own)
-            news = full != known
-            if news.any():
-                out.append({"block": block, "keys": own[news].tobytes(), "counts": full[news].astype(np.int64).tobytes()})
-        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+        out, at = [], 0
+        for block, kind, first, known in zip(*(table[k].to_pylist() for k in ("block", "kind", "first")), counts):
+            full = total[place[at : at + len(known)]]
+            at += len(known)
+            news = np.flatnonzero(full != known)
+            if len(news):
+                places = (first + news).astype(np.uint32)
+                out.append({"block": block, "kind": kind, "places": places.tobytes(), "counts": full[news].tobytes()})
+        return pa.Table.from_pylist(out, _ANSWER)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.Table.from_pylist([], result)
-        tokens, borders, (word_keys, words, word_at), (pair_keys, pairs, pair_at) = counts_of(table)
-        for keys, counts in zip(answers["keys"].to_pylist(), answers["counts"].to_pylist()):
-            keys, counts = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
-            for known, held in ((word_keys, words), (pair_keys, pairs)):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                right = known[at] == keys
-                held[at[right]] = counts[right]
+        tokens, borders, (word_keys, words, word_at), (_, pairs, pair_at) = counts_of(table)
+        held = {"word": words, "pair": pairs}
+        for kind, places, counts in zip(*(answers[k].to_pylist() for k in ("kind", "places", "counts"))):
+            held[kind][np.frombuffer(places, np.uint32)] = np.frombuffer(counts, np.int64)
         end = int(np.searchsorted(word_keys, _END))
         before = np.concatenate([[end], word_at[:-1]])
         heads, tails = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
@@ -194,8 +214,8 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
 
     names = ("id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     schema = f"train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    asked = docs.groupBy("block").applyInArrow(ask, "block long, shard long, keys binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(answer, "block long, keys binary, counts binary")
+    asked = docs.groupBy("block").applyInArrow(ask, _PACKED)
+    answers = asked.groupBy("shard").applyInArrow(answer, "block long, kind string, places binary, counts binary")
     scored = docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, after_id(docs, schema))
     return scored.withColumnRenamed("id", doc_id)
 

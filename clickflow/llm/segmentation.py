@@ -29,15 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.pieces import SPACE, PieceModel, model_path, split_parts
-from clickflow.llm.words import after_id, blocks, lists
+from clickflow.llm.words import after_id, blocks, lists, pieces_of
 from clickflow.sources.tables import read_table
 
 _BPE = 2
 #: How much less likely a character in bytes is than the rarest piece, in nats.
 _BYTES_PENALTY = 10.0
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+#: Pieces decoded at a time.
+_DECODED_PIECES = 1 << 20
 #: Parts that a worker process remembers, about 0.5 kB each.
-_CACHED_PARTS = 400_000
+_CACHED_PARTS = 300_000
 _CACHE: dict[tuple[bytes, int], dict[str, list]] = {}
 _ESTIMATE = itemgetter(0)
 Segmentation = tuple[float, tuple[int, ...]]
@@ -190,6 +192,10 @@ _CHANGES = pa.list_(pa.struct([("part", pa.int32()), ("ids", pa.list_(pa.int32()
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)]))
 
 
+def _borders(column: pa.ListArray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
+
+
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the text that a column of piece ids stands for.
 
@@ -206,7 +212,7 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", to: str = "dec
         for byte, i in enumerate(model.bytes):
             table[i] = bytes([byte])
         table = pa.array(table, pa.large_binary())
-        for batch in batches:
+        for batch in (part for whole in batches for part in pieces_of(whole, _borders(whole.column(ids)), _DECODED_PIECES)):
             column = batch.column(ids)
             pieces = lists(table.take(column.flatten().cast(pa.int64())), column.value_lengths().fill_null(0).to_numpy())
             joined = [x.decode(errors="replace")[1:] for x in pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()]

@@ -221,18 +221,20 @@ def find_words(column: pa.Array, rule: WordRule) -> Words:
     return Words(data, borders, starts, ends, np.searchsorted(starts, borders), rule)
 
 
+def pieces_of(batch: pa.RecordBatch, borders: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece spans about ``limit`` between its borders, or is one row."""
+    start = 0
+    while start < batch.num_rows:
+        stop = int(np.searchsorted(borders, borders[start] + limit, side="right")) - 1
+        stop = min(max(stop, start + 1), batch.num_rows)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``limit`` bytes of text or one row."""
+    """Batches of about ``limit`` bytes of text each; a longer text is one of its own."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        _, borders = utf8(batch.column(text))
-        start = 0
-        while start < batch.num_rows:
-            stop = int(np.searchsorted(borders, borders[start] + limit, side="right")) - 1
-            stop = min(max(stop, start + 1), batch.num_rows)
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from pieces_of(batch, utf8(batch.column(text))[1], limit)
 
 
 def after_id(source: DataFrame, columns: str) -> T.StructType:
