@@ -49,8 +49,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -
     """Put the kind of personal data in the place of the data itself."""
     found = personal_data.find_personal_data(docs).select("doc_id", F.concat("spans", "terms").alias("spans"))
     found = found.where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    changed = personal_data.replace_spans(docs.join(found, "doc_id", "left"))
-    return changed.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    marked = _whole(docs).withColumn("doc_id", F.col("doc.doc_id")).join(found, "doc_id", "left")
+    changed = personal_data.replace_spans(marked.select("doc", "text", "spans"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
