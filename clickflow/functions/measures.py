@@ -31,24 +31,20 @@ def rate_of_counts(numerator: Column | str, denominator: Column | str, places: i
     )
 
 
-def rate(numerator: Column | str, denominator: Column | str, places: int = 4) -> Column:
-    """Alias of :func:`rate_of_counts` for readability at call sites."""
-    return rate_of_counts(numerator, denominator, places)
-
-
 def cents(amount: Column | str, places: int = 2) -> Column:
     """An amount as a whole number of its smallest unit (cents by default)."""
-    return F.round(_col(amount) * F.lit(10**places)).cast("long")
+    return F.round(_col(amount) * F.lit(10**places)).try_cast("long")
 
 
 def money_sum(amount: Column | str, when: Column | None = None, places: int = 2) -> Column:
     """Exact sum of an amount, to ``places`` decimals, returned as a double.
 
-    Amounts are summed as whole cents in a long, so the result does not depend
-    on row order. Null amounts (and rows outside ``when``) add 0; an empty
-    group sums to 0.0.
+    Amounts are summed as decimals with eight places and rounded once, half up,
+    so the result does not depend on row order and fractions of a cent add up.
+    Null amounts, amounts that are no finite number and rows outside ``when``
+    add 0; an empty group sums to 0.0.
     """
-    value = cents(amount, places)
+    value = _col(amount).try_cast("decimal(28,8)")
     if when is not None:
         value = F.when(when, value)
-    return (F.coalesce(F.sum(value), F.lit(0)) / F.lit(float(10**places))).cast("double")
+    return F.round(F.coalesce(F.sum(value), F.lit(0)), places).cast("double")

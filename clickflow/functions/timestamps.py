@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event time text: date, 'T' or one space, time, optional fraction of
 # up to six digits, optional 'Z' or +HH:MM / -HH:MM offset. Nothing else.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

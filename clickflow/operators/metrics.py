@@ -229,20 +229,18 @@ def product_funnel(df: DataFrame, session_col: str = "session_id") -> DataFrame:
 
 
 def cart_to_purchase_latency(df: DataFrame) -> DataFrame:
-    """Per supplied session and product bought after being carted: seconds from first cart to first purchase.
+    """Per supplied session and product bought after being carted: seconds from first cart to the next purchase.
 
-    One aggregate per (session, product); pairs whose first purchase comes
-    before their first add-to-cart are left out.
+    Purchases before the first add-to-cart do not count. Both sides of the join
+    are aggregates or rare purchase events.
     """
-    ts = F.col("event_timestamp")
-    firsts = (
-        df.filter(F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("session_id", "product_id")
-        .agg(
-            F.min(F.when(F.col("event_type") == "add_to_cart", ts)).alias("first_cart"),
-            F.min(F.when(_is_purchase(), ts)).alias("first_purchase"),
-        )
+    key, ts = ["session_id", "product_id"], F.col("event_timestamp")
+    carted = df.filter(F.col("event_type") == "add_to_cart").groupBy(*key).agg(F.min(ts).alias("first_cart"))
+    bought = df.filter(_is_purchase()).select(*key, ts.alias("bought_at"))
+    return (
+        carted.join(bought, key)
+        .filter(F.col("bought_at") >= F.col("first_cart"))
+        .groupBy(*key, "first_cart")
+        .agg(F.min("bought_at").alias("first_purchase"))
+        .withColumn("latency_sec", whole_seconds(F.col("first_purchase")) - whole_seconds(F.col("first_cart")))
     )
-    return firsts.filter(
-        F.col("first_cart").isNotNull() & F.col("first_purchase").isNotNull() & (F.col("first_cart") <= F.col("first_purchase"))
-    ).withColumn("latency_sec", whole_seconds(F.col("first_purchase")) - whole_seconds(F.col("first_cart")))

@@ -12,6 +12,8 @@ A landed file holds one JSON object per line. Lines are parsed with
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +22,22 @@ from clickflow.model import RAW_EVENT_SCHEMA
 
 
 def complete_object(line: Column | str) -> Column:
-    """True when the text is one JSON object (its top-level keys can be listed)."""
+    """True when the text is one JSON object and nothing else.
+
+    The JSON functions stop reading after the first value, so text behind an
+    object shows only when the line is put inside a list and inside an object.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.json_object_keys(c).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & inside, F.lit(False))
+
+
+def _finite(value: Column, kind: T.DataType) -> Column:
+    """A parsed value; numbers that are infinite or not a number are null."""
+    if not isinstance(kind, T.DoubleType):
+        return value
+    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
 
 
 def _blank(line: Column) -> Column:
@@ -44,20 +59,21 @@ def parse_json_lines(
     line = F.col(line_col)
     parsed = F.from_json(line, schema, {"mode": "PERMISSIVE"})
     whole = complete_object(line)
-    fields = [F.when(whole, parsed[f.name]).alias(f.name) for f in schema.fields]
+    fields = [F.when(whole, _finite(parsed[f.name], f.dataType)).alias(f.name) for f in schema.fields]
     return lines.filter(line.isNotNull() & ~_blank(line)).select(*fields, *[F.col(c) for c in keep])
 
 
 def observed_keys(lines: DataFrame, line_col: str = "line", by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct top-level keys over the lines that are complete JSON objects.
 
-    Returns one row per (``by``..., ``key``). Distinct keys are few, so the
+    Returns one row per (``by``..., ``key``), with a null key where lines have
+    none. Distinct keys are few, so the
     partial aggregation before the shuffle keeps this cheap at any size.
     """
     line = F.col(line_col)
     return (
         lines.filter(complete_object(line))
-        .select(*[F.col(c) for c in by], F.explode(F.json_object_keys(line)).alias("key"))
+        .select(*[F.col(c) for c in by], F.explode_outer(F.json_object_keys(line)).alias("key"))
         .distinct()
     )
 

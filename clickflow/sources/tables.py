@@ -29,7 +29,6 @@ def declared_schema(declared_fields: DataFrame | None) -> T.StructType:
     rows = (
         declared_fields.select("position", "field_name", "field_type", "nullable")
         .orderBy(F.col("position"))
-        .limit(1000)
         .collect()
     )
     fields = []

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickflow.operators import sessions
+from clickflow.operators import metrics, sessions
 
 D = dt.datetime(2026, 6, 1)
 
@@ -16,14 +16,15 @@ def labels(spark, rows, **kw):
     return {r.event_id: r.reconstructed_session_id for r in sessions.sessionize(df, **kw).collect()}
 
 
-def test_gap_splits_and_small_gap_joins(spark):
-    got = labels(spark, [("a", "u1", at(10)), ("b", "u1", at(10, 5)), ("c", "u1", at(10, 50))])
-    assert got == {"a": "u1_1", "b": "u1_1", "c": "u1_2"}
+def test_only_a_gap_over_half_an_hour_starts_a_session(spark):
+    minutes = [0, 29, 58, 89, 90, 200]
+    got = labels(spark, [(str(m), "kim", at(6) + dt.timedelta(minutes=m)) for m in minutes])
+    assert [got[str(m)] for m in minutes] == ["kim_1", "kim_1", "kim_1", "kim_2", "kim_2", "kim_3"]
 
 
-def test_users_are_apart(spark):
-    got = labels(spark, [("a", "u1", at(10)), ("b", "u2", at(10, 0, 1))])
-    assert got == {"a": "u1_1", "b": "u2_1"}
+def test_events_at_one_moment_belong_to_their_users(spark):
+    got = labels(spark, [(user + str(i), user, at(15, 20 * i)) for user in ("lee", "max", "noa") for i in range(3)])
+    assert got == {user + str(i): f"{user}_1" for user in ("lee", "max", "noa") for i in range(3)}
 
 
 def test_boundaries_in_whole_seconds(spark):
@@ -68,12 +69,13 @@ def test_event_counts_sum_to_rows(spark, data_root):
     assert s.agg(F.sum("event_count")).first()[0] == clean.count()
 
 
-def test_session_summary_conversion_and_revenue(spark):
+def test_session_summary_adds_up_purchases_only(spark):
     schema = "session_id string, user_id string, event_type string, price double, event_timestamp timestamp"
-    rows = [("s1", "u1", "view", 10.0, at(10)), ("s1", "u1", "purchase", 25.0, at(10, 5)), ("s2", "u2", "view", 10.0, at(10))]
+    bought = [("cart", "kim", "purchase", 3.35, at(8, 0, i)) for i in range(1, 4)]
+    rows = [("cart", "kim", "add_to_cart", 99.0, at(8)), *bought, ("look", "kim", "remove_from_cart", 4.0, at(21, 7))]
     got = {r.session_id: r for r in sessions.session_summary(spark.createDataFrame(rows, schema)).collect()}
-    assert got["s1"].converted and got["s1"].session_revenue == 25.0 and got["s1"].session_duration_sec == 300
-    assert not got["s2"].converted and got["s2"].session_revenue == 0.0
+    assert (got["cart"].converted, got["cart"].session_revenue, got["cart"].session_duration_sec) == (True, 10.05, 3)
+    assert (got["look"].converted, got["look"].session_revenue, got["look"].session_duration_sec) == (False, 0.0, 0)
 
 
 def test_shared_session_gives_two_rows_with_same_bounds(spark):
@@ -90,3 +92,22 @@ def test_funnel_flags_and_empty_input(spark):
     assert (r.view_sessions, r.cart_sessions, r.purchase_sessions) == (2, 1, 1)
     e = sessions.funnel(spark.createDataFrame([], schema)).collect()
     assert [tuple(x) for x in e] == [(0, 0, 0)]
+
+
+def test_latency_runs_to_the_next_purchase_after_the_first_cart(spark):
+    schema = "session_id string, product_id string, event_type string, event_timestamp timestamp"
+    rows = [("s", "P1", "purchase", at(9)), ("s", "P1", "add_to_cart", at(9, 10)), ("s", "P1", "purchase", at(9, 12)),
+            ("s", "P1", "purchase", at(9, 30)), ("s", "P2", "purchase", at(9)), ("s", "P2", "add_to_cart", at(9, 1))]
+    out = metrics.cart_to_purchase_latency(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.product_id, r.latency_sec) for r in out] == [("P1", 120)]
+
+
+def test_daily_and_category_figures_worked_by_hand(spark):
+    schema = "event_date date, user_id string, category string, event_type string, price double"
+    rows = [(D.date(), "kim", "toys", "view", 5.0), (D.date(), "kim", "toys", "purchase", 4.5), (D.date(), "lee", "toys", "purchase", None),
+            (D.date() + dt.timedelta(days=1), "lee", "books", "view", 8.0)]
+    df = spark.createDataFrame(rows, schema)
+    daily = [(r.event_date.day, r.dau, r.event_count, r.revenue) for r in metrics.daily_active_users(df).orderBy("event_date").collect()]
+    assert daily == [(1, 2, 3, 4.5), (2, 1, 1, 0.0)]
+    category = {r.category: r.asDict() for r in metrics.category_performance(df).collect()}
+    assert category["toys"]["revenue"] == 4.5 and category["books"]["revenue"] == 0.0

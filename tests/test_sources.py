@@ -1,5 +1,6 @@
 import datetime as dt
 
+from clickflow.functions.keys import decode_object_key
 from clickflow.model import RAW_EVENT_SCHEMA
 from clickflow.plans import ingest
 from clickflow.sources.landing import parse_json_lines, read_json_events
@@ -81,3 +82,15 @@ def test_restart_plan(spark):
     ], "run_id long, source_file string, started_at timestamp, finished_at timestamp, status string")
     got = sorted(tuple(r) for r in ingest.restart_plan(notices, runs).collect())
     assert got == [("raw/b.json", t, 2, "running"), ("raw/d.json", t, 0, None)]
+
+
+def test_only_one_whole_object_is_an_event(spark):
+    # Made-up JSON lines for the test, some deliberately broken.
+    lines = ['{"event_id":"a"} junk', '{"event_id":"b"},{"event_id":"c"}', '{"event_id":"d","price":"NaN"}', '{"event_id":"e","price":"Infinity"}', ' {"event_id":"f","price":2.5} ']
+    got = parse_json_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r.event_id, r.price) for r in got] == [(None, None), (None, None), ("d", None), ("e", None), ("f", 2.5)]
+
+
+def test_a_percent_sign_without_an_escape_stands_for_itself(spark):
+    df = spark.createDataFrame([("raw/100%+off%3D1.json",), ("a%2",), ("%E2%82%AC",)], "k string")
+    assert [r[0] for r in df.select(decode_object_key("k")).collect()] == ["raw/100% off=1.json", "a%2", "€"]
