@@ -6,14 +6,14 @@ each class stands for all. Inverted lists from sketch values to documents then
 give the pairs worth a look, the sketch of a pair's union estimates how similar
 the two are, and the full sets decide.
 
-Two rules keep long lists from giving all pairs. A document is listed only
-under its rarest values, as many as any similar document must share at least
-one of; a passage that many documents quote is frequent and drops out. And the
-members of a list are compared with its leaders only, in two rounds. The first
-leaders of each size of set are those whose values are the most common, as those
-of an original are among its edited copies. What the first round leaves apart is
-compared with leaders that a hash picks, others in each list. Lists with no more
-members than leaders lose no pair by this.
+A document is listed only under its rarest values, as many as any similar
+document must share at least one of; a passage that many documents quote is
+frequent and drops out. Long lists do not give all pairs. The members of a list
+are first compared with its leaders, those whose values are the most common, as
+the values of an original are among its edited copies. This joins most of a
+large group. Members that are still apart are then all compared with each other
+by longer sketches, tile by tile: a task holds two tiles of a list and gives
+only the pairs that may be similar.
 
 Null texts and texts without words have an empty set and link with nothing. A
 text with fewer words than a shingle is one shingle. Rows that share an id count
@@ -40,8 +40,14 @@ SIMILAR = 75
 #: 24 on average, and fewer than SHARED of them about twice in 100,000.
 SKETCH = 32
 SHARED = 14
-#: Leaders of each size and kind that the members of a list are compared with.
-LEADERS = 4
+#: Leaders of each size of set that the members of a list are first compared with.
+LEADERS = 2
+#: Members of a list in one tile, and values in the sketches that tiles compare.
+#: A pair at the limit shares 192 of 256 on average, and fewer than LEAST percent
+#: of them less than once in a million.
+TILE = 1024
+LONG_SKETCH = 256
+LEAST = 60
 
 
 def _shingles(column: pa.Array, size: int, lane: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -113,17 +119,14 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     )
 
 
-def candidates(lists_: DataFrame, classes: DataFrame, order: str, leaders: int = LEADERS) -> DataFrame:
-    """Pairs (high, low) of classes still apart whose sketches say that they may be similar.
-
-    Members of each list are compared with the first in the given order.
-    """
-    rank = F.expr(f"row_number() over (partition by value, scale order by {order})")
+def candidates(lists_: DataFrame, classes: DataFrame, leaders: int = LEADERS) -> DataFrame:
+    """Pairs (high, low) of a leader and a member of its list whose sketches say that they may be similar."""
+    rank = F.expr("row_number() over (partition by value, scale order by centre desc, id)")
     led = lists_.withColumn("rank", rank).where(F.col("rank") <= leaders)
-    led = led.select("value", F.col("id").alias("leader"), F.col("scale").alias("led"), F.col("component").alias("joined"))
+    led = led.select("value", F.col("id").alias("leader"), F.col("scale").alias("led"))
     pairs = (
         lists_.join(led, "value")
-        .where("component != joined and abs(scale - led) <= 1")
+        .where("id != leader and abs(scale - led) <= 1")
         .select(F.greatest("id", "leader").alias("high"), F.least("id", "leader").alias("low"))
         .distinct()
     )
@@ -134,6 +137,63 @@ def candidates(lists_: DataFrame, classes: DataFrame, order: str, leaders: int =
     return pairs.where(both * SKETCH >= SHARED * F.size(union)).select("high", "low")
 
 
+def _shared(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of ``n`` rows share."""
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    common = count > 1
+    place = np.cumsum(common) - 1
+    rows, column = rows[common[column]], place[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for start in range(0, int(common.sum()), 2 * TILE):
+        part = slice(*np.searchsorted(column, [start, start + 2 * TILE]))
+        has = np.zeros((n, 2 * TILE), np.float32)
+        has[rows[part], column[part] - start] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _tile_pairs(members: pa.Table) -> pa.Table:
+    """Pairs (high, low) of the members of two tiles, or of one, that may be similar."""
+    ids, component, tile, n = (members[c].to_numpy() for c in ("id", "component", "tile", "n_shingles"))
+    kept = np.minimum(n, LONG_SKETCH)
+    shared = _shared(np.repeat(np.arange(len(ids)), kept), members["sketch"].combine_chunks().flatten().to_numpy(), len(ids))
+    similar = 100 * shared >= LEAST * np.minimum.outer(kept, kept)
+    # Sets that fit into their sketches are known in full.
+    whole = np.logical_and.outer(n == kept, n == kept)
+    similar &= ~whole | ((100 + SIMILAR) * shared >= SIMILAR * np.add.outer(n, n))
+    similar &= (component[:, None] != component) & (ids[:, None] > ids)
+    if members["first"][0] != members["second"][0]:
+        similar &= tile[:, None] != tile
+    high, low = np.nonzero(similar)
+    return pa.table({"high": members["id"].take(high), "low": members["id"].take(low)})
+
+
+def remaining(lists_: DataFrame, docs: DataFrame, leaders: int = LEADERS) -> DataFrame:
+    """Pairs (high, low) still apart in lists with more members than leaders."""
+    mixed = lists_.groupBy("value").agg(
+        F.ceil(F.count("*") / TILE).cast("int").alias("tiles"),
+        F.count("*").alias("members"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    mixed = mixed.where((F.col("members") > leaders) & (F.col("least") != F.col("most"))).select("value", "tiles")
+    members = lists_.join(mixed, "value").select("value", "tiles", "id", "component").checkpoint()
+    id_type = docs.schema["id"].dataType.simpleString()
+    own = sketches(docs.join(members.select("id").distinct(), "id", "left_semi"), k=LONG_SKETCH)
+    return (
+        members.withColumn("tile", F.expr("cast(pmod(xxhash64(id), tiles) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+        .join(own.select("id", "n_shingles", "sketch"), "id")
+        .withColumn("first", F.least("tile", "other"))
+        .withColumn("second", F.greatest("tile", "other"))
+        .groupBy("value", "first", "second")
+        .applyInArrow(_tile_pairs, f"high {id_type}, low {id_type}")
+        .distinct()
+    )
+
+
 def verified(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """The pairs whose full sets share ``similar`` percent of their union."""
 
@@ -172,11 +232,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     known = classes.where("id is not null")
     listed = inverted_lists(known)
-    first = verified(candidates(listed.withColumn("component", F.col("id")), known, "centre desc, id"), docs).checkpoint()
-    joined = connected_components(first).withColumnRenamed("node", "id")
+    links = verified(candidates(listed, known), docs).checkpoint()
+    joined = connected_components(links).withColumnRenamed("node", "id")
     apart = listed.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    second = verified(candidates(apart, known, "xxhash64(value, id), id"), docs)
-    components = connected_components(first.union(second))
+    components = connected_components(links.union(verified(remaining(apart, docs), docs)))
     reached = classes.join(components, classes["id"] == components["node"], "left").select(
         *key, F.coalesce("component", "id").alias("component")
     )

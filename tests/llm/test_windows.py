@@ -1,11 +1,12 @@
 """Repeated passages, near copies and benchmark passages against plain versions."""
 
+import random
 import re
 
 import pytest
 
 from clickflow.llm import contamination, near_duplicates, repeated_passages
-from tests.llm.brute import PASSAGE, odd_documents
+from tests.llm.brute import PASSAGE, frame, odd_documents
 
 
 def test_repeated_passages(docs, none):
@@ -68,3 +69,24 @@ def test_passages_are_cut_out(spark, docs):
     items = spark.createDataFrame([("q1", PASSAGE)], "item_id string, text string")
     cut = {r["doc_id"]: r["text"] for r in contamination.cut_passages(contamination.find_passages(docs, items)).collect()}
     assert cut[4] == "Before it.  After it." and cut[3] == "" and cut[9] == "one two" and cut[0] is None
+
+
+def test_no_link_of_a_long_list_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 16)
+    rnd = random.Random(11)
+    base = [f"w{i}" for i in range(70)]
+    rows = []
+    for i in range(250):
+        edited = list(base)
+        for place in rnd.sample(range(70), rnd.randrange(1, 5)):
+            edited[place] = f"e{rnd.randrange(9)}"
+        rows.append((i, " ".join(edited), None))
+    sets = {i: _shingles(text) for i, text, _ in rows}
+    component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert len(set(component.values())) > 10
+    got = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == component
