@@ -43,11 +43,11 @@ SHARED = 14
 #: Leaders of each size of set that the members of a list are first compared with.
 LEADERS = 2
 #: Members of a list in one tile, and values in the sketches that tiles compare.
-#: A pair at the limit shares 192 of 256 on average, and fewer than LEAST percent
-#: of them less than once in a million.
+#: A pair at the limit shares 384 of 512 on average, and fewer than LEAST percent
+#: of them about once in 100,000.
 TILE = 1024
-LONG_SKETCH = 256
-LEAST = 60
+LONG_SKETCH = 512
+LEAST = 67
 
 
 def _shingles(column: pa.Array, size: int, lane: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +181,7 @@ def remaining(lists_: DataFrame, docs: DataFrame, leaders: int = LEADERS) -> Dat
     mixed = mixed.where((F.col("members") > leaders) & (F.col("least") != F.col("most"))).select("value", "tiles")
     members = lists_.join(mixed, "value").select("value", "tiles", "id", "component").checkpoint()
     id_type = docs.schema["id"].dataType.simpleString()
-    own = sketches(docs.join(members.select("id").distinct(), "id", "left_semi"), k=LONG_SKETCH)
+    own = sketches(with_ids(docs, members), k=LONG_SKETCH)
     return (
         members.withColumn("tile", F.expr("cast(pmod(xxhash64(id), tiles) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
@@ -194,6 +194,21 @@ def remaining(lists_: DataFrame, docs: DataFrame, leaders: int = LEADERS) -> Dat
     )
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that may have one of the ids, and few others, found without a shuffle of texts.
+
+    A bit stands for each of 2**27 hashes of an id, so what is broadcast has at
+    most 16 MB. Joins on the ids must follow.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 27))
+    bits = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(1) == 1
+    return docs.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket")).where(is_set).select(*docs.columns)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """The pairs whose full sets share ``similar`` percent of their union."""
 
@@ -209,7 +224,8 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE, similar: in
                 union = np.bincount(rows, minlength=batch.num_rows) - both
                 yield batch.select(["high", "low"]).filter(pa.array((both > 0) & (100 * both >= similar * union)))
 
-    texts = docs.select("id", "text")
+    pairs = pairs.checkpoint()
+    texts = with_ids(docs.select("id", "text"), pairs.select(F.explode(F.array("high", "low")).alias("id")))
     joined = pairs.join(texts.toDF("high", "a"), "high").join(texts.toDF("low", "b"), "low").select("high", "low", "a", "b")
     return joined.mapInArrow(run, pairs.schema)
 
