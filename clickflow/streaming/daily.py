@@ -1,12 +1,11 @@
 """Daily active users, events and revenue kept current as event files stream in.
 
 Distinct users do not add up across batches, but per (day, user) totals do.
-The state is a table of those totals (events and purchase revenue in cents),
-partitioned by event date. Each micro-batch adds its new events' totals to
-the rows of the days it touched, then recomputes those days' figures from
-that table: a day's work is its user count, not its event count. Late rows
-update their own day and nothing is dropped. Each rewritten row carries the
-batch id, so a replayed batch is recognised and skipped.
+Each micro-batch writes the totals of its new events to a partition of its own,
+named by the batch id, and readers add the partitions up. A batch that runs
+again after a stop replaces its own partition and touches no other, so nothing
+is lost or counted twice wherever the job stopped. Late rows count for their
+own day and nothing is dropped.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.measures import cents, money_sum
+from clickflow.functions.measures import money_sum
 from clickflow.functions.timestamps import utc_date
 from clickflow.model import PURCHASE
 from clickflow.plans.load import _path_exists
 from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_available, write_batch_partitions
-from clickflow.workspace import fresh_dir
 
 
 def daily_figures(events: DataFrame) -> DataFrame:
@@ -33,50 +31,27 @@ def daily_figures(events: DataFrame) -> DataFrame:
 
 
 def user_day_totals(events: DataFrame) -> DataFrame:
-    """Per (event_date, user_id): events and purchase revenue in cents."""
-    purchase_cents = F.when(F.col("event_type") == PURCHASE, cents(F.col("price")))
-    return events.groupBy("event_date", "user_id").agg(
-        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum(purchase_cents), F.lit(0)).alias("revenue_cents")
-    )
+    """Per (event_date, user_id): events and purchase revenue, not yet rounded."""
+    paid = F.when(F.col("event_type") == PURCHASE, F.col("price").try_cast("decimal(28,8)"))
+    return events.groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("events"), F.sum(paid).alias("revenue"))
 
 
-def figures_from_user_days(user_days: DataFrame) -> DataFrame:
-    """Daily figures from per (day, user) totals."""
-    return user_days.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("dau"),
-        F.sum("events").alias("event_count"),
-        (F.sum("revenue_cents") / F.lit(100.0)).cast("double").alias("revenue"),
-    )
+def apply_daily_batch(events: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Write the totals of one batch of new events, in place of what an earlier try left."""
+    totals = user_day_totals(events).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_batch_partitions(totals, f"{state_dir}/user_days", ["batch_id"])
 
 
-def apply_daily_batch(spark: SparkSession, events: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Add one batch of new events to the user-day totals and refresh the touched days."""
-    totals_path = f"{state_dir}/user_days"
-    daily_path = f"{state_dir}/daily_active_users"
-    exists = _path_exists(spark, totals_path)
-    if exists:
-        done = spark.read.parquet(totals_path).agg(F.max("batch_id")).first()[0]
-        if done is not None and done >= batch_id:
-            return
-    staged = fresh_dir(spark, "daily_batch")
-    user_day_totals(events).write.parquet(staged)
-    new = spark.read.parquet(staged)
-    days = [r["event_date"] for r in new.select("event_date").distinct().collect()]
-    if not days:
-        return
-    if exists:
-        old = spark.read.parquet(totals_path).filter(F.col("event_date").isin(days)).drop("batch_id")
-        merged = old.unionByName(new).groupBy("event_date", "user_id").agg(
-            F.sum("events").alias("events"), F.sum("revenue_cents").alias("revenue_cents")
-        )
-    else:
-        merged = new
-    # Staged first: the overwrite below replaces the files it is computed from.
-    out = fresh_dir(spark, "user_days")
-    merged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(out)
-    fresh = spark.read.parquet(out)
-    write_batch_partitions(fresh, totals_path, ["event_date"])
-    write_batch_partitions(figures_from_user_days(fresh), daily_path, ["event_date"])
+def read_daily_users(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current figures per event_date, added up from the totals of all batches."""
+    schema = "event_date date, user_id string, events long, revenue decimal(38,8), batch_id long"
+    path = f"{state_dir}/user_days"
+    totals = spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], schema)
+    return totals.groupBy("event_date").agg(
+        F.count_distinct("user_id").alias("dau"),
+        F.sum("events").alias("event_count"),
+        money_sum("revenue").alias("revenue"),
+    )
 
 
 def run_stream_daily_users(
@@ -86,13 +61,13 @@ def run_stream_daily_users(
     checkpoint_dir: str,
     schema: T.StructType,
 ) -> DataFrame:
-    """Keep ``<state_dir>/daily_active_users`` current from the files under ``source_dir``."""
+    """Take in the new files under ``source_dir`` and return the current daily figures."""
     arrivals = first_valid_arrivals(event_file_stream(spark, source_dir, schema)).select(
         "user_id", "event_type", "price", utc_date(F.col("event_timestamp")).alias("event_date")
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_daily_batch(spark, batch, state_dir, batch_id)
+        apply_daily_batch(batch, state_dir, batch_id)
 
     run_available(arrivals.writeStream.foreachBatch(each_batch), checkpoint_dir)
-    return spark.read.parquet(f"{state_dir}/daily_active_users").select("event_date", "dau", "event_count", "revenue")
+    return read_daily_users(spark, state_dir)

@@ -1,21 +1,16 @@
 """Per-user inactivity sessions kept current over an event stream, late events included.
 
 The stream only ever adds events, so an existing session can only grow or
-merge with its neighbours; it never splits. The state is therefore the
-sessions themselves, as intervals ``[session_start, session_end]`` with an
-event count, in a table bucketed by a hash of the user. Each micro-batch:
-
-1. turns its new events into one-point intervals;
-2. merges them with the stored sessions of the same users by the gap rule
-   over intervals sorted by start: a new session begins where an interval
-   starts more than ``gap_seconds`` after the latest end seen before it
-   (intervals that overlap always merge);
-3. replaces those users' rows in the touched buckets.
-
-The work per batch is its new events plus the touched users' sessions, not
-their whole history, and the result does not depend on arrival order. Each
-rewritten row carries the batch id, so a replayed batch is recognised and
-skipped.
+merge with its neighbours; it never splits. Each micro-batch therefore writes
+the sessions of its own events, as intervals ``[session_start, session_end]``
+with an event count, to a partition named by the batch id. Readers merge the
+intervals of all batches by the gap rule: a new session begins where an interval
+starts more than ``gap_seconds`` after the latest end seen before it (intervals
+that overlap always merge).
+
+The work per batch is its new events only, and the result does not depend on
+arrival order. A batch that runs again after a stop replaces its own partition
+and touches no other, so no session is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -28,7 +23,6 @@ from clickflow.functions.timestamps import whole_seconds
 from clickflow.model import SESSION_GAP_SECONDS
 from clickflow.plans.load import _path_exists
 from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_available, write_batch_partitions
-from clickflow.workspace import fresh_dir
 
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "events")
 
@@ -58,45 +52,20 @@ def sessions_from_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     return merge_intervals(points, gap_seconds)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
-
-
 def apply_session_batch(
-    spark: SparkSession,
-    events: DataFrame,
-    sessions_path: str,
-    batch_id: int,
-    buckets: int = 64,
-    gap_seconds: int = SESSION_GAP_SECONDS,
+    events: DataFrame, sessions_path: str, batch_id: int, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> None:
-    """Merge one batch of new events (user_id, event_timestamp) into the sessions table."""
+    """Write the sessions of one batch of new events, in place of what an earlier try left."""
+    own = sessions_from_events(events, gap_seconds).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_batch_partitions(own, sessions_path, ["batch_id"])
+
+
+def read_sessions(spark: SparkSession, sessions_path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The current sessions, merged from the intervals of all batches."""
+    schema = "user_id string, session_start timestamp, session_end timestamp, events long, batch_id long"
     exists = _path_exists(spark, sessions_path)
-    if exists:
-        done = spark.read.parquet(sessions_path).agg(F.max("batch_id")).first()[0]
-        if done is not None and done >= batch_id:
-            return
-    new = sessions_from_events(events, gap_seconds).withColumn("user_bucket", _bucket(buckets))
-    staged = fresh_dir(spark, "session_batch")
-    new.write.parquet(staged)
-    new = spark.read.parquet(staged)
-    touched = [r["user_bucket"] for r in new.select("user_bucket").distinct().collect()]
-    if not touched:
-        return
-    if exists:
-        stored = spark.read.parquet(sessions_path).filter(F.col("user_bucket").isin(touched))
-        users = new.select("user_id").distinct()
-        mine = stored.join(users, "user_id", "left_semi").select(*SESSION_COLUMNS)
-        others = stored.join(users, "user_id", "left_anti").select(*SESSION_COLUMNS, "user_bucket")
-        merged = merge_intervals(mine.unionByName(new.select(*SESSION_COLUMNS)), gap_seconds)
-        rows = others.unionByName(merged.withColumn("user_bucket", _bucket(buckets)))
-    else:
-        rows = new.select(*SESSION_COLUMNS, "user_bucket")
-    # The new bucket content is staged first: the overwrite below replaces
-    # the very files it is computed from.
-    out = fresh_dir(spark, "session_buckets")
-    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(out)
-    write_batch_partitions(spark.read.parquet(out), sessions_path, ["user_bucket"])
+    own = spark.read.schema(schema).parquet(sessions_path) if exists else spark.createDataFrame([], schema)
+    return merge_intervals(own, gap_seconds).select(*SESSION_COLUMNS)
 
 
 def run_stream_sessions(
@@ -105,10 +74,9 @@ def run_stream_sessions(
     state_dir: str,
     checkpoint_dir: str,
     schema: T.StructType,
-    buckets: int = 64,
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
-    """Keep ``<state_dir>/sessions`` current from the event files under ``source_dir``."""
+    """Take in the new event files under ``source_dir`` and return the current sessions."""
     sessions_path = f"{state_dir}/sessions"
     whole = F.timestamp_seconds(F.unix_seconds(F.col("event_timestamp")))
     arrivals = first_valid_arrivals(event_file_stream(spark, source_dir, schema)).select(
@@ -116,9 +84,7 @@ def run_stream_sessions(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_session_batch(spark, batch, sessions_path, batch_id, buckets, gap_seconds)
+        apply_session_batch(batch, sessions_path, batch_id, gap_seconds)
 
     run_available(arrivals.writeStream.foreachBatch(each_batch), checkpoint_dir)
-    if not _path_exists(spark, sessions_path):
-        return spark.createDataFrame([], "user_id string, session_start timestamp, session_end timestamp, events bigint")
-    return spark.read.parquet(sessions_path).select(*SESSION_COLUMNS)
+    return read_sessions(spark, sessions_path, gap_seconds)

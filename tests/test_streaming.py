@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from clickflow.model import RAW_EVENT_SCHEMA
 from clickflow.operators import sessions
-from clickflow.streaming.daily import run_stream_daily_users
+from clickflow.streaming.daily import apply_daily_batch, read_daily_users, run_stream_daily_users
 from clickflow.streaming.dedup import run_stream_dedup
-from clickflow.streaming.sessions import apply_session_batch, merge_intervals, run_stream_sessions
+from clickflow.streaming.sessions import apply_session_batch, merge_intervals, read_sessions, run_stream_sessions
 from pyspark.sql import types as T
 
 SCHEMA = T.StructType(
@@ -48,12 +48,20 @@ def test_stream_restart_and_late_events(spark, scratch):
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in out.collect()]
 
 
-def test_replayed_batch_is_skipped(spark, scratch):
-    events = spark.createDataFrame([("u", D), ("u", D + dt.timedelta(minutes=10))], "user_id string, event_timestamp timestamp")
+def test_replayed_session_batch_completes_what_a_stop_left(spark, scratch):
+    schema = "user_id string, event_timestamp timestamp"
+    batch = [(f"u{i}", D + dt.timedelta(minutes=m)) for i in range(20) for m in (0, 10)]
     path = f"{scratch}/sessions"
-    apply_session_batch(spark, events, path, 0)
-    apply_session_batch(spark, events, path, 0)
-    assert [r.events for r in spark.read.parquet(path).collect()] == [2]
+    # The first try stopped with one of 20 users written; the next batch came after a full one.
+    apply_session_batch(spark.createDataFrame(batch[:2], schema), path, 0)
+    for _ in range(2):
+        apply_session_batch(spark.createDataFrame(batch, schema), path, 0)
+        assert sorted((r.user_id, r.events) for r in read_sessions(spark, path).collect()) == sorted((f"u{i}", 2) for i in range(20))
+    late = spark.createDataFrame([("u0", D + dt.timedelta(minutes=30))], schema)
+    apply_session_batch(late, path, 1)
+    apply_session_batch(late, path, 1)
+    got = {r.user_id: r.events for r in read_sessions(spark, path).collect()}
+    assert got == {f"u{i}": 3 if i == 0 else 2 for i in range(20)}
 
 
 def test_interval_merge_equals_batch_sessions(spark, data_root):
@@ -83,18 +91,20 @@ def test_stream_dedup_and_daily(spark, scratch):
     assert [tuple(r) for r in daily.collect()] == [(dt.date(2026, 6, 1), 2, 3, 5.0)]
 
 
-def test_daily_replay_is_skipped(spark, scratch):
-    from clickflow.streaming.daily import apply_daily_batch
-
+def test_replayed_daily_batch_completes_what_a_stop_left(spark, scratch):
     ev = spark.createDataFrame(
-        [("u1", "purchase", 2.5, dt.date(2026, 6, 1)), ("u2", "view", 1.0, dt.date(2026, 6, 1))],
+        [("u1", "purchase", 2.504, dt.date(2026, 6, 1)), ("u2", "view", 1.0, dt.date(2026, 6, 1))],
         "user_id string, event_type string, price double, event_date date",
     )
-    apply_daily_batch(spark, ev, scratch, 0)
-    apply_daily_batch(spark, ev, scratch, 0)
-    apply_daily_batch(spark, ev.filter("user_id = 'u1'"), scratch, 1)
-    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/daily_active_users").collect()]
-    assert got == [(2, 3, 5.0, dt.date(2026, 6, 1))]
+    assert read_daily_users(spark, scratch).count() == 0
+    # The first try stopped with one of two users written.
+    apply_daily_batch(ev.filter("user_id = 'u1'"), scratch, 0)
+    for _ in range(2):
+        apply_daily_batch(ev, scratch, 0)
+        assert [tuple(r) for r in read_daily_users(spark, scratch).collect()] == [(dt.date(2026, 6, 1), 2, 2, 2.5)]
+    apply_daily_batch(ev.filter("user_id = 'u1'"), scratch, 1)
+    # Fractions of a cent add up before rounding: 2.504 twice is 5.01.
+    assert [tuple(r) for r in read_daily_users(spark, scratch).collect()] == [(dt.date(2026, 6, 1), 2, 3, 5.01)]
 
 
 def test_dedup_state_survives_restart(spark, scratch):
