@@ -12,13 +12,17 @@ the fact table. Then only what the batch can have changed is recomputed:
   users of replaced rows). A late event can merge two sessions or split one
   and so renumber the user's later sessions, so each touched user's sessions
   are rebuilt from all of that user's events and replace the user's rows in
-  a ``sessions`` table bucketed by a hash of the user;
+  a ``sessions`` table bucketed by a hash of the user. Every rewritten day and
+  bucket also gets one row without events, which readers leave out, so that one
+  whose last event is gone is replaced too;
 * the funnel over derived sessions, recounted from the per-session flags kept
   in that table.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +32,7 @@ from clickflow.operators.metrics import category_daily_trend
 from clickflow.operators.sessions import session_summary, sessionize
 from clickflow.functions.measures import money_sum, rate_of_counts
 from clickflow.plans.ingest import FILE, _relative_key, prepare_files, qualified
-from clickflow.plans.load import upsert_partitioned_table
+from clickflow.plans.load import _path_exists, upsert_partitioned_table
 from clickflow.sources.landing import parse_json_lines
 from clickflow.streaming.common import run_available, write_batch_partitions
 from clickflow.workspace import fresh_dir
@@ -66,7 +70,9 @@ def refresh_metrics(
     fact = spark.read.parquet(fact_path)
     if touched_days:
         days = fact.filter(F.struct("year", "month", "day").isin([F.struct(F.lit(y), F.lit(m), F.lit(d)) for y, m, d in touched_days]))
-        write_batch_partitions(category_daily_trend(days), f"{metrics_root}/category_daily", ["event_date"])
+        none = spark.createDataFrame([(date(*d), 0) for d in touched_days], "event_date date, total_events long")
+        fresh = category_daily_trend(days).unionByName(none, allowMissingColumns=True)
+        write_batch_partitions(fresh, f"{metrics_root}/category_daily", ["event_date"])
     users = touched_users.distinct().withColumn("user_bucket", _bucket("user_id", buckets))
     user_buckets = [r["user_bucket"] for r in users.select("user_bucket").distinct().collect()]
     if not user_buckets:
@@ -74,12 +80,13 @@ def refresh_metrics(
     events = fact.join(users.select("user_id"), "user_id", "left_semi")
     fresh = _sessions_of(events, buckets)
     sessions_path = f"{metrics_root}/sessions"
-    old = spark.read.parquet(sessions_path).filter(F.col("user_bucket").isin(user_buckets))
+    old = spark.read.parquet(sessions_path).filter(F.col("user_bucket").isin(user_buckets)).filter("reconstructed_session_id is not null")
     kept = old.join(users.select("user_id"), "user_id", "left_anti")
     # The new bucket content is staged as a table first: the overwrite below
     # replaces the very files it is computed from.
     staged = fresh_dir(spark, "session_buckets")
-    kept.unionByName(fresh).write.parquet(staged)
+    none = spark.createDataFrame([(b,) for b in user_buckets], "user_bucket int")
+    kept.unionByName(fresh).unionByName(none, allowMissingColumns=True).write.parquet(staged)
     write_batch_partitions(spark.read.parquet(staged), sessions_path, ["user_bucket"])
 
 
@@ -113,8 +120,6 @@ def run_incremental_metrics(
     The metric tables are built from the whole fact table on the first run
     (when ``metrics_root`` holds none yet) and refreshed batch by batch after.
     """
-    from clickflow.plans.load import _path_exists
-
     if not _path_exists(spark, f"{metrics_root}/sessions"):
         rebuild_metrics(spark, fact_path, metrics_root)
     root = qualified(spark, landing_dir)
@@ -139,18 +144,17 @@ def run_incremental_metrics(
         staged = fresh_dir(spark, "metrics_batch")
         rows.write.parquet(staged)
         upserted = spark.read.parquet(staged)
-        before = spark.read.parquet(fact_path)
-        replaced = before.alias("t").join(
-            upserted.select(EVENT_KEY).distinct().alias("k"),
-            F.col(f"t.{EVENT_KEY}").eqNullSafe(F.col(f"k.{EVENT_KEY}")),
-            "left_semi",
-        )
-        # Users and days the upsert can change, stored as a table so they
-        # survive the rewrite of the fact files they are read from.
-        touched_path = fresh_dir(spark, "touched")
-        replaced.select("user_id", "year", "month", "day").unionByName(
-            upserted.select("user_id", "year", "month", "day")
-        ).distinct().write.parquet(touched_path)
+        # Users and days the upsert can change, kept under the batch id: once the
+        # fact table is rewritten, a batch that runs again could not find them.
+        touched_path = f"{checkpoint_dir}/touched/{batch_id}"
+        if not _path_exists(spark, f"{touched_path}/_SUCCESS"):
+            replaced = spark.read.parquet(fact_path).alias("t").join(
+                upserted.select(EVENT_KEY).distinct().alias("k"),
+                F.col(f"t.{EVENT_KEY}").eqNullSafe(F.col(f"k.{EVENT_KEY}")),
+                "left_semi",
+            )
+            where = ["user_id", "year", "month", "day"]
+            replaced.select(where).unionByName(upserted.select(where)).distinct().write.mode("overwrite").parquet(touched_path)
         touched = spark.read.parquet(touched_path)
         days = [(r["year"], r["month"], r["day"]) for r in touched.select("year", "month", "day").distinct().collect()]
         upsert_partitioned_table(spark, fact_path, upserted)
@@ -161,13 +165,14 @@ def run_incremental_metrics(
 
 def read_metrics(spark: SparkSession, metrics_root: str) -> dict[str, DataFrame]:
     """The current metric tables: derived sessions, funnel and category performance."""
-    sessions = spark.read.parquet(f"{metrics_root}/sessions")
+    sessions = spark.read.parquet(f"{metrics_root}/sessions").filter("reconstructed_session_id is not null")
+    daily = spark.read.parquet(f"{metrics_root}/category_daily").filter("total_events > 0")
     return {
         "session_summary": sessions.drop(*[n for n, _ in FUNNEL_STAGES], "user_bucket").withColumnRenamed(
             "reconstructed_session_id", "session_id"
         ),
         "funnel": funnel_from_sessions(sessions),
-        "category_performance": category_performance_from_days(spark.read.parquet(f"{metrics_root}/category_daily")),
+        "category_performance": category_performance_from_days(daily),
     }
 
 

@@ -1,11 +1,14 @@
 import datetime as dt
+import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.model import RAW_EVENT_SCHEMA
 from clickflow.operators import sessions
+from clickflow.streaming import metrics
 from clickflow.streaming.daily import apply_daily_batch, read_daily_users, run_stream_daily_users
 from clickflow.streaming.dedup import run_stream_dedup
 from clickflow.streaming.sessions import apply_session_batch, merge_intervals, read_sessions, run_stream_sessions
@@ -120,3 +123,31 @@ def test_dedup_state_survives_restart(spark, scratch):
     assert sorted((r.event_id, r.price) for r in second.collect()) == [("e1", 5.0), ("e2", 1.0), ("e3", 1.0)]
     third = run_stream_dedup(spark, src, sink, cp, SCHEMA)
     assert third.count() == 3
+
+
+def test_metrics_forget_what_lost_its_last_event_after_a_stop(spark, scratch, monkeypatch):
+    fact, landing, root, cp = (f"{scratch}/{x}" for x in ("fact", "landing", "metrics", "cp"))
+    day = {"u1": D, "u3": D + dt.timedelta(days=1)}
+    # Made-up events; the landed file moves e0 from u1 to u2 and to the next day.
+    rows = [(f"e{i}", u, "s", "view", "P1", "c", 1.0, t, t.date(), t.year, t.month, t.day) for i, (u, t) in enumerate(day.items())]
+    names = [f.name for f in RAW_EVENT_SCHEMA.fields]
+    types = [T.TimestampType() if n == "event_timestamp" else f.dataType for n, f in zip(names, RAW_EVENT_SCHEMA.fields)]
+    dated = T.StructField("event_date", T.DateType())
+    schema = T.StructType([*map(T.StructField, names, types), dated, *[T.StructField(p, T.IntegerType()) for p in ("year", "month", "day")]])
+    spark.createDataFrame(rows, schema).write.partitionBy("year", "month", "day").parquet(fact)
+    os.makedirs(landing)
+    moved = dict(zip(names, ["e0", "u2", "s", "view", "P1", "c", 1.0, "2026-06-02T10:00:00"]))
+    with open(f"{landing}/a.json", "w") as f:
+        f.write(json.dumps(moved) + "\n")
+
+    def stop(*_):
+        raise RuntimeError("stopped after the upsert")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(metrics, "refresh_metrics", stop)
+        with pytest.raises(Exception, match="stopped after the upsert"):
+            metrics.run_incremental_metrics(spark, landing, fact, root, cp)
+    metrics.run_incremental_metrics(spark, landing, fact, root, cp)
+    got = metrics.read_metrics(spark, root)
+    assert sorted(r.user_id for r in got["session_summary"].collect()) == ["u2", "u3"]
+    assert [(r.category, r.total_events) for r in got["category_performance"].collect()] == [("c", 2)]
