@@ -87,7 +87,8 @@ def sketches(docs: DataFrame, size: int = SHINGLE, k: int = SKETCH) -> DataFrame
                     batch.column("id"),
                     pa.array(n.astype(np.int64)),
                     *(pa.array(x.view(np.int64)) for x in sums),
-                    lists(hashes[least].view(np.int64), np.minimum(n, k)),
+                    # With the top bit turned, signed numbers have the order of the hashes.
+                    lists((hashes[least] ^ np.uint64(1 << 63)).view(np.int64), np.minimum(n, k)),
                 ],
                 ["id", "n_shingles", "code", "proof", "sketch"],
             )
@@ -100,7 +101,9 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     places = classes.select("id", F.explode("sketch").alias("value"))
     shared = places.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
     # Of n values, a similar document shares this many, so one of the rarest others too.
-    must_share = F.when(F.col("n_shingles") <= SKETCH, F.ceil(F.size("values") * SIMILAR / 100)).otherwise(SHARED)
+    # Sets of up to this size are only similar to sets that fit into a sketch as a whole.
+    whole = SKETCH * SIMILAR // 100
+    must_share = F.when(F.col("n_shingles") <= whole, F.ceil(F.size("values") * SIMILAR / 100)).otherwise(SHARED)
     return (
         places.join(shared, "value", "left")
         .groupBy("id")

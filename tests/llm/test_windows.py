@@ -90,3 +90,13 @@ def test_no_link_of_a_long_list_is_lost(spark, monkeypatch):
     assert len(set(component.values())) > 10
     got = near_duplicates.near_duplicates(frame(spark, rows)).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == component
+
+
+def test_short_texts_meet_longer_copies(spark):
+    rows = []
+    for i in range(120):
+        words = [f"w{i}x{j}" for j in range(46 - i % 2)]
+        rows += [(2 * i, " ".join(words[: len(words) - 10]), None), (2 * i + 1, " ".join(words), None)]
+    got = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert {r["n_shingles"] for r in got} == {31, 32, 41, 42}
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in got)
