@@ -15,7 +15,8 @@ scores as the whole.
 
 Probabilities are smoothed after Witten and Bell: a state seen C times leaves
 T / (C + T) to single words, T being the number of different words after it.
-T is taken from Heaps' law, C ** b, where b is the corpus's own exponent.
+T is taken from Heaps' law, C ** b, where b is the corpus's own exponent. What
+the root leaves is shared evenly by all known words and one unknown word.
 
 Texts are lower-cased (A-Z) and split at white space; one end follows the last
 word and also is the state before the first. Null texts are empty: just an end.
@@ -134,8 +135,8 @@ class Automaton:
     """
 
     def __init__(self, corpus: Corpus, words: np.ndarray, pairs: np.ndarray, heads: np.ndarray, tails: np.ndarray):
-        total = corpus.tokens + max(corpus.types, 1)
-        single = np.where(words > 0, words, max(corpus.types, 1)) / total
+        types = max(corpus.types, 1)
+        single = (words + types / (types + 1)) / (corpus.tokens + types)
         followers = np.where(words > 0, np.maximum(words, 1) ** corpus.growth, 1.0)
         fall = followers / (words + followers)
         seen = np.flatnonzero(pairs)

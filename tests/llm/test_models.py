@@ -1,6 +1,7 @@
 """Operators that learn: language model, languages, quality rules, personal data, licences, and the pipeline."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -29,7 +30,7 @@ def test_scores_equal_one_whole_model(docs, none, monkeypatch):
         total = 0.0
         for state, word in zip([None, *text], text):
             left = words[state] ** growth if words[state] else 1.0
-            total += math.log10((pairs[state, word] + left * (words[word] or v) / (n + v)) / (words[state] + left))
+            total += math.log10((pairs[state, word] + left * (words[word] + v / (v + 1)) / (n + v)) / (words[state] + left))
         return total
 
     expected = {i: (i % 5 > 0, len(t), sum(words[w] > 0 for w in t), n, sum(math.log10((words[w] + 1) / (n + v + 1)) for w in t), score(t)) for i, t in tokens}
@@ -40,6 +41,17 @@ def test_scores_equal_one_whole_model(docs, none, monkeypatch):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_unseen_words_score_below_known_ones(spark):
+    # The words, garbled ones included, are made up for the test.
+    rnd = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(rnd.choices(words, k=20)), None) for i in range(201)]
+    rows.append((201, " ".join(f"qz{i}vx" for i in range(20)), None))
+    found = {r["doc_id"]: r for r in language_model.score_texts(frame(spark, rows), F.col("doc_id") < 200).collect()}
+    assert found[201]["n_known"] == 1 and found[200]["n_known"] == found[200]["n_tokens"] == found[201]["n_tokens"]
+    assert found[201]["score"] < found[200]["score"]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = languages.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     labels = read_table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "lang")
