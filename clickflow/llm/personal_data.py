@@ -5,12 +5,11 @@ can reveal them too: a name that stands only beside one address identifies its
 owner even when the address is gone. How much a term reveals is estimated from
 the corpus: the pointwise mutual information of term and entity, as a share of
 the information in the entity itself, is 1 if the term never occurs without it
-and about 0 if it occurs anywhere. Terms beside an entity in several different
-contexts that exceed the threshold are found as well, and all of it can be
-replaced by what it is.
+and about 0 if it occurs anywhere. Terms beside an entity that exceed the
+threshold are found as well, and all of it can be replaced by what it is. What
+few texts tell counts less, but an entity that occurs once has terms too.
 
-Null texts are empty. Every input row gives one output row. Copies of a passage
-are one context, so that copying alone makes no word revealing.
+Null texts are empty. Every input row gives one output row.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ from clickflow.sources.tables import read_table
 
 #: Words on either side of an entity that can reveal it.
 REACH = 5
-#: Different contexts that a term must share with an entity.
-CONTEXTS = 3
+#: Texts that each term is taken to occur in besides its own, with entities as frequent as anywhere.
+PRIOR = 0.5
 #: Share of an entity's information that a term may disclose.
 DISCLOSURE = 0.9
 _FILTER = 1 << 22
@@ -74,25 +73,43 @@ def find_entities(text: str) -> list[dict]:
     return found
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """Terms near entities: entity, term, doc (a hash of the text) and context (one of the words around)."""
+def _entities(found: DataFrame) -> DataFrame:
+    """The different entities of each text: doc (a hash of the row), entity."""
+    own = F.transform("spans", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
+    return found.select("doc", F.explode(F.array_distinct(own)).alias("entity"))
+
+
+def _neighbours(found: DataFrame) -> DataFrame:
+    """Terms near entities: entity, term, once for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, doc, spans in zip(*(batch.column(c).to_pylist() for c in ("text", "doc", "spans"))):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+                near = set()
                 for span in spans:
                     a, b = span["start"], span["end"]
                     # Words are short: a stretch of 40 characters for each holds them.
                     before = text[max(0, a - 40 * REACH) : a].lower().split()[-REACH:]
                     after = text[b : b + 40 * REACH].lower().split()[:REACH]
-                    context = " ".join([*before, "|", *after])
-                    terms = sorted(set(_TERM.findall(context)))
-                    out += [{"entity": text[a:b].lower(), "term": t, "doc": doc, "context": context} for t in terms]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([(k, pa.int64() if k == "doc" else pa.string()) for k in ("entity", "term", "doc", "context")]))
+                    near |= {(text[a:b].lower(), term) for term in _TERM.findall(" ".join([*before, "|", *after]))}
+                out += near
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.string()) for i in (0, 1)], ["entity", "term"])
+
+    return found.select("text", "spans").mapInArrow(run, "entity string, term string")
+
 
-    rows = found.select("text", "doc", "spans").mapInArrow(run, "entity string, term string, doc long, context string")
-    return rows.withColumn("context", F.xxhash64("context"))
+def _filter(terms: DataFrame) -> Callable[[], np.ndarray]:
+    """Which of ``_FILTER`` hashes a term has, for use in tasks."""
+    places = terms.select(F.pmod(F.crc32("term"), F.lit(_FILTER)).alias("at")).distinct().toArrow()["at"].to_numpy()
+    shared = terms.sparkSession.sparkContext.broadcast(places)
+
+    def read() -> np.ndarray:
+        wanted = np.zeros(_FILTER, bool)
+        wanted[shared.value] = True
+        return wanted
+
+    return read
 
 
 def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -101,11 +118,10 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     A bitmap of fixed size spares most other words the way; those that it lets
     through are dropped by the join.
     """
-    places = terms.select(F.pmod(F.crc32("term"), F.lit(_FILTER)).alias("at")).distinct().toArrow()["at"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(places))
+    read = _filter(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, known = set(shared.value.tolist()), {}
+        wanted, known = read(), {}
         for batch in blocks(batches, "text"):
             words = find_words(batch.column("text"), FOLDED)
             distinct, place = words.distinct()
@@ -113,38 +129,52 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 known = {}
             for word in distinct:
                 if word not in known:
-                    terms = _TERM.findall(word.decode().lower())
-                    known[word] = [t for t in terms if zlib.crc32(t.encode()) % _FILTER in wanted]
-            held = [i for i, word in enumerate(distinct) if known[word]]
-            marked = np.zeros(len(distinct), bool)
-            marked[held] = True
-            at = np.flatnonzero(marked[place]) if len(place) else place
-            pairs = {(row, term) for row, i in zip(words.rows()[at].tolist(), place[at].tolist()) for term in known[distinct[i]]}
-            counts: dict[str, int] = {}
-            for _, term in pairs:
-                counts[term] = counts.get(term, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "texts"])
+                    known[word] = [t for t in _TERM.findall(word.decode().lower()) if wanted[zlib.crc32(t.encode()) % _FILTER]]
+            numbers: dict[str, int] = {}
+            held = [[numbers.setdefault(t, len(numbers)) for t in known[word]] for word in distinct]
+            if not numbers:
+                continue
+            sizes, flat = np.array([len(x) for x in held]), np.array([t for x in held for t in x])
+            n = sizes[place]
+            at = np.repeat((np.cumsum(sizes) - sizes)[place] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            pairs = np.unique(np.repeat(words.rows(), n) * len(numbers) + flat[at])
+            counts = np.bincount(pairs % len(numbers), minlength=len(numbers))
+            yield pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.string()), pa.array(counts, pa.int64())], ["term", "texts"])
 
     counted = docs.select("text").mapInArrow(run, "term string, texts long")
     return counted.groupBy("term").agg(F.sum("texts").alias("texts")).join(terms.select("term").distinct(), "term")
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, texts: int, contexts: int = CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame, texts: int, disclosure: float = DISCLOSURE) -> DataFrame:
     """Terms that disclose an entity: entity, term, disclosed."""
-    near = _contexts(found)
-    entities = near.select("entity", "doc").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    together = (
-        near.groupBy("entity", "term", "context")
-        .agg(F.count_distinct("doc").alias("texts"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("texts").alias("both"))
-        .where(F.col("contexts") >= contexts)
-        .checkpoint()
-    )
-    scored = together.join(_frequencies(docs, together), "term").join(entities, "entity")
-    information = F.log2(F.lit(float(max(texts, 2))) / F.col("entity_texts"))
-    mutual = information + F.log2(F.least(F.lit(1.0), F.col("both") / F.col("texts")))
-    return scored.select("entity", "term", (mutual / information).alias("disclosed")).where(F.col("disclosed") >= disclosure)
+    entities = _entities(found).groupBy("entity").agg((F.count("*") / F.lit(float(max(texts, 2)))).alias("share"))
+    together = _neighbours(found).groupBy("entity", "term").agg(F.count("*").alias("both")).checkpoint()
+    # What is in every text holds no information that a term could disclose.
+    scored = together.join(_frequencies(docs, together), "term").join(entities.where("share < 1"), "entity")
+    likely = F.least(F.lit(1.0), (F.col("both") + PRIOR * F.col("share")) / (F.col("texts") + PRIOR))
+    return scored.select("entity", "term", (1 - F.log2(likely) / F.log2("share")).alias("disclosed")).where(F.col("disclosed") >= disclosure)
+
+
+def _told(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """The terms in each text that disclose one of its entities: doc, told.
+
+    Terms meet texts by the term, not by the entity: an entity in many texts has
+    many terms, most of them in one text only.
+    """
+    read = _filter(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = read()
+        for batch in batches:
+            docs, held = [], []
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
+                own = [t for t in {t.lower() for t in _TERM.findall(text)} if wanted[zlib.crc32(t.encode()) % _FILTER]]
+                docs += [doc] * len(own)
+                held += own
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(held, pa.string())], ["doc", "term"])
+
+    mentions = found.select("doc", "text").mapInArrow(run, "doc long, term string").join(terms, "term")
+    return mentions.join(_entities(found).distinct(), ["doc", "entity"]).groupBy("doc").agg(F.collect_set("term").alias("told"))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,9 +195,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     scanned = docs.mapInArrow(scan, after_id(docs, f"text string, spans {_SPANS}"))
     scanned = scanned.withColumn("doc", F.xxhash64("id", "text")).checkpoint()
     found = scanned.where("text is not null")
-    told = revealing_terms(docs, found, scanned.count())
-    entity = F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))))
-    own = found.select("doc", entity.alias("entity")).distinct().join(told, "entity").groupBy("doc").agg(F.collect_set("term").alias("told"))
+    own = _told(found, revealing_terms(docs, found, scanned.count()).checkpoint())
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

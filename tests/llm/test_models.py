@@ -93,6 +93,19 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_names_beside_addresses_that_occur_once(spark):
+    # Names and addresses are made up for the test.
+    names = ["Quimby", "Zandor", "Okpara"]
+    rows = [(i, f"please write to {name} at box{i}@x.org about the lunch", None) for i, name in enumerate(names)]
+    rows += [(10 + i, "Orla Venn, box@y.org, sales office", None) for i in range(3)]
+    rows += [(50 + i, "please write about the lunch to the sales office at noon", None) for i in range(300)]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(frame(spark, rows)).collect()}
+    terms = {i: [text[s["start"] : s["end"]] for s in found[i]["terms"]] for i, text, _ in rows}
+    assert [terms[i] for i in range(3)] == [[name] for name in names]
+    assert all(terms[10 + i] == ["Orla", "Venn"] for i in range(3))
+    assert not any(terms[50 + i] for i in range(300))
+
+
 def test_licenses(spark, none):
     # The copyright holder is made up for the test.
     mit = "The MIT Licence (MIT)\nCopyright (c) 2020 Some One\n\n" + LICENSE_TEXTS[0][1].upper()
