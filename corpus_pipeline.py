@@ -27,6 +27,11 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("doc"), "text")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The same with a key of id and text, as ids may be null or repeated."""
+    return _whole(docs).withColumn("key", F.xxhash64("doc.doc_id", "text", F.col("text").isNull()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a language."""
     found = languages.identify_languages(_whole(docs), docs, doc_id="doc")
@@ -34,9 +39,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one of repeated rows.
+
+    A document without an id stays only if none of its group has one.
+    """
+    docs = _keyed(docs)
+    found = near_duplicates.near_duplicates(docs, doc_id="key").select("key", "component_id").distinct()
+    ids = docs.select("key", "doc.doc_id").groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    members = found.join(ids, "key").checkpoint()
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    groups = members.groupBy("component_id").agg(least["key"].alias("kept"), F.count("*").alias("members")).where("members > 1")
+    copies = members.join(groups, "component_id").where("key != kept").select("key")
+    repeated = members.where("rows > 1").join(copies, "key", "left_anti").select("key")
+    single = docs.join(copies.union(repeated), "key", "left_anti")
+    return single.union(docs.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -47,9 +63,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Put the kind of personal data in the place of the data itself."""
-    found = personal_data.find_personal_data(docs).select("doc_id", F.concat("spans", "terms").alias("spans"))
-    found = found.where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    marked = _whole(docs).withColumn("doc_id", F.col("doc.doc_id")).join(found, "doc_id", "left")
+    keyed = _keyed(docs)
+    found = personal_data.find_personal_data(keyed, doc_id="key").select("key", F.concat("spans", "terms").alias("spans"))
+    found = found.where(F.size("spans") > 0).dropDuplicates(["key"])
+    marked = keyed.join(found, "key", "left")
     changed = personal_data.replace_spans(marked.select("doc", "text", "spans"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return changed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -121,3 +121,16 @@ def test_pipeline_stages(spark, docs, none, data_root):
         assert stage(spark, none, f"{data_root}/sf0.001").count() == 0
         if name != "pieces":
             assert made.columns == docs.columns and 0 < made.count() <= docs.count()
+
+
+def test_pipeline_with_null_and_repeated_ids(spark):
+    # The addresses are made up for the test.
+    rows = [(None, "write to ann@x.org soon", None), (None, "or ask bob@y.org", None), (7, "eve@z.org is away", None), (7, "today mail kim@x.org again", None)]
+    made = corpus_pipeline.replace_personal_data(spark, frame(spark, rows), "")
+    assert sorted(r["text"] for r in made.collect()) == ["<email> is away", "or ask <email>", "today mail <email> again", "write to <email> soon"]
+    text = " ".join(f"w{i}" for i in range(60))
+    others = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    rows = [(None, text, None), (None, text, None), (None, text + " more", None), (8, text + " yet", None), (5, text, None), (5, text, None)]
+    rows += [(9, others[0], None), (9, others[1], None), (None, others[2], None), (None, others[2], None)]
+    made = corpus_pipeline.keep_one_of_near_copies(spark, frame(spark, rows), "")
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in made.collect())) == [(0, others[2]), (5, text), (9, others[0]), (9, others[1])]
