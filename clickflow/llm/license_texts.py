@@ -1,9 +1,14 @@
 """Texts that name or state a licence, by SPDX identifier.
 
-Full texts of short licences, and the notices that files and pages carry
-instead of long ones. Copyright lines are left out: they differ in each copy.
+Full texts, those of long licences from ``license_files``, and the notices that
+files and pages carry instead. Copyright lines are left out: they differ in each
+copy.
 """
 
+from __future__ import annotations
+
+from importlib import resources
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -26,6 +31,51 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+"""
+
+_BSD_CLAUSES = [
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the {owner} nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.""",
+]
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE {holders} AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE {holder} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(clauses: int) -> list[str]:
+    """The licence with numbered and with plain clauses, for the usual names of its holders."""
+    out = []
+    for names in (("copyright holder", "COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("University", "REGENTS", "REGENTS")):
+        for mark in ("{}. ", "* "):
+            listed = [mark.format(i + 1) + x for i, x in enumerate(_BSD_CLAUSES[:clauses])]
+            text = "\n\n".join([_BSD_GRANT, *listed, _BSD_DISCLAIMER])
+            out.append(text.format(**dict(zip(("owner", "holders", "holder"), names))))
+    return out
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Each licence file as a whole, and its terms without the title and the advice on how to apply them."""
+    out = []
+    for file in sorted(resources.files(__package__).joinpath("license_files").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        out.append((name, text))
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            out += [(name, terms), (name, terms[terms.index("TERMS AND CONDITIONS") :])]
+    return out
+
+
 #: (SPDX identifier, text)
 LICENSE_TEXTS: list[tuple[str, str]] = [
     ("MIT", _MIT_GRANT),
@@ -45,4 +95,7 @@ LICENSE_TEXTS: list[tuple[str, str]] = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *(("BSD-2-Clause", text) for text in _bsd(2)),
+    *(("BSD-3-Clause", text) for text in _bsd(3)),
+    *_long_texts(),
 ]

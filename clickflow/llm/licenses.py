@@ -4,7 +4,8 @@ A text and each of its lines are brought into one spelling: lower case, no
 punctuation, no copyright lines, no difference between "licence" and "license"
 or between "v. 2.0" and "version 2". Their digests are then joined with those
 of known licences. Equal digests mean equal texts, so a text that only speaks
-about a licence is not taken for one.
+about a licence is not taken for one. Full texts of licences are also found
+inside longer texts, however their lines are wrapped.
 
 Null texts have no licence. Rows that share an id share their findings, and
 every input row gives one output row.
@@ -24,7 +25,7 @@ SPELLINGS = [
     (r"\b(?:version|v)\b[. ]*(?=\d)", "version "),
     (r"(\d)\.0\b", "$1"),
     (r"(?:https?://)?www\.", ""),
-    (r"\bcreative commons\b", "cc"),
+    (r"\bcreative\s+commons\b", "cc"),
     (r"\battribution\b", "by"),
     (r"\bnon-?commercial\b", "nc"),
     (r"\bshare-?alike\b", "sa"),
@@ -39,23 +40,32 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
-def _digest(text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256)
+def _flat(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Digests of licence texts: digest, license."""
+    """Licence texts: digest, license, and text for those of several lines, which may stand inside others."""
     frame = spark.createDataFrame(LICENSE_TEXTS if texts is None else texts, "license string, text string")
-    return frame.select(_digest(canonical(F.col("text"))).alias("digest"), "license").distinct()
+    flat = frame.select("license", F.contains("text", F.lit("\n")).alias("full"), _flat(canonical(F.col("text"))).alias("text"))
+    return flat.select(F.sha2("text", 256).alias("digest"), "license", F.when(F.col("full"), F.col("text")).alias("text")).distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, ``license`` if the whole text is one, and ``notices``, the licences that lines of it name."""
-    frame = docs.select(F.col(doc_id).alias("id"), canonical(F.col(text)).alias("text"))
-    lines = F.split("text", "\n")
+    """Per document: id, ``license`` if the whole text is one, and ``notices``, the licences that it holds or that lines of it name."""
+    frame = docs.select(F.col(doc_id).alias("id"), canonical(F.col(text)).alias("text")).withColumn("flat", _flat(F.col("text")))
+    full = known.where("text is not null").select("digest", "text").distinct().collect()
+    known = known.select("digest", "license").distinct()
+
+    def part(whole: bool, digest: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), digest.alias("digest"))
+
+    padded = F.concat(F.lit(" "), "flat", F.lit(" "))
+    inside = [F.when(F.contains(padded, F.lit(f" {x['text']} ")), F.lit(x["digest"])) for x in full]
     parts = F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), _digest(F.col("text")).alias("digest"))),
-        F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), _digest(x).alias("digest"))),
+        F.array(part(True, F.sha2("flat", 256))),
+        F.transform(F.split("text", "\n"), lambda x: part(False, F.sha2(_flat(x), 256))),
+        F.transform(F.array_compact(F.array(*inside).cast("array<string>")), lambda x: part(False, x)),
     )
     found = (
         frame.select("id", F.explode(parts).alias("part"))

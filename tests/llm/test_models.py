@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import corpus_pipeline
@@ -115,6 +116,18 @@ def test_licenses(spark, none):
     assert licenses.find_licenses(none, licenses.known_licenses(spark)).count() == 0
 
 
+def test_full_texts_of_licenses(spark):
+    # The documents around the licences are made up for the test.
+    long = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    full = {name: max((t for n, t in LICENSE_TEXTS if n == name), key=len) for name in [*long, "MIT"]}
+    rows = [(i, full[name], None) for i, name in enumerate(long)]
+    rows += [(100 + i, f"Our tool.\n{textwrap.fill(full[name], 50)}\nThe end.", None) for i, name in enumerate(["MIT", "BSD-3-Clause"])]
+    rows += [(200, full["MIT"][:-20], None)]
+    found = {r["doc_id"]: (r["license"], r["notices"]) for r in licenses.find_licenses(frame(spark, rows), licenses.known_licenses(spark)).collect()}
+    assert [found[i][0] for i in range(len(long))] == long
+    assert found[100] == (None, ["MIT"]) and found[101] == (None, ["BSD-3-Clause"]) and found[200] == (None, [])
+
+
 def test_pipeline_stages(spark, docs, none, data_root):
     for name, stage in corpus_pipeline.STAGES:
         made = stage(spark, docs, f"{data_root}/sf0.001")
