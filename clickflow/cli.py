@@ -1,11 +1,11 @@
 """Command-line entry for spark-submit.
 
     spark-submit --py-files clickflow.zip clickflow/cli.py batch  --input <json dir> --output <dir>
-    spark-submit --py-files clickflow.zip clickflow/cli.py ingest --landing <dir> --target <fact table> --state <dir>
+    spark-submit --py-files clickflow.zip clickflow/cli.py ingest --landing <dir> --warehouse <dir> --state <dir>
 
 ``batch`` runs the whole batch job over landed JSON files and exits non-zero
 when the quality gate fails (after writing the report). ``ingest`` applies
-the landed files not yet processed to the fact table, file by file.
+the landed files not yet processed to the warehouse's fact table, file by file.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from clickflow.plans.batch import QualityGateFailed, run_batch_from_json
-from clickflow.plans.ingest import ingest_landed_files
+from clickflow.plans.ingest import ingest_lines, landed_lines
+from clickflow.plans.warehouse import Warehouse
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--derived-sessions", action="store_true", help="summarise gap-derived sessions")
     i = sub.add_parser("ingest", help="apply newly landed JSON files to the fact table")
     i.add_argument("--landing", required=True)
-    i.add_argument("--target", required=True)
+    i.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     i.add_argument("--state", required=True, help="folder for the stream checkpoint and per-file reports")
     i.add_argument("--files-per-trigger", type=int, default=1)
     args = parser.parse_args(argv)
@@ -45,10 +46,8 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         print(f"published {result.fact_path}; quality report at {result.report_path}; passed={result.passed}")
         return 0
-    ingest_landed_files(
-        spark, args.landing, args.target, f"{args.state}/checkpoint", f"{args.state}/file_reports",
-        max_files_per_trigger=args.files_per_trigger,
-    )
+    lines = landed_lines(spark, args.landing, args.files_per_trigger)
+    ingest_lines(Warehouse(spark, args.warehouse), lines, f"{args.state}/checkpoint", f"{args.state}/file_reports")
     return 0
 
 

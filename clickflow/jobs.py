@@ -19,12 +19,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.model import WAREHOUSE_COLUMNS
+from clickflow.model import PARTITION_COLUMNS, WAREHOUSE_COLUMNS
 from clickflow.operators import audits, cleaning, faults, metrics, quality, sessions
 from clickflow.plans import backfill, batch, ingest, load
+from clickflow.plans.warehouse import FACTS, SESSIONS, Warehouse, load_batch, publish_facts
 from clickflow.sinks import writers
 from clickflow.sources.landing import observed_keys, parse_json_lines
 from clickflow.sources.tables import declared_schema, read_table
+from clickflow.streaming.metrics import read_metrics, run_incremental_metrics
 from clickflow.workspace import fresh_dir
 
 
@@ -333,31 +335,57 @@ def affected_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.affected_partitions(_warehouse(spark, base_dir), _batch_facts(spark, base_dir))
 
 
-def _fact_table_copy(spark: SparkSession, base_dir: str, purpose: str) -> str:
-    path = fresh_dir(spark, purpose) + "/fact_events"
-    load.write_partitioned(_warehouse(spark, base_dir), path)
-    return path
+def _warehouse_copy(spark: SparkSession, base_dir: str, purpose: str) -> Warehouse:
+    """A new warehouse whose fact table holds warehouse_events."""
+    copy = Warehouse(spark, fresh_dir(spark, purpose))
+    change = copy.begin()
+    change.replace(FACTS, _warehouse(spark, base_dir), PARTITION_COLUMNS)
+    change.commit()
+    return copy
 
 
 def partition_overwrite_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A year/month/day table of warehouse_events after the upsert, rewriting only touched days."""
-    path = _fact_table_copy(spark, base_dir, "partition_upsert")
-    load.upsert_partitioned_table(spark, path, _batch_facts(spark, base_dir))
-    return spark.read.parquet(path).select(*WAREHOUSE_COLUMNS)
+    return staged_warehouse_load(spark, base_dir)
 
 
 def staged_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after a staged delete-then-insert load of the clean batch."""
-    path = _fact_table_copy(spark, base_dir, "staged_load")
-    load.staged_load(spark, _batch_facts(spark, base_dir), path)
-    return spark.read.parquet(path).select(*WAREHOUSE_COLUMNS)
+    copy = _warehouse_copy(spark, base_dir, "staged_load")
+    load_batch(copy, _batch_facts(spark, base_dir))
+    return copy.read(FACTS)
+
+
+def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The session table, published in one step with the merged facts and the daily table."""
+    copy = _warehouse_copy(spark, base_dir, "publish")
+    publish_facts(copy, _batch_facts(spark, base_dir))
+    return copy.read(SESSIONS)
 
 
 def date_range_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after replaying 2026-06-03..2026-06-05 through cleaning."""
-    path = _fact_table_copy(spark, base_dir, "backfill")
-    backfill.backfill_days(spark, _raw(spark, base_dir), path, dt.date(2026, 6, 3), dt.date(2026, 6, 5))
-    return spark.read.parquet(path).select(*WAREHOUSE_COLUMNS)
+    copy = _warehouse_copy(spark, base_dir, "backfill")
+    backfill.backfill_days(copy, _raw(spark, base_dir), dt.date(2026, 6, 3), dt.date(2026, 6, 5))
+    return copy.read(FACTS)
+
+
+def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table after loading every file of landing_lines, each cleaned and judged on its own."""
+    copy = _warehouse_copy(spark, base_dir, "file_ingest")
+    schema = declared_schema(read_table(spark, base_dir, "declared_fields"))
+    lines = ingest.stored_lines(spark, f"{base_dir}/landing_lines.parquet")
+    ingest.ingest_lines(copy, lines, f"{copy.root}/_stream", f"{copy.root}/_file_reports", schema)
+    return copy.read(FACTS)
+
+
+def streaming_incremental_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Derived sessions kept current while the files of landing_lines are loaded."""
+    copy = _warehouse_copy(spark, base_dir, "incremental_metrics")
+    schema = declared_schema(read_table(spark, base_dir, "declared_fields"))
+    lines = ingest.stored_lines(spark, f"{base_dir}/landing_lines.parquet")
+    run_incremental_metrics(copy, lines, f"{copy.root}/_metrics", f"{copy.root}/_stream", schema)
+    return read_metrics(spark, f"{copy.root}/_metrics")["session_summary"]
 
 
 def inject_faults(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.timestamps import parse_iso_timestamp, utc_date
 from clickflow.model import PARTITION_COLUMNS, WAREHOUSE_COLUMNS
 from clickflow.operators.cleaning import clean_events
-from clickflow.plans.load import _empty_partitions, _path_exists, write_partitioned
+from clickflow.plans.warehouse import FACTS, Warehouse, partition_folder
 
 
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -18,42 +18,21 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def backfill_days(
-    spark: SparkSession,
-    raw: DataFrame,
-    table_path: str,
-    first: dt.date,
-    last: dt.date,
-) -> None:
-    """Replace the day partitions ``first``..``last`` of the fact table with re-cleaned raw rows.
+def backfill_days(warehouse: Warehouse, raw: DataFrame, first: dt.date, last: dt.date) -> None:
+    """Replace the days ``first``..``last`` of the fact table with re-cleaned raw rows.
 
     The batch is the raw rows whose time parses to a UTC date in range,
     cleaned together (medians within this batch). Days in range receive
-    exactly the batch rows (a day with none ends up empty); days outside are
-    untouched. New partitions are staged and swapped at commit by Spark's
-    dynamic partition overwrite, so the old partition stays readable until the
-    new one is complete. Running it twice gives the same table.
+    exactly the batch rows (a day with none ends up empty); days outside keep
+    their files. Readers see all days change at once. Running it twice gives
+    the same table.
     """
     date = utc_date(parse_iso_timestamp(F.col("event_timestamp")))
-    in_range = raw.filter(date.between(F.lit(first), F.lit(last)))
-    batch = clean_events(in_range).select(*WAREHOUSE_COLUMNS)
-    if not _path_exists(spark, table_path):
-        write_partitioned(batch, table_path)
-        return
-    target = spark.read.parquet(table_path)
-    shaped = batch.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields]).cache()
-    present = {(r["year"], r["month"], r["day"]) for r in shaped.select(*PARTITION_COLUMNS).distinct().collect()}
-    # Partition values come from the directory listing; no data file is read.
-    stored = {
-        (r["year"], r["month"], r["day"])
-        for r in target.select(*PARTITION_COLUMNS).distinct().collect()
-    }
-    if present:
-        write_partitioned(shaped, table_path, dynamic=True)
-    empty = [
-        {"year": d.year, "month": d.month, "day": d.day}
-        for d in days_between(first, last)
-        if (d.year, d.month, d.day) in stored and (d.year, d.month, d.day) not in present
-    ]
-    _empty_partitions(spark, table_path, empty, PARTITION_COLUMNS, target.schema)
-    shaped.unpersist()
+    batch = clean_events(raw.filter(date.between(F.lit(first), F.lit(last)))).select(*WAREHOUSE_COLUMNS)
+    days = [{"year": d.year, "month": d.month, "day": d.day} for d in days_between(first, last)]
+    change = warehouse.begin()
+    if FACTS in change.tables:
+        change.replace_partitions(FACTS, batch, [partition_folder(d, PARTITION_COLUMNS) for d in days])
+    else:
+        change.replace(FACTS, batch, PARTITION_COLUMNS)
+    change.commit()

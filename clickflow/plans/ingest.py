@@ -12,7 +12,7 @@ time in landing order:
   skipped;
 * for a key found in several passing files, the row of the last file (by
   landing time, then name) wins, as sequential upserts would leave it;
-* the surviving rows are upserted into the partitioned fact table.
+* the surviving rows are upserted into the warehouse's fact table.
 
 A replayed micro-batch upserts the same rows again, which changes nothing.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from clickflow.model import EVENT_KEY, RAW_EVENT_SCHEMA, WAREHOUSE_COLUMNS
 from clickflow.operators.cleaning import clean_events
 from clickflow.operators.quality import per_batch_quality
-from clickflow.plans.load import upsert_partitioned_table
+from clickflow.plans.warehouse import Warehouse, load_batch
 from clickflow.sources.landing import parse_json_lines
 from clickflow.sources.notices import decoded_notices
 
@@ -100,24 +100,19 @@ def prepare_files(
     The report is also written under ``report_path`` (replacing this batch's
     part on a replay).
     """
-    report = per_batch_quality(raw, FILE).cache()
+    report = per_batch_quality(raw, FILE)
     if report_path:
-        (
-            report.withColumn("batch_id", F.lit(batch_id if batch_id is not None else -1).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(report_path)
-        )
+        part = f"{report_path}/batch_id={batch_id if batch_id is not None else -1}"
+        report.write.mode("overwrite").parquet(part)
+        report = raw.sparkSession.read.schema(report.schema).parquet(part)
     passing = report.filter(F.col("passed")).select(FILE)
     clean = clean_events(raw.join(passing, on=FILE, how="left_semi"), by=(FILE,))
     return report, latest_file_rows(clean).select(*WAREHOUSE_COLUMNS)
 
 
 def apply_files(
-    spark: SparkSession,
+    warehouse: Warehouse,
     raw: DataFrame,
-    target_path: str,
     report_path: str | None = None,
     batch_id: int | None = None,
 ) -> DataFrame:
@@ -126,7 +121,7 @@ def apply_files(
     Returns the per-file quality report (also written under ``report_path``).
     """
     report, batch = prepare_files(raw, report_path, batch_id)
-    upsert_partitioned_table(spark, target_path, batch)
+    load_batch(warehouse, batch)
     return report
 
 
@@ -145,23 +140,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toUri().toString()
 
 
-def ingest_landed_files(
-    spark: SparkSession,
-    landing_dir: str,
-    target_path: str,
-    checkpoint_dir: str,
-    report_path: str,
-    schema: T.StructType = RAW_EVENT_SCHEMA,
-    max_files_per_trigger: int = 1,
-) -> None:
-    """Ingest every JSON file under ``landing_dir`` not yet processed, then stop.
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The lines of every JSON file under a folder, as a stream: line, landed_at, source_file.
 
     ``source_file`` is the file's key relative to ``landing_dir`` and
-    ``landed_at`` its modification time. Runs with an ``availableNow``
-    trigger, so a scheduler can start it whenever files land.
+    ``landed_at`` its modification time.
     """
-    root = qualified(spark, landing_dir)
-    lines = (
+    return (
         spark.readStream.format("text")
         .option("pathGlobFilter", "*.json")
         .option("recursiveFileLookup", "true")
@@ -169,16 +154,35 @@ def ingest_landed_files(
         .load(landing_dir)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("__path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
+            _relative_key("_metadata.file_path", qualified(spark, landing_dir)).alias(FILE),
         )
-        .withColumn(FILE, _relative_key("__path", root))
-        .drop("__path")
     )
 
+
+def stored_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lines of JSON files kept in a Parquet table (line, landed_at, source_file), as a stream.
+
+    Each Parquet file that is added to the table is taken up once. It has to
+    hold its JSON files whole.
+    """
+    schema = spark.read.parquet(table_path).schema
+    lines = spark.readStream.schema(schema).parquet(table_path)
+    return lines.where(F.col(FILE).endswith(".json")).select("line", "landed_at", FILE)
+
+
+def ingest_lines(
+    warehouse: Warehouse, lines: DataFrame, checkpoint_dir: str, report_path: str, schema: T.StructType = RAW_EVENT_SCHEMA
+) -> None:
+    """Load the files of a stream of lines that were not loaded before, then stop.
+
+    Runs with an ``availableNow`` trigger, so a scheduler can start it whenever
+    files land.
+    """
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         raw = parse_json_lines(batch, schema, keep=(FILE, "landed_at"))
-        apply_files(spark, raw, target_path, report_path, batch_id)
+        apply_files(warehouse, raw, report_path, batch_id)
 
     query = (
         lines.writeStream.foreachBatch(each_batch)

@@ -5,18 +5,9 @@ batch key (null equals null) is removed and every batch row is added.
 Replaying a batch therefore changes nothing, and target rows whose key is not
 in the batch stay as they are, repeated keys included.
 
-For a fact table stored as Parquet under ``year/month/day``:
-
-* :func:`affected_partitions` lists the day partitions an upsert must rewrite;
-* :func:`upsert_partitioned_table` rewrites only those partitions with
-  Spark's dynamic partition overwrite, which stages new files and swaps each
-  partition at job commit, so a failed job leaves the table unchanged;
-  partitions the upsert empties are removed with a static partition
-  overwrite of zero rows;
-* :func:`staged_load` first writes the batch in full to a staging table shaped
-  like the target and only then applies the upsert, dropping staging after.
-
-Writers are assumed to be one at a time per table.
+:func:`upsert` states the merged rows and :func:`affected_partitions` the day
+partitions that change. :mod:`clickflow.plans.warehouse` applies both to stored
+tables; :func:`jdbc_staged_load` does the same inside a database.
 """
 
 from __future__ import annotations
@@ -27,25 +18,25 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.model import EVENT_KEY, PARTITION_COLUMNS
-from clickflow.workspace import fresh_dir
 
 
 def _key_match(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def shape_like(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """The batch with the target's columns, by name and in order, cast to its types."""
-    return batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+def shape_like(batch: DataFrame, schema: T.StructType) -> DataFrame:
+    """The batch with the schema's columns, by name and in order, cast to their types."""
+    return batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = (EVENT_KEY,)) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row (aligned by name)."""
     batch_keys = batch.select(*keys).distinct()
     kept = target.alias("t").join(batch_keys.alias("b"), _key_match("t", "b", keys), "left_anti")
-    return kept.unionByName(shape_like(batch, target))
+    return kept.unionByName(shape_like(batch, target.schema))
 
 
 def affected_partitions(
@@ -97,117 +88,14 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def write_partitioned(df: DataFrame, path: str, parts: Sequence[str] = PARTITION_COLUMNS, dynamic: bool = False) -> None:
-    """Write ``df`` as Parquet partitioned by ``parts``.
+def write_partitioned(df: DataFrame, path: str, parts: Sequence[str] = PARTITION_COLUMNS) -> None:
+    """Write ``df`` as Parquet partitioned by ``parts``, replacing what the path holds.
 
     Rows are rebalanced on the partition columns first: each task writes
     files of few partitions, and adaptive execution splits a large partition
-    over several tasks instead of sending a whole day to one. ``dynamic=True``
-    replaces only the partitions present in ``df``; otherwise the path is
-    replaced whole.
-    """
-    writer = df.hint("rebalance", *parts).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*parts).parquet(path)
-
-
-def _partition_filter(rows: list, parts: Sequence[str]) -> Column:
-    if not rows:
-        return F.lit(False)
-    tuples = [F.struct(*[F.lit(r[p]).alias(p) for p in parts]) for r in rows]
-    return F.struct(*[F.col(p) for p in parts]).isin(tuples)
-
-
-def _empty_partitions(spark: SparkSession, path: str, rows: list, parts: Sequence[str], schema) -> None:
-    """Remove partitions left with no rows through a static overwrite of zero rows."""
-    if not rows:
-        return
-    name = f"clickflow_upsert_{uuid.uuid4().hex}"
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    try:
-        data_cols = [f for f in schema.fields if f.name not in parts]
-        select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for r in rows:
-            spec = ", ".join(f"`{p}` = {int(r[p])}" for p in parts)
-            spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION ({spec}) SELECT {select} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-
-
-def upsert_partitioned_table(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str] = (EVENT_KEY,),
-    parts: Sequence[str] = PARTITION_COLUMNS,
-) -> DataFrame:
-    """Upsert ``batch`` into the Parquet table at ``path``, rewriting only affected partitions.
-
-    Returns the partitions it touched (as :func:`affected_partitions`). The
-    list of affected partitions is collected to the driver; it is bounded by
-    the number of day partitions, not by the data.
+    over several tasks instead of sending a whole day to one.
     """
-    parts = list(parts)
-    if not _path_exists(spark, path):
-        write_partitioned(batch, path, parts)
-        return affected_partitions(batch.limit(0), batch, keys, parts)
-    target = spark.read.parquet(path)
-    # The batch is staged once in the shared folder: the partition list and the
-    # rewrite both read it, and its lineage is cut before the table changes.
-    staging = fresh_dir(spark, "upsert_batch")
-    shape_like(batch, target).write.parquet(staging)
-    try:
-        return _upsert_staged(spark, path, target, spark.read.parquet(staging), keys, parts)
-    finally:
-        remove_own_dir(spark, staging)
-
-
-def _upsert_staged(
-    spark: SparkSession, path: str, target: DataFrame, batch: DataFrame, keys: Sequence[str], parts: list[str]
-) -> DataFrame:
-    touched = affected_partitions(target, batch, keys, parts)
-    rows = touched.collect()
-    live = [r for r in rows if not r["emptied"]]
-    emptied = [r for r in rows if r["emptied"]]
-    in_scope = target.filter(_partition_filter(live, parts))
-    batch_keys = batch.select(*keys).distinct()
-    kept = in_scope.alias("t").join(batch_keys.alias("b"), _key_match("t", "b", keys), "left_anti")
-    new_rows = kept.unionByName(batch)
-    if live:
-        write_partitioned(new_rows, path, parts, dynamic=True)
-    _empty_partitions(spark, path, emptied, parts, target.schema)
-    return spark.createDataFrame(rows, touched.schema)
-
-
-def staged_load(
-    spark: SparkSession,
-    batch: DataFrame,
-    target_path: str,
-    keys: Sequence[str] = (EVENT_KEY,),
-    parts: Sequence[str] = PARTITION_COLUMNS,
-    staging_root: str | None = None,
-) -> DataFrame:
-    """Stage the whole batch, then upsert it into the target, then drop staging.
-
-    If writing the staging copy fails, the target is never touched. The
-    staging table is shaped like the target (same columns and types) and is
-    written to a new folder of this run under ``staging_root`` (by default
-    the session's shared checkpoint folder); only that folder is removed.
-    """
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}" if staging_root else fresh_dir(spark, "staging")
-    exists = _path_exists(spark, target_path)
-    target = spark.read.parquet(target_path) if exists else None
-    shaped = shape_like(batch, target) if exists else batch
-    shaped.write.mode("errorifexists").parquet(staging)
-    try:
-        staged = spark.read.parquet(staging)
-        if not exists:
-            write_partitioned(staged, target_path, list(parts))
-            return affected_partitions(staged.limit(0), staged, keys, parts)
-        return _upsert_staged(spark, target_path, target, staged, keys, list(parts))
-    finally:
-        remove_own_dir(spark, staging)
+    df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
 
 
 def jdbc_staged_load(

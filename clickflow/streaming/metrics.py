@@ -31,8 +31,9 @@ from clickflow.model import EVENT_KEY, FUNNEL_STAGES, RAW_EVENT_SCHEMA
 from clickflow.operators.metrics import category_daily_trend
 from clickflow.operators.sessions import session_summary, sessionize
 from clickflow.functions.measures import money_sum, rate_of_counts
-from clickflow.plans.ingest import FILE, _relative_key, prepare_files, qualified
-from clickflow.plans.load import _path_exists, upsert_partitioned_table
+from clickflow.plans.ingest import FILE, prepare_files
+from clickflow.plans.load import _path_exists
+from clickflow.plans.warehouse import FACTS, Warehouse, load_batch
 from clickflow.sources.landing import parse_json_lines
 from clickflow.streaming.common import run_available, write_batch_partitions
 from clickflow.workspace import fresh_dir
@@ -51,23 +52,22 @@ def _sessions_of(events: DataFrame, buckets: int) -> DataFrame:
     return summary.join(flags, "reconstructed_session_id").withColumn("user_bucket", _bucket("user_id", buckets))
 
 
-def rebuild_metrics(spark: SparkSession, fact_path: str, metrics_root: str, buckets: int = 64) -> None:
+def rebuild_metrics(warehouse: Warehouse, metrics_root: str, buckets: int = 64) -> None:
     """Compute every metric table from the whole fact table (the starting point)."""
-    fact = spark.read.parquet(fact_path)
+    fact = warehouse.read(FACTS)
     category_daily_trend(fact).write.mode("overwrite").partitionBy("event_date").parquet(f"{metrics_root}/category_daily")
     _sessions_of(fact, buckets).write.mode("overwrite").partitionBy("user_bucket").parquet(f"{metrics_root}/sessions")
 
 
 def refresh_metrics(
-    spark: SparkSession,
-    fact_path: str,
+    warehouse: Warehouse,
     metrics_root: str,
     touched_days: list,
     touched_users: DataFrame,
     buckets: int = 64,
 ) -> None:
     """Recompute category days and derived sessions affected by one upsert."""
-    fact = spark.read.parquet(fact_path)
+    spark, fact = warehouse.spark, warehouse.read(FACTS)
     if touched_days:
         days = fact.filter(F.struct("year", "month", "day").isin([F.struct(F.lit(y), F.lit(m), F.lit(d)) for y, m, d in touched_days]))
         none = spark.createDataFrame([(date(*d), 0) for d in touched_days], "event_date date, total_events long")
@@ -107,36 +107,20 @@ def funnel_from_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def run_incremental_metrics(
-    spark: SparkSession,
-    landing_dir: str,
-    fact_path: str,
+    warehouse: Warehouse,
+    lines: DataFrame,
     metrics_root: str,
     checkpoint_dir: str,
     schema: T.StructType = RAW_EVENT_SCHEMA,
-    max_files_per_trigger: int = 1,
 ) -> None:
-    """Ingest new landed files into the fact table and keep the metric tables current.
+    """Load new files (a stream of their lines) into the fact table and keep the metric tables current.
 
     The metric tables are built from the whole fact table on the first run
     (when ``metrics_root`` holds none yet) and refreshed batch by batch after.
     """
+    spark = warehouse.spark
     if not _path_exists(spark, f"{metrics_root}/sessions"):
-        rebuild_metrics(spark, fact_path, metrics_root)
-    root = qualified(spark, landing_dir)
-    lines = (
-        spark.readStream.format("text")
-        .option("pathGlobFilter", "*.json")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_dir)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("__path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-        .withColumn(FILE, _relative_key("__path", root))
-        .drop("__path")
-    )
+        rebuild_metrics(warehouse, metrics_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         raw = parse_json_lines(batch, schema, keep=(FILE, "landed_at"))
@@ -148,7 +132,7 @@ def run_incremental_metrics(
         # fact table is rewritten, a batch that runs again could not find them.
         touched_path = f"{checkpoint_dir}/touched/{batch_id}"
         if not _path_exists(spark, f"{touched_path}/_SUCCESS"):
-            replaced = spark.read.parquet(fact_path).alias("t").join(
+            replaced = warehouse.read(FACTS).alias("t").join(
                 upserted.select(EVENT_KEY).distinct().alias("k"),
                 F.col(f"t.{EVENT_KEY}").eqNullSafe(F.col(f"k.{EVENT_KEY}")),
                 "left_semi",
@@ -157,8 +141,8 @@ def run_incremental_metrics(
             replaced.select(where).unionByName(upserted.select(where)).distinct().write.mode("overwrite").parquet(touched_path)
         touched = spark.read.parquet(touched_path)
         days = [(r["year"], r["month"], r["day"]) for r in touched.select("year", "month", "day").distinct().collect()]
-        upsert_partitioned_table(spark, fact_path, upserted)
-        refresh_metrics(spark, fact_path, metrics_root, days, touched.select("user_id"))
+        load_batch(warehouse, upserted)
+        refresh_metrics(warehouse, metrics_root, days, touched.select("user_id"))
 
     run_available(lines.writeStream.foreachBatch(each_batch), checkpoint_dir)
 

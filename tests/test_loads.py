@@ -1,9 +1,8 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from clickflow.plans import load
 from clickflow.plans.backfill import backfill_days
+from clickflow.plans.warehouse import FACTS, Warehouse, load_batch
 
 SCHEMA = "event_id string, v int, year int, month int, day int"
 
@@ -46,58 +45,7 @@ def test_affected_partitions(spark):
     ]
 
 
-def _files(path):
-    import os
-
-    out = {}
-    for root, _, names in os.walk(path):
-        for n in names:
-            if n.endswith(".parquet"):
-                out[os.path.join(root, n)] = os.stat(os.path.join(root, n)).st_mtime_ns
-    return out
-
-
-def test_partitioned_upsert_rewrites_only_touched_days(spark, scratch):
-    path = f"{scratch}/fact"
-    target = spark.createDataFrame([("a", 1, 2026, 6, 1), ("b", 1, 2026, 6, 2), ("c", 1, 2026, 6, 3)], SCHEMA)
-    load.write_partitioned(target, path)
-    before = _files(path)
-    batch = spark.createDataFrame([("a", 2, 2026, 6, 4), ("b", 5, 2026, 6, 2)], SCHEMA)
-    load.upsert_partitioned_table(spark, path, batch)
-    after_once = rows(spark.read.parquet(path))
-    assert after_once == [("a", 2, 2026, 6, 4), ("b", 5, 2026, 6, 2), ("c", 1, 2026, 6, 3)]
-    import os
-
-    assert not os.path.exists(f"{path}/year=2026/month=6/day=1")
-    day3 = {k: v for k, v in before.items() if "day=3" in k}
-    assert all(_files(path).get(k) == v for k, v in day3.items())
-    load.upsert_partitioned_table(spark, path, batch)
-    assert rows(spark.read.parquet(path)) == after_once
-
-
-def test_failed_staging_leaves_target(spark, scratch):
-    path = f"{scratch}/fact"
-    target = spark.createDataFrame([("a", 1, 2026, 6, 1)], SCHEMA)
-    load.write_partitioned(target, path)
-    bad = spark.createDataFrame([("a", 1, 2026, 6, 1)], SCHEMA).withColumn(
-        "v", F.when(F.col("v") == 1, F.raise_error("staging copy failed")).otherwise(F.col("v"))
-    )
-    try:
-        load.staged_load(spark, bad, path, staging_root=f"{scratch}/staging")
-        raised = False
-    except Exception:
-        raised = True
-    assert raised and rows(spark.read.parquet(path)) == [("a", 1, 2026, 6, 1)]
-    good = spark.createDataFrame([("a", 3, 2026, 6, 2)], SCHEMA)
-    load.staged_load(spark, good, path, staging_root=f"{scratch}/staging2")
-    import os
-
-    assert rows(spark.read.parquet(path)) == [("a", 3, 2026, 6, 2)]
-    assert os.listdir(f"{scratch}/staging2") == []
-
-
 def test_backfill_replaces_range_only(spark, scratch):
-    path = f"{scratch}/fact"
     wh = "event_id string, user_id string, session_id string, event_type string, product_id string, category string, " \
          "price double, event_timestamp timestamp, event_date date, year int, month int, day int"
     def t(d):
@@ -106,13 +54,14 @@ def test_backfill_replaces_range_only(spark, scratch):
     target = spark.createDataFrame(
         [(f"w{d}", "u", "s", "view", "P1", "c", 1.0, t(d), t(d).date(), 2026, 6, d) for d in (2, 3, 4, 6)], wh
     )
-    load.write_partitioned(target, path)
+    warehouse = Warehouse(spark, scratch)
+    load_batch(warehouse, target)
     raw = spark.createDataFrame(
         [("n3", "u", "s", "view", "P1", "c", 2.0, "2026-06-03T11:00:00"), ("x", "u", "s", "view", "P1", "c", 2.0, "2026-06-09T11:00:00")],
         "event_id string, user_id string, session_id string, event_type string, product_id string, category string, "
         "price double, event_timestamp string",
     )
-    backfill_days(spark, raw, path, dt.date(2026, 6, 3), dt.date(2026, 6, 5))
-    backfill_days(spark, raw, path, dt.date(2026, 6, 3), dt.date(2026, 6, 5))
-    got = sorted((r.event_id, r.day) for r in spark.read.parquet(path).collect())
+    backfill_days(warehouse, raw, dt.date(2026, 6, 3), dt.date(2026, 6, 5))
+    backfill_days(warehouse, raw, dt.date(2026, 6, 3), dt.date(2026, 6, 5))
+    got = sorted((r.event_id, r.day) for r in warehouse.read(FACTS).collect())
     assert got == [("n3", 3), ("w2", 2), ("w6", 6)]

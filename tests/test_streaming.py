@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from clickflow.model import RAW_EVENT_SCHEMA
 from clickflow.operators import sessions
+from clickflow.plans.ingest import landed_lines
+from clickflow.plans.warehouse import Warehouse, load_batch
 from clickflow.streaming import metrics
 from clickflow.streaming.daily import apply_daily_batch, read_daily_users, run_stream_daily_users
 from clickflow.streaming.dedup import run_stream_dedup
@@ -134,7 +136,8 @@ def test_metrics_forget_what_lost_its_last_event_after_a_stop(spark, scratch, mo
     types = [T.TimestampType() if n == "event_timestamp" else f.dataType for n, f in zip(names, RAW_EVENT_SCHEMA.fields)]
     dated = T.StructField("event_date", T.DateType())
     schema = T.StructType([*map(T.StructField, names, types), dated, *[T.StructField(p, T.IntegerType()) for p in ("year", "month", "day")]])
-    spark.createDataFrame(rows, schema).write.partitionBy("year", "month", "day").parquet(fact)
+    warehouse = Warehouse(spark, fact)
+    load_batch(warehouse, spark.createDataFrame(rows, schema))
     os.makedirs(landing)
     moved = dict(zip(names, ["e0", "u2", "s", "view", "P1", "c", 1.0, "2026-06-02T10:00:00"]))
     with open(f"{landing}/a.json", "w") as f:
@@ -146,8 +149,8 @@ def test_metrics_forget_what_lost_its_last_event_after_a_stop(spark, scratch, mo
     with monkeypatch.context() as patched:
         patched.setattr(metrics, "refresh_metrics", stop)
         with pytest.raises(Exception, match="stopped after the upsert"):
-            metrics.run_incremental_metrics(spark, landing, fact, root, cp)
-    metrics.run_incremental_metrics(spark, landing, fact, root, cp)
+            metrics.run_incremental_metrics(warehouse, landed_lines(spark, landing), root, cp)
+    metrics.run_incremental_metrics(warehouse, landed_lines(spark, landing), root, cp)
     got = metrics.read_metrics(spark, root)
     assert sorted(r.user_id for r in got["session_summary"].collect()) == ["u2", "u3"]
     assert [(r.category, r.total_events) for r in got["category_performance"].collect()] == [("c", 2)]
