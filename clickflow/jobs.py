@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.model import PARTITION_COLUMNS, WAREHOUSE_COLUMNS
-from clickflow.operators import audits, cleaning, faults, metrics, quality, sessions
+from clickflow.operators import audits, baskets, cleaning, faults, metrics, quality, rules, sessions
 from clickflow.plans import backfill, batch, ingest, load
 from clickflow.plans.warehouse import FACTS, SESSIONS, Warehouse, load_batch, publish_facts
 from clickflow.sinks import writers
@@ -233,6 +233,16 @@ def cart_to_purchase_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.cart_to_purchase_latency(_clean(spark, base_dir))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products bought in the same session, with the sessions of both and of each."""
+    return baskets.products_bought_together(_clean(spark, base_dir))
+
+
+def session_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: gap-derived sessions by duration and by number of events."""
+    return sessions.session_length_distribution(session_summary_derived(spark, base_dir))
+
+
 # Quality --------------------------------------------------------------------
 
 
@@ -278,6 +288,12 @@ def quality_by_landing_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_by_landing_day(quality.per_batch_quality(_raw(spark, base_dir)))
 
 
+def declared_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each declared rule with the clean events that break it; these are written beside it."""
+    tables = {"product_catalog": read_table(spark, base_dir, "product_catalog")}
+    return rules.check_rules(_clean(spark, base_dir), rules.EVENT_RULES, tables, fresh_dir(spark, "rule_failures"))
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landing_lines")
 
@@ -320,6 +336,11 @@ def target_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.target_key_audit(_warehouse(spark, base_dir))
 
 
+def warehouse_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that warehouse_events misses, doubles, holds outdated or without a source."""
+    return audits.reconcile(_clean(spark, base_dir), _warehouse(spark, base_dir))
+
+
 def upsert_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """warehouse_events after upserting the clean batch of raw_events by event_id."""
     return load.upsert(_warehouse(spark, base_dir), _batch_facts(spark, base_dir))

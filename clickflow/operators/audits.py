@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickflow.model import EVENT_KEY, RAW_FIELDS
 
+COMPARED = tuple(sorted(set(RAW_FIELDS) - {EVENT_KEY}))
+
 
 def conflicting_duplicates(raw: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     """Event ids whose repeated raw rows disagree on the declared fields.
@@ -70,3 +72,35 @@ def category_catalog_mismatch(clean: DataFrame, catalog: DataFrame) -> DataFrame
         .filter(F.col("event_category").isNull() | (F.col("event_category") != F.col("catalog_category")))
         .select("product_id", "event_category", "catalog_category", "events")
     )
+
+
+def reconcile(lake: DataFrame, warehouse: DataFrame, key: str = EVENT_KEY, compared=COMPARED) -> DataFrame:
+    """The keys on which two tables of events disagree, and how.
+
+    Columns: the key; ``status``: 'repeated' (several warehouse rows), 'missing'
+    (only in the lake), 'extra' (only in the warehouse) or 'changed' (other
+    values); ``warehouse_rows``; and ``changed_columns``, the sorted names of
+    the compared columns that differ. Null keys are one key, null equals null
+    and NaN equals NaN; text compares exactly.
+
+    Both tables are put under each other and reduced per key in one partially
+    aggregated shuffle, so a key with very many rows needs no join.
+    """
+    values = F.struct(*compared)
+    sides = [
+        table.select(key, F.when(F.lit(mine), values).alias("lake"), F.when(F.lit(not mine), values).alias("stored"))
+        for table, mine in ((lake, True), (warehouse, False))
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy(key).agg(
+        F.max("lake").alias("lake"), F.max("stored").alias("stored"), F.count("stored").alias("warehouse_rows")
+    )
+    differing = [F.when(~F.col(f"lake.{c}").eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in sorted(compared)]
+    status = (
+        F.when(F.col("warehouse_rows") > 1, "repeated")
+        .when(F.col("stored").isNull(), "missing")
+        .when(F.col("lake").isNull(), "extra")
+        .when(F.size("changed_columns") > 0, "changed")
+    )
+    both = both.withColumn("changed_columns", F.filter(F.array(*differing), lambda c: c.isNotNull())).withColumn("status", status)
+    names = F.when(F.col("status") == "changed", F.col("changed_columns")).otherwise(F.array().cast("array<string>"))
+    return both.where("status is not null").select(key, "status", "warehouse_rows", names.alias("changed_columns"))

@@ -26,11 +26,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.measures import money_sum
-from clickflow.functions.timestamps import whole_seconds
+from clickflow.functions.timestamps import utc_date, whole_seconds
 from clickflow.model import FUNNEL_STAGES, PURCHASE, SESSION_GAP_SECONDS
 
 DEFAULT_SLICE_SECONDS = 900
@@ -157,3 +157,32 @@ def funnel(
     """Sessions that reached each stage, counted independently; zeros on empty input."""
     flags = session_flags(df, session_col, stages)
     return flags.agg(*[F.count_if(F.col(name)).alias(name) for name, _ in stages])
+
+
+#: Where the buckets of session lengths begin, in seconds and in events.
+DURATION_STARTS = (0, 60, 300, 900, 1800, 3600)
+EVENT_STARTS = (1, 2, 5, 10, 20)
+
+
+def _bucket(value: str, starts: Sequence[int]) -> Column:
+    """The greatest start that the value reaches."""
+    reached = F.filter(F.array(*[F.lit(s).cast("long") for s in starts]), lambda s: s <= F.col(value))
+    return F.array_max(reached)
+
+
+def session_length_distribution(
+    summary: DataFrame, duration_starts: Sequence[int] = DURATION_STARTS, event_starts: Sequence[int] = EVENT_STARTS
+) -> DataFrame:
+    """Per UTC day of the session's start: how many sessions fall in each pair of buckets.
+
+    ``summary`` has one row per session (see :func:`session_summary`). A bucket
+    runs from its start up to the next one; the last has no end. Columns:
+    session_date, duration_from_sec, events_from, sessions.
+    """
+    if min(duration_starts) > 0 or min(event_starts) > 1:
+        raise ValueError("the first buckets must begin at 0 seconds and at 1 event, or some sessions are in none")
+    return summary.groupBy(
+        utc_date(F.col("session_start")).alias("session_date"),
+        _bucket("session_duration_sec", duration_starts).alias("duration_from_sec"),
+        _bucket("event_count", event_starts).alias("events_from"),
+    ).agg(F.count(F.lit(1)).alias("sessions"))

@@ -167,7 +167,8 @@ def stored_lines(spark: SparkSession, table_path: str) -> DataFrame:
     hold its JSON files whole.
     """
     schema = spark.read.parquet(table_path).schema
-    lines = spark.readStream.schema(schema).parquet(table_path)
+    # As a pattern that only matches itself, the path may name a single file too.
+    lines = spark.readStream.schema(schema).parquet(f"{table_path[:-1]}[{table_path[-1]}]")
     return lines.where(F.col(FILE).endswith(".json")).select("line", "landed_at", FILE)
 
 
