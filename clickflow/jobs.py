@@ -89,8 +89,10 @@ def date_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw rows that cleaning removes, each with its first reason."""
-    return cleaning.rejected_rows(_raw(spark, base_dir))
+    """Raw rows that cleaning removes, each with its first reason, as written beside the clean table."""
+    checked = _checked(spark, base_dir, "rejected_rows")
+    checked.publish_facts()
+    return checked.rejected
 
 
 def price_imputation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,21 +263,23 @@ def invalid_type_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.invalid_type_rate(_raw(spark, base_dir))
 
 
-def _raw_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+def _checked(spark: SparkSession, base_dir: str, purpose: str) -> batch.CheckedBatch:
+    """raw_events cleaned and judged, with its report and quarantine written."""
     table = read_table(spark, base_dir, "raw_events")
-    names = [c for c in table.columns if c not in batch.PROVENANCE]
-    return quality.schema_drift(quality.column_names(spark, names), _declared_names(spark, base_dir))
+    observed = quality.column_names(spark, [c for c in table.columns if c not in batch.PROVENANCE])
+    return batch.check_batch(spark, batch.conform(table), fresh_dir(spark, purpose), observed, _declared_names(spark, base_dir))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The one-row quality report of raw_events against its clean result."""
-    raw = _raw(spark, base_dir)
-    return quality.quality_report(raw, cleaning.clean_events(raw), _raw_drift(spark, base_dir))
+    """The quality report of raw_events against its clean result, as written."""
+    return _checked(spark, base_dir, "quality_report").report
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The publishing verdict of raw_events."""
-    return quality.quality_gate(quality_report(spark, base_dir))
+    """The verdict on raw_events, after its report is written; only if it passes is the fact table published."""
+    checked = _checked(spark, base_dir, "quality_gate")
+    checked.publish_facts()
+    return quality.quality_gate(checked.report)
 
 
 def per_file_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,21 +439,21 @@ def fact_partition_write(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the session, daily and category tables as written and read back."""
-    clean = _clean(spark, base_dir)
+    root = fresh_dir(spark, "metric_tables")
+    clean = writers.write_table(_clean(spark, base_dir), f"{root}/clean_events")
     tables = {
         "session_summary": sessions.session_summary(clean, "session_id"),
         "daily_active_users": metrics.daily_active_users(clean),
         "category_performance": metrics.category_performance(clean),
     }
-    return writers.write_metric_tables(tables, fresh_dir(spark, "metric_tables"))
+    return writers.write_metric_tables(tables, root)
 
 
 def report_json_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality and funnel reports written as JSON and read back field by field."""
-    root = fresh_dir(spark, "reports")
-    q = writers.write_json_report(quality_report(spark, base_dir), f"{root}/data_quality_report")
-    f = writers.write_json_report(funnel_report(spark, base_dir), f"{root}/funnel_report")
-    return writers.report_fields(q, "data_quality_report").unionByName(writers.report_fields(f, "funnel_report"))
+    checked = _checked(spark, base_dir, "reports")
+    f = writers.write_json_report(sessions.funnel(checked.clean, "session_id"), f"{checked.root}/funnel_report")
+    return writers.report_fields(checked.report, "data_quality_report").unionByName(writers.report_fields(f, "funnel_report"))
 
 
 def catalog_register(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.timestamps import parse_iso_timestamp, utc_date
@@ -91,6 +91,32 @@ def _median_expr(price: str, exact: bool) -> Column:
     return F.percentile_approx(F.col(price), 0.5)
 
 
+def _price_range(price: Column) -> Column:
+    """A coarse step of the price: never smaller for a greater price, and one of about 100,000."""
+    size = F.floor(F.log1p(F.abs(price)) * 64)
+    return F.when(F.isnan(price), 1 << 30).when(price < 0, -1 - size).otherwise(size)
+
+
+def _batch_median(priced: DataFrame, price: str) -> DataFrame:
+    """The exact lower-middle price of all rows: one row, column ``__batch_median``.
+
+    Prices are counted where they are. The counts per price range show which
+    range holds the middle, and only the prices of that range are put in order,
+    so no task holds all distinct prices.
+    """
+    counts = priced.groupBy(F.col(price).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("range", _price_range(F.col("p")))
+    # One row per range: a bounded number, whatever the data.
+    upto = F.sum("n").over(Window.orderBy("range"))
+    ranges = counts.groupBy("range").agg(F.sum("n").alias("n"))
+    ranges = ranges.select("range", (upto - F.col("n")).alias("before"), upto.alias("upto"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    middle = ranges.where("2 * before < all and 2 * upto >= all").select("range", "before", "all")
+    within = counts.join(F.broadcast(middle), "range")
+    reached = F.col("before") + F.sum("n").over(Window.orderBy("p"))
+    within = within.select("p", (2 * reached >= F.col("all")).alias("reached"))
+    return within.agg(F.min(F.when(F.col("reached"), F.col("p"))).alias("__batch_median"))
+
+
 def _fill_missing(df: DataFrame, exact: bool, price: str, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows with a null price, with the product and batch medians attached.
 
@@ -99,7 +125,10 @@ def _fill_missing(df: DataFrame, exact: bool, price: str, group: str, by: Sequen
     """
     by = list(by)
     priced = df.filter(F.col(price).isNotNull())
-    batch_median = priced.groupBy(*by).agg(_median_expr(price, exact).alias("__batch_median"))
+    if exact and not by:
+        batch_median = _batch_median(priced, price)
+    else:
+        batch_median = priced.groupBy(*by).agg(_median_expr(price, exact).alias("__batch_median"))
     missing = df.filter(F.col(price).isNull())
     if group in df.columns:
         product_medians = (

@@ -86,20 +86,18 @@ def column_names(spark, names: Sequence[str], column: str = "key") -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], f"{column} string")
 
 
-def _raw_figures(raw: DataFrame, allowed: Sequence[str]) -> DataFrame:
-    return raw.agg(
-        F.count(F.lit(1)).alias("raw_row_count"),
-        F.count_distinct(F.struct(EVENT_KEY)).alias("__distinct_keys"),
-        F.count_if(_invalid_type(allowed)).alias("__invalid"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__raw_null_{c}") for c in RAW_NULL_CHECK_COLUMNS],
-    )
+def raw_counts(copies: Column | None = None, allowed: Sequence[str] = VALID_EVENT_TYPES) -> list[Column]:
+    """Sums over raw rows that the report needs; with ``copies``, over distinct rows that occur so often."""
+    copies = F.lit(1) if copies is None else copies
+    tests = {"__invalid": _invalid_type(allowed)} | {f"__raw_null_{c}": F.col(c).isNull() for c in RAW_NULL_CHECK_COLUMNS}
+    total = F.coalesce(F.sum(copies), F.lit(0)).alias("raw_row_count")
+    return [total, *[F.coalesce(F.sum(F.when(test, copies)), F.lit(0)).alias(name) for name, test in tests.items()]]
 
 
-def _clean_figures(clean: DataFrame) -> DataFrame:
-    return clean.agg(
-        F.count(F.lit(1)).alias("clean_row_count"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__clean_null_{c}") for c in CLEAN_NULL_CHECK_COLUMNS],
-    )
+def clean_counts() -> list[Column]:
+    """Counts over clean rows that the report needs."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"__clean_null_{c}") for c in CLEAN_NULL_CHECK_COLUMNS]
+    return [F.count(F.lit(1)).alias("clean_row_count"), *nulls]
 
 
 def _null_rate_map(prefix: str, columns: Sequence[str], total: str) -> Column:
@@ -124,14 +122,23 @@ def quality_report(
 ) -> DataFrame:
     """The one-row quality report of a batch, with its verdict in ``passed``.
 
-    ``drift`` is a one-row :func:`schema_drift` result. The three one-row
+    ``drift`` is a one-row :func:`schema_drift` result.
+    """
+    keys = F.count_distinct(F.struct(EVENT_KEY)).alias("__distinct_keys")
+    return report_of_counts(raw.agg(*raw_counts(allowed=allowed), keys), clean.agg(*clean_counts()), drift, run_timestamp, max_dropped)
+
+
+def report_of_counts(
+    raw: DataFrame, clean: DataFrame, drift: DataFrame, run_timestamp: str | None = None, max_dropped: float = MAX_DROPPED_SHARE
+) -> DataFrame:
+    """The quality report from one row of raw counts, one of clean counts and one of drift.
+
+    Raw counts are those of :func:`raw_counts` and ``__distinct_keys``. The
     parts are joined with broadcast cross joins, whose size is one row by
     construction.
     """
     stamp = run_timestamp or datetime.now(timezone.utc).isoformat()
-    r = _raw_figures(raw, allowed)
-    c = _clean_figures(clean)
-    row = r.crossJoin(F.broadcast(c)).crossJoin(F.broadcast(drift.select("missing_columns", "unexpected_columns", "drift_detected")))
+    row = raw.crossJoin(F.broadcast(clean)).crossJoin(F.broadcast(drift.select("missing_columns", "unexpected_columns", "drift_detected")))
     dropped = F.col("raw_row_count") - F.col("clean_row_count")
     clean_rates = [rate_of_counts(f"__clean_null_{col}", "clean_row_count") for col in CLEAN_NULL_CHECK_COLUMNS]
     dropped_pct = rate_of_counts(dropped, "raw_row_count")

@@ -2,7 +2,7 @@
 
 Order of work:
 
-1. clean the raw batch once and keep it (memory, spilling to disk);
+1. read and clean the raw batch once and store the result;
 2. write the quality report and the quarantine of rejected rows, every run;
 3. if the gate fails, stop before publishing anything else (``enforce=True``),
    or carry on and only report the verdict (``enforce=False``);
@@ -17,12 +17,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.model import RAW_EVENT_SCHEMA
+from clickflow.model import EVENT_KEY, RAW_EVENT_SCHEMA
 from clickflow.operators.cleaning import (
     clean_events,
     clean_from_survivors,
@@ -31,9 +30,10 @@ from clickflow.operators.cleaning import (
     version_survivors,
 )
 from clickflow.operators.metrics import category_performance, daily_active_users
-from clickflow.operators.quality import quality_report, schema_drift
+from clickflow.operators.quality import clean_counts, raw_counts, report_of_counts, schema_drift
 from clickflow.operators.sessions import funnel, session_summary, sessionize
 from clickflow.sinks.writers import write_fact_table, write_json_report, write_table
+from clickflow.workspace import fresh_dir
 
 PROVENANCE = ("source_file", "landed_at")
 
@@ -69,6 +69,50 @@ def conform(raw: DataFrame, schema: T.StructType = RAW_EVENT_SCHEMA, keep=PROVEN
     return raw.select(*cols, *[F.col(k) for k in keep if k in raw.columns])
 
 
+@dataclass
+class CheckedBatch:
+    """A cleaned and judged batch: its report and quarantine are written, its tables not yet."""
+
+    root: str
+    report: DataFrame
+    rejected: DataFrame
+    clean: DataFrame
+    passed: bool
+
+    def publish_facts(self) -> DataFrame | None:
+        """Publish the fact table if the batch passed; return it read back."""
+        return write_fact_table(self.clean, f"{self.root}/fact_events") if self.passed else None
+
+
+def _one_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([tuple(int(v or 0) for v in counts.values())], ", ".join(f"`{k}` long" for k in counts))
+
+
+def check_batch(
+    spark: SparkSession, raw: DataFrame, output_root: str, observed_keys: DataFrame, declared_names: DataFrame
+) -> CheckedBatch:
+    """Clean a raw batch, and write its quality report and the quarantine of rejected rows.
+
+    The raw rows are read once and cleaned once. Their distinct versions and
+    the clean rows are stored in the shared folder, where later steps read
+    them, also after losing an executor; the report's counts are gathered
+    while these are written.
+    """
+    root, staging = output_root.rstrip("/"), fresh_dir(spark, "batch")
+    raw_seen, clean_seen = Observation(), Observation()
+    raw_versions(raw).observe(raw_seen, *raw_counts(F.col("__copies"))).write.parquet(f"{staging}/versions")
+    versions = spark.read.parquet(f"{staging}/versions")
+    survivors = version_survivors(versions)
+    clean = clean_from_survivors(survivors).select(*clean_events(raw).columns)
+    clean.observe(clean_seen, *clean_counts()).write.parquet(f"{staging}/clean")
+    raw_row = _one_row(spark, raw_seen.get | {"__distinct_keys": versions.select(EVENT_KEY).distinct().count()})
+    report = report_of_counts(raw_row, _one_row(spark, clean_seen.get), schema_drift(observed_keys, declared_names))
+    written = write_json_report(report, f"{root}/data_quality_report")
+    rejected = write_table(rejected_from_versions(versions, survivors, raw.columns), f"{root}/rejected_rows")
+    passed = bool(written.select("passed").first()["passed"])
+    return CheckedBatch(root, written, rejected, spark.read.parquet(f"{staging}/clean"), passed)
+
+
 def run_batch(
     spark: SparkSession,
     raw: DataFrame,
@@ -84,34 +128,19 @@ def run_batch(
     in the input and ``declared_names`` (column ``field_name``) the declared
     ones; schema drift compares the two.
     """
-    root = output_root.rstrip("/")
-    # Distinct raw versions are the one heavy aggregation of the batch; both
-    # the clean rows and the quarantine are derived from them.
-    versions = raw_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    survivors = version_survivors(versions)
-    clean = clean_from_survivors(survivors).select(*clean_events(raw).columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = quality_report(raw, clean, schema_drift(observed_keys, declared_names))
-        report_path = f"{root}/data_quality_report"
-        written = write_json_report(report, report_path)
-        rejected_from_versions(versions, survivors, raw.columns).write.mode("overwrite").parquet(f"{root}/rejected_rows")
-        passed = bool(written.select("passed").first()["passed"])
-        if not passed and enforce:
-            raise QualityGateFailed(f"quality gate failed; report at {report_path}")
-
-        fact_path = f"{root}/fact_events"
-        fact = write_fact_table(clean, fact_path)
-    finally:
-        clean.unpersist()
-        versions.unpersist()
-
+    checked = check_batch(spark, raw, output_root, observed_keys, declared_names)
+    root, report_path = checked.root, f"{checked.root}/data_quality_report"
+    if not checked.passed and enforce:
+        raise QualityGateFailed(f"quality gate failed; report at {report_path}")
+    fact_path = f"{root}/fact_events"
+    fact = write_fact_table(checked.clean, fact_path)
     sessions_input = sessionize(fact) if derived_sessions else fact
     session_col = "reconstructed_session_id" if derived_sessions else "session_id"
     write_table(session_summary(sessions_input, session_col), f"{root}/session_summary")
     write_table(daily_active_users(fact), f"{root}/daily_active_users")
     write_table(category_performance(fact), f"{root}/category_performance")
     write_json_report(funnel(sessions_input, session_col), f"{root}/funnel_report")
-    return BatchResult(passed=passed, report_path=report_path, fact_path=fact_path)
+    return BatchResult(passed=checked.passed, report_path=report_path, fact_path=fact_path)
 
 
 def run_batch_from_json(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,8 +115,3 @@ def register_table(
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
-
-
-def dumps_sorted(value) -> str:
-    """Compact JSON with sorted keys, as written by :func:`report_fields`."""
-    return json.dumps(value, separators=(",", ":"), sort_keys=True)

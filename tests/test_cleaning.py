@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators import cleaning
@@ -59,15 +60,12 @@ def test_date_parts_follow_utc_after_offset(spark):
     assert (rows["f"].event_date, rows["f"].year) == (None, None)
 
 
-def test_drop_invalid_rows(spark):
-    schema = "event_id string, user_id string, event_type string, event_timestamp timestamp"
-    t = dt.datetime(2026, 6, 1, 10)
-    df = spark.createDataFrame(
-        [("e1", "u1", "view", t), ("e2", None, "view", t), ("e3", "u1", "not_a_real_event", t), ("e4", "u1", None, t),
-         ("e5", "u1", "View", t), ("e6", "u1", "purchase ", t), ("e7", "", "purchase", t), ("e8", "u1", "view", None)],
-        schema,
-    )
-    assert sorted(r.event_id for r in cleaning.drop_invalid_rows(df).collect()) == ["e1", "e7"]
+def test_only_attributable_rows_of_allowed_types_are_kept(spark):
+    seen = dt.datetime(2026, 6, 14, 8, 30)
+    kinds = ["view", "add_to_cart", "remove_from_cart", "purchase", "PURCHASE", " view", "wishlist_add", "", None]
+    rows = [("U000031", kind, seen, -3.5) for kind in kinds] + [("", "view", seen, None), (None, "purchase", seen, 2.0), ("U000032", "view", None, 2.0)]
+    kept = cleaning.drop_invalid_rows(spark.createDataFrame(rows, "user_id string, event_type string, event_timestamp timestamp, price double"))
+    assert [tuple(r) for r in kept.collect()] == [*rows[:4], rows[9]]
 
 
 def test_dedupe_keeps_one_row_of_each_key_and_of_the_missing_one(spark):
@@ -85,16 +83,12 @@ def test_dedupe_prefers_latest_landing(spark):
     assert [r.price for r in cleaning.dedupe_events(df).collect()] == [12.0]
 
 
-def test_impute_price_product_then_batch_median(spark):
-    df = spark.createDataFrame(
-        [("a", "P1", 10.0), ("b", "P1", 20.0), ("c", "P1", None), ("d", "P2", None), ("e", None, None), ("f", "P3", 30.0)],
-        "event_id string, product_id string, price double",
-    )
-    got = {r.event_id: r.price for r in cleaning.impute_price(df, exact=True).collect()}
-    # P1 median of {10, 20} is the lower middle, 10; others take the batch median of {10, 20, 30}.
-    assert got == {"a": 10.0, "b": 20.0, "c": 10.0, "d": 20.0, "e": 20.0, "f": 30.0}
-    approx = {r.event_id: r.price for r in cleaning.impute_price(df, exact=False).collect()}
-    assert approx["c"] in (10.0, 20.0) and approx["a"] == 10.0
+def test_missing_prices_come_from_the_product_or_else_the_batch(spark):
+    # P00007 has four prices, P00009 one; all five in order: 1.5, 4, 6, 8, 70.
+    priced = [("P00007", 8.0), ("P00007", 1.5), ("P00007", 6.0), ("P00007", 4.0), ("P00009", 70.0)]
+    rows = spark.createDataFrame(priced + [("P00007", None), ("P00009", None), ("P00011", None), (None, None)], "product_id string, price double")
+    got = [(r.product_id, r.price) for r in cleaning.impute_price(rows).collect()]
+    assert sorted(got, key=str) == sorted(priced + [("P00007", 4.0), ("P00009", 70.0), ("P00011", 6.0), (None, 6.0)], key=str)
 
 
 def test_impute_price_all_null_stays_null(spark):
@@ -201,3 +195,11 @@ def test_clean_from_versions_equals_clean_events(spark, data_root):
     versions = cleaning.raw_versions(raw)
     via = cleaning.clean_from_survivors(cleaning.version_survivors(versions)).select(*direct.columns)
     assert direct.exceptAll(via).count() == 0 and via.exceptAll(direct).count() == 0
+
+
+@pytest.mark.parametrize("prices", [[], [5.0], [1.0, 2.0], [3.0, 1.0, 2.0], [0.01, 0.02, 0.02, 900.0], [-5.0, -1.0, 0.0, 2.0], [float("nan"), 1.0, 1.0], [1e-9, 1e300, 7.0, 7.5, 7.25]])
+def test_batch_median_is_the_lower_middle_price(spark, prices):
+    rows = spark.createDataFrame([("x", None, None)] + [(str(i), f"P{i}", p) for i, p in enumerate(prices)], "event_id string, product_id string, price double")
+    filled = cleaning.impute_price(rows).where("event_id = 'x'").first()["price"]
+    ordered = sorted(prices, key=lambda p: (p != p, p))
+    assert filled == (ordered[(len(prices) - 1) // 2] if prices else None)
