@@ -16,11 +16,10 @@ own become byte pieces.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import math
-from collections.abc import Iterator
-from operator import itemgetter
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +37,8 @@ _BYTES_PENALTY = 10.0
 _BLOCK_BYTES = 4 << 20
 #: Pieces decoded at a time.
 _DECODED_PIECES = 1 << 20
-#: Parts that a worker process remembers, about 0.5 kB each.
+#: Parts that a task remembers, about 0.5 kB each.
 _CACHED_PARTS = 300_000
-_CACHE: dict[tuple[bytes, int], dict[str, list]] = {}
-_ESTIMATE = itemgetter(0)
 Segmentation = tuple[float, tuple[int, ...]]
 
 
@@ -66,54 +63,57 @@ class Lattice:
         self.floor = min(scores.values(), default=0.0) - _BYTES_PENALTY
         self.bytes = model.bytes
 
-    def forward(self, text: str) -> tuple[list[float], list[list[tuple]]]:
-        """The best score of reaching each position, and the arcs that end there.
+    def forward(self, text: str) -> list[list[tuple]]:
+        """The arcs that end at each position of a text.
 
-        An arc is (score with the best way to its start, start, piece).
+        An arc is (score of the best way through it, start, piece). The best of
+        those that end at a position gives the best score of reaching it.
         """
-        get, size = self.beginnings.get, len(text)
-        reach, arcs = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        get, size, before = self.beginnings.get, len(text), 0.0
+        arcs: list[list[tuple]] = [[] for _ in range(size + 1)]
         for start in range(size):
-            before, end = reach[start], start + 1
-            piece = get(text[start:end])
-            if not piece:
+            if start:
+                before = max(arcs[start])[0]
+            if not get(text[start]):
                 own = (self.floor, tuple(self.bytes[b] for b in text[start].encode()))
-                arcs[end].append((before + self.floor, start, own))
-                reach[end] = max(reach[end], before + self.floor)
-            while piece is not None:
+                arcs[start + 1].append((before + self.floor, start, own))
+            for end in range(start + 1, size + 1):
+                piece = get(text[start:end])
                 if piece:
-                    score = before + piece[0]
-                    arcs[end].append((score, start, piece))
-                    if score > reach[end]:
-                        reach[end] = score
-                if end == size:
+                    arcs[end].append((before + piece[0], start, piece))
+                elif piece is None:
                     break
-                end += 1
-                piece = get(text[start:end])
-        return reach, arcs
+        return arcs
 
     def best(self, text: str, n: int) -> list[Segmentation]:
         """The n best segmentations with their scores, best first.
 
         The search goes from the end to the start. What remains is known
-        exactly, so each open path stands for a segmentation of just its
-        estimated score, and the n best open paths are all that can matter.
+        exactly, so an open path stands for a segmentation of just its
+        estimated score: the best one is followed to the start, and the other
+        arcs on its way are kept as openings for the next.
         """
-        reach, arcs = self.forward(text)
+        arcs = self.forward(text)
         found: list[Segmentation] = []
-        queue = [(reach[-1], (), len(text), 0.0)]
-        while queue and len(found) < n:
-            _, ids, end, done = queue.pop(0)
-            if not end:
-                found.append((done, ids))
-                continue
-            room = n - len(found)
-            for estimate, start, (score, own) in arcs[end]:
-                estimate += done
-                if len(queue) < room or estimate > queue[-1][0]:
-                    queue.append((estimate, own + ids, start, score + done))
-                    queue.sort(key=_ESTIMATE, reverse=True)
-                    del queue[room:]
+        # An opening: estimated score, arc, score and pieces of what follows it.
+        openings = [(arc[0], arc, 0.0, ()) for arc in arcs[-1]]
+        while openings and len(found) < n:
+            best = max(openings)
+            openings.remove(best)
+            _, (_, start, (score, own)), done, ids = best
+            while True:
+                done += score
+                ids = own + ids
+                if not start:
+                    break
+                here = arcs[start]
+                if len(here) == 1:
+                    _, start, (score, own) = here[0]
+                    continue
+                best = max(here)
+                openings += [(arc[0] + done, arc, done, ids) for arc in here if arc is not best]
+                _, start, (score, own) = best
+            found.append((done, ids))
         return found
 
 
@@ -134,7 +134,79 @@ def _combine(options: list[tuple[int, list[Segmentation]]], best: float, n: int)
     ]
 
 
-ENCODED = "ids array<int>, score double, others array<struct<score: double, changes: array<struct<part: int, ids: array<int>>>>>"
+_OTHERS_SQL = "others array<struct<score: double, changes: array<struct<part: int, ids: array<int>>>>>"
+ENCODED = f"ids array<int>, score double, {_OTHERS_SQL}"
+_CHANGES = pa.list_(pa.struct([("part", pa.int32()), ("ids", pa.list_(pa.int32()))]))
+_OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)]))
+
+
+class Encoder:
+    """Encodes columns of texts, and remembers the parts it has segmented."""
+
+    def __init__(self, model: PieceModel, n_best: int):
+        self.lattice, self.n_best = Lattice(model), n_best
+        self.known: dict[str, list[Segmentation]] = {}
+
+    def _segment(self, parts: list[str]) -> list[list[Segmentation]]:
+        known, best, n = self.known, self.lattice.best, self.n_best
+        if len(known) > _CACHED_PARTS:
+            known.clear()
+        own = []
+        for part in parts:
+            found = known.get(part)
+            if found is None:
+                found = best(part, n)
+                if len(part) < 32:
+                    known[part] = found
+            own.append(found)
+        return own
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns of ``ENCODED``."""
+        parts, n = split_parts(texts), self.n_best
+        own = self._segment(parts.distinct)
+        scores = np.array([x[0][0] for x in own])
+        losses = np.array([x[0][0] - x[1][0] if len(x) > 1 else np.inf for x in own])
+        sizes = np.fromiter((len(x[0][1]) for x in own), np.int64, len(own))
+        flat = np.fromiter(chain.from_iterable(x[0][1] for x in own), np.int32, int(sizes.sum()))
+        table = lists(flat, sizes).take(pa.array(parts.index))
+        pieces = np.concatenate([[0], np.cumsum(sizes[parts.index])])[parts.first]
+        total, others = [], []
+        for a, b in zip(parts.first, parts.first[1:]):
+            index = parts.index[a:b]
+            total.append(float(scores[index].sum()))
+            loss = losses[index]
+            near = np.argpartition(loss, n - 2)[: n - 1] if b - a >= n else np.arange(b - a)
+            near = near[np.isfinite(loss[near])]
+            others.append(_combine([(int(p), own[index[p]]) for p in sorted(near)], total[-1], n))
+        return [lists(table.flatten(), np.diff(pieces)), pa.array(total, pa.float64()), pa.array(others, _OTHERS)]
+
+
+class Decoder:
+    """Turns columns of piece ids back into texts."""
+
+    def __init__(self, model: PieceModel):
+        table = [b""] * len(model.spec.pieces)
+        for piece, i in model.words.items():
+            table[i] = piece.replace(SPACE, " ").encode()
+        for byte, i in enumerate(model.bytes):
+            table[i] = bytes([byte])
+        self.table = pa.array(table, pa.large_binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts without the space that the encoder puts first; null stays null."""
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        pieces = self.table.take(ids.flatten().cast(pa.int64()))
+        data = pieces.buffers()[2]
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy())])[np.concatenate([[0], np.cumsum(sizes)])]
+        data = memoryview(data)[: ends[-1]] if data else b""
+        texts = [str(data[a + 1 : b], "utf-8", "replace") for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
+def _shared_model(frame: DataFrame, model_file: str) -> Callable[[], PieceModel]:
+    shared = frame.sparkSession.sparkContext.broadcast(PieceModel.load(model_file).data)
+    return lambda: PieceModel(shared.value)
 
 
 def encode(docs: DataFrame, model_file: str, n_best: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -143,55 +215,20 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 2, doc_id: str = "doc
     ``ids`` is the best segmentation of the whole text. ``others`` holds the
     next ones, up to ``n_best`` in all, each as its score and the parts in
     which it differs from the best. Null and empty texts have no pieces.
+    Repeated rows are encoded each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_file).data)
+    model = _shared_model(docs, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(PieceModel(shared.value))
-        known = _CACHE.setdefault((hashlib.sha256(shared.value).digest(), n_best), {})
+        encoder = Encoder(model(), n_best)
         for batch in blocks(batches, "text", _BLOCK_BYTES):
-            parts = split_parts(batch.column("text"))
-            if len(known) > _CACHED_PARTS:
-                known.clear()
-            own = []
-            for part in parts.distinct:
-                found = known.get(part)
-                if found is None:
-                    found = lattice.best(part, n_best)
-                    if len(part) < 32:
-                        known[part] = found
-                own.append(found)
-            scores = np.array([x[0][0] for x in own])
-            losses = np.array([x[0][0] - x[1][0] if len(x) > 1 else np.inf for x in own])
-            table = pa.array([x[0][1] for x in own], pa.list_(pa.int32())).take(pa.array(parts.index))
-            pieces = np.concatenate([[0], np.cumsum(table.value_lengths().to_numpy())]).astype(np.int64)[parts.first]
-            total, others = [], []
-            for a, b in zip(parts.first, parts.first[1:]):
-                index = parts.index[a:b]
-                total.append(float(scores[index].sum()))
-                loss = losses[index]
-                near = np.argpartition(loss, n_best - 2)[: n_best - 1] if b - a >= n_best else np.arange(b - a)
-                near = near[np.isfinite(loss[near])]
-                others.append(_combine([(int(p), own[index[p]]) for p in sorted(near)], total[-1], n_best))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"),
-                    batch.column("text"),
-                    lists(table.flatten(), np.diff(pieces)),
-                    pa.array(total, pa.float64()),
-                    pa.array(others, _OTHERS),
-                ],
-                ["id", "text", "ids", "score", "others"],
-            )
+            columns = [*batch.columns, *encoder.encode(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "ids", "score", "others"])
 
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     return source.mapInArrow(run, after_id(source, f"text string, {ENCODED}")).withColumnsRenamed({"id": doc_id, "text": text})
 
 
-_CHANGES = pa.list_(pa.struct([("part", pa.int32()), ("ids", pa.list_(pa.int32()))]))
-_OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)]))
-
-
 def _borders(column: pa.ListArray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
 
@@ -201,33 +238,37 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", to: str = "dec
 
     Null gives null. Bytes that are not valid UTF-8 become replacement characters.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceModel.load(model_file).data)
+    model = _shared_model(encoded, model_file)
     kept = [c for c in encoded.columns if c != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(shared.value)
-        table = [b""] * len(model.spec.pieces)
-        for piece, i in model.words.items():
-            table[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in enumerate(model.bytes):
-            table[i] = bytes([byte])
-        table = pa.array(table, pa.large_binary())
+        decoder = Decoder(model())
         for batch in (part for whole in batches for part in pieces_of(whole, _borders(whole.column(ids)), _DECODED_PIECES)):
-            column = batch.column(ids)
-            pieces = lists(table.take(column.flatten().cast(pa.int64())), column.value_lengths().fill_null(0).to_numpy())
-            joined = [x.decode(errors="replace")[1:] for x in pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()]
-            joined = pc.if_else(column.is_valid(), pa.array(joined, pa.string()), pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), joined], [*kept, to])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), decoder.decode(batch.column(ids))], [*kept, to])
 
     frame = encoded.select(*kept)
     return frame.mapInArrow(run, frame.withColumn(to, F.lit("")).schema)
 
 
-def encode_and_check(docs: DataFrame, model_file: str) -> DataFrame:
-    """Piece ids of each document, its next best segmentation, and whether decoding gives the text back."""
-    decoded = decode(encode(docs, model_file), model_file)
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "ids", "others", same.alias("round_trip"))
+def encode_and_check(docs: DataFrame, model_file: str, n_best: int = 2) -> DataFrame:
+    """Piece ids of each document, its next best segmentation, and whether decoding gives the text back.
+
+    One step encodes a block of texts and decodes it again, so the texts and
+    the model are held once and only the result leaves the worker.
+    """
+    model = _shared_model(docs, model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(model(), n_best), Decoder(model())
+        for batch in blocks(batches, "text", _BLOCK_BYTES):
+            ids, score, others = encoder.encode(batch.column("text"))
+            text = pc.replace_substring(batch.column("text").fill_null(""), SPACE, " ")
+            columns = [batch.column("id"), ids.value_lengths().cast(pa.int64()), score, ids, others, pc.equal(decoder.decode(ids), text)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_pieces", "score", "ids", "others", "round_trip"])
+
+    source = docs.select(F.col("doc_id").alias("id"), "text")
+    schema = after_id(source, f"n_pieces long, score double, ids array<int>, {_OTHERS_SQL}, round_trip boolean")
+    return source.mapInArrow(run, schema).withColumnRenamed("id", "doc_id")
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
