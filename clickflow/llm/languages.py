@@ -7,9 +7,9 @@ phrases times the bits it takes to point into the labelled text, for each
 letter, estimates the cross entropy; the language that needs least wins.
 
 Only letters count, in lower case. A text that is null or has no letter is
-``und``. Learning takes a bounded sample of labelled texts, ``TEXTS`` for each
-language, picked by the hashes of the texts, and from it the ``WORDS`` most
-frequent words. Rows without a label or without letters teach nothing; with no
+``und``; number signs such as ½ are no letters. Learning takes all words of a
+bounded sample of labelled texts, ``TEXTS`` for each language, picked by the
+hashes of the texts. Rows without a label or without letters teach nothing; with no
 labelled text at all every text is ``und``. Of equally good languages the first
 in the alphabet wins. Every input row gives one output row.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,7 @@ from clickflow.sources.tables import read_table
 
 UNKNOWN = "und"
 #: Labelled texts sampled for each language.
-TEXTS = 500
-#: Words of these texts that an automaton holds.
-WORDS = 6000
+TEXTS = 60
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Words that a worker process remembers.
 _CACHED_WORDS = 500_000
@@ -86,27 +85,54 @@ class SuffixAutomaton:
         return count - (state == 0)
 
 
-def frequent_words(labelled: DataFrame, texts: int = TEXTS, words: int = WORDS) -> DataFrame:
-    """The most frequent words of a sample of each language: lang, word.
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    found = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern also takes numbers that aren't digits.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
+def sampled_words(labelled: DataFrame, texts: int = TEXTS) -> DataFrame:
+    """The different words of a sample of each language: lang, word.
 
     ``labelled`` has columns lang and text. Rows are ranked by hash within
-    each task before any are moved, so a frequent language costs no more.
+    each task before any are moved, and only the hashes are; one limit per
+    language then picks the texts where they are.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     rank = F.expr("row_number() over (partition by lang order by hash)")
-    limit = known.select("lang", "hash").withColumn("rank", rank).where(F.col("rank") <= texts).groupBy("lang").agg(F.max("hash").alias("most"))
-    sample = known.join(limit, "lang").where("hash <= most").dropDuplicates(["lang", "hash"])
-    counted = (
-        sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-        .where("word != ''")
-        .groupBy("lang", "word")
-        .count()
-    )
-    order = F.expr("row_number() over (partition by lang order by count desc, word)")
-    return counted.withColumn("rank", order).where(F.col("rank") <= words).select("lang", "word")
+    hashes = known.select("lang", "hash").withColumn("rank", rank).where(F.col("rank") <= texts)
+    limit = hashes.groupBy("lang").agg(F.max("hash").alias("most"))
+    sample = known.join(F.broadcast(limit), "lang").where("hash <= most")
+    return sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''").distinct()
+
+
+@dataclass
+class _Model:
+    """One automaton per language, and the letters and costs of the words measured so far."""
+
+    automata: dict[str, SuffixAutomaton]
+    known: dict[bytes, int] = field(default_factory=dict)
+    costs: np.ndarray | None = None
 
+    def measure(self, word: bytes) -> list[float]:
+        found = letter_runs(word.decode())
+        return [sum(map(len, found)), *(m.bits * sum(map(m.phrases, found)) for m in self.automata.values())]
 
-_MODELS: dict[int, tuple[dict[str, SuffixAutomaton], dict[bytes, np.ndarray]]] = {}
+    def table(self, words: list[bytes]) -> np.ndarray:
+        """Per word: its letters, and its cost in each language."""
+        if self.costs is None or len(self.known) > _CACHED_WORDS:
+            self.known, self.costs = {}, np.zeros((0, len(self.automata) + 1))
+        known, first = self.known, len(self.costs)
+        new = [word for word in words if word not in known]
+        known.update(zip(new, range(first, first + len(new))))
+        self.costs = np.concatenate([self.costs, np.array([*map(self.measure, new)]).reshape(len(new), -1 if new else self.costs.shape[1])])
+        return self.costs[[known[word] for word in words]]
+
+
+_MODELS: dict[int, _Model] = {}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,7 +142,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_
     0 for a tie, towards 1 the clearer it is; 1 if only one language is known.
     """
     vocabulary: dict[str, list[str]] = {}
-    for lang, word in frequent_words(labelled).orderBy("lang", "word").collect():
+    for lang, word in sampled_words(labelled).orderBy("lang", "word").collect():
         vocabulary.setdefault(lang, []).append(word)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     model_id = shared._jbroadcast.id() if shared._jbroadcast else 0
@@ -124,32 +150,18 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_id not in _MODELS:
             _MODELS.clear()
-            _MODELS[model_id] = {k: SuffixAutomaton(" ".join(v)) for k, v in shared.value.items()}, {}
-        models, known = _MODELS[model_id]
-        names = np.array([*models, UNKNOWN], object)
-
-        def measure(word: bytes) -> np.ndarray:
-            found = _LETTERS.findall(word.decode().lower())
-            return np.array([sum(map(len, found)), *(m.bits * sum(map(m.phrases, found)) for m in models.values())])
-
+            _MODELS[model_id] = _Model({k: SuffixAutomaton(" ".join(v)) for k, v in shared.value.items()})
+        model = _MODELS[model_id]
+        names = np.array([*model.automata, UNKNOWN], object)
         for batch in blocks(batches, "text", _BLOCK_BYTES):
-            if len(known) > _CACHED_WORDS:
-                known.clear()
             words = find_words(batch.column("text"), PLAIN)
             distinct, place = words.distinct()
-            table = np.zeros((len(distinct), len(models) + 1))
-            for i, word in enumerate(distinct):
-                own = known.get(word)
-                if own is None:
-                    own = measure(word)
-                    if len(word) < 64:
-                        known[word] = own
-                table[i] = own
+            table = model.table(distinct)
             total = np.stack([np.diff(np.concatenate([[0], np.cumsum(column[place])])[words.first]) for column in table.T])
             letters, cost = total[0], np.sort(total[1:], axis=0)
-            best = np.argmin(total[1:], axis=0) if len(models) else np.full(batch.num_rows, -1)
+            best = np.argmin(total[1:], axis=0) if len(model.automata) else np.full(batch.num_rows, -1)
             best[letters < 0.5] = -1
-            score = 1 - cost[0] / np.maximum(cost[1], 1e-9) if len(models) > 1 else np.ones(batch.num_rows)
+            score = 1 - cost[0] / np.maximum(cost[1], 1e-9) if len(model.automata) > 1 else np.ones(batch.num_rows)
             score = np.where(best < 0, 0.0, np.clip(score, 0, 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"]

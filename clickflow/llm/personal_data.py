@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,7 +33,10 @@ REACH = 5
 PRIOR = 0.5
 #: Share of an entity's information that a term may disclose.
 DISCLOSURE = 0.9
-_FILTER = 1 << 22
+#: Bits of the filter of terms, and bytes of it that come from one group.
+_FILTER, _FILTER_PART = 1 << 27, 4096
+#: Terms counted in a task before their counts are sent on.
+_COUNTED = 1_000_000
 _TERM = re.compile(r"[^\W\d_]{2,}")
 
 
@@ -54,7 +58,7 @@ KINDS: list[tuple[str, str, re.Pattern, Callable[[re.Match], bool]]] = [
         "ip",
         ".",
         re.compile(r"[0-9]++((?:\.[0-9]++){3})?"),
-        lambda m: bool(m[1]) and all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split(".")),
+        lambda m: bool(m[1]) and all(len(x := part.lstrip("0")) < 4 and int(x or 0) < 256 for part in m[0].split(".")),
     ),
     ("card", "", re.compile(r"[0-9](?:[ -]?[0-9])+"), lambda m: 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d)),
     ("phone", "+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: 9 <= len(_digits(m[0])) <= 15),
@@ -79,6 +83,18 @@ def _entities(found: DataFrame) -> DataFrame:
     return found.select("doc", F.explode(F.array_distinct(own)).alias("entity"))
 
 
+def _words_beside(text: str, at: int, step: int) -> list[str]:
+    """Up to ``REACH`` whole words before (step -1) or after (step 1) a place of a text."""
+    size = 100
+    while True:
+        size *= 2
+        near = text[max(0, at - size) : at] if step < 0 else text[at : at + size]
+        words = near.split()
+        # The outermost word may be cut, so one more than needed is read.
+        if len(words) > REACH or len(near) < size:
+            return words[-REACH:] if step < 0 else words[:REACH]
+
+
 def _neighbours(found: DataFrame) -> DataFrame:
     """Terms near entities: entity, term, once for each text."""
 
@@ -89,24 +105,35 @@ def _neighbours(found: DataFrame) -> DataFrame:
                 near = set()
                 for span in spans:
                     a, b = span["start"], span["end"]
-                    # Words are short: a stretch of 40 characters for each holds them.
-                    before = text[max(0, a - 40 * REACH) : a].lower().split()[-REACH:]
-                    after = text[b : b + 40 * REACH].lower().split()[:REACH]
-                    near |= {(text[a:b].lower(), term) for term in _TERM.findall(" ".join([*before, "|", *after]))}
+                    beside = " ".join([*_words_beside(text, a, -1), "|", *_words_beside(text, b, 1)]).lower()
+                    near |= {(text[a:b].lower(), term) for term in _TERM.findall(beside)}
                 out += near
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.string()) for i in (0, 1)], ["entity", "term"])
 
     return found.select("text", "spans").mapInArrow(run, "entity string, term string")
 
 
-def _filter(terms: DataFrame) -> Callable[[], np.ndarray]:
-    """Which of ``_FILTER`` hashes a term has, for use in tasks."""
-    places = terms.select(F.pmod(F.crc32("term"), F.lit(_FILTER)).alias("at")).distinct().toArrow()["at"].to_numpy()
-    shared = terms.sparkSession.sparkContext.broadcast(places)
+def _filter(terms: DataFrame) -> Callable[[], Callable[[str], bool]]:
+    """A test, for use in tasks, that all of the terms pass and few others do.
+
+    It is one bitmap of fixed size. Each part of it is put together where its
+    terms are, so the driver receives the bits and not the terms.
+    """
+    place = F.pmod(F.crc32("term"), F.lit(_FILTER)) + 1
+    parts = terms.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = bytearray(_FILTER // 8)
+    for row in parts.collect():
+        first = (row["part"] - 1) * _FILTER_PART
+        bits[first : first + _FILTER_PART] = row["bits"]
+    shared = terms.sparkSession.sparkContext.broadcast(bytes(bits))
+
+    def read() -> Callable[[str], bool]:
+        bits = shared.value
+
+        def wanted(term: str) -> bool:
+            at = zlib.crc32(term.encode()) % _FILTER
+            return bool(bits[at >> 3] >> (at & 7) & 1)
 
-    def read() -> np.ndarray:
-        wanted = np.zeros(_FILTER, bool)
-        wanted[shared.value] = True
         return wanted
 
     return read
@@ -116,12 +143,19 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many texts of the whole corpus each term occurs: term, texts.
 
     A bitmap of fixed size spares most other words the way; those that it lets
-    through are dropped by the join.
+    through are dropped by the join. Each task adds up its own counts first.
     """
     read = _filter(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, known = read(), {}
+        total: Counter[str] = Counter()
+
+        def send() -> pa.RecordBatch:
+            columns = [pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())]
+            total.clear()
+            return pa.RecordBatch.from_arrays(columns, ["term", "texts"])
+
         for batch in blocks(batches, "text"):
             words = find_words(batch.column("text"), FOLDED)
             distinct, place = words.distinct()
@@ -129,7 +163,7 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 known = {}
             for word in distinct:
                 if word not in known:
-                    known[word] = [t for t in _TERM.findall(word.decode().lower()) if wanted[zlib.crc32(t.encode()) % _FILTER]]
+                    known[word] = [t for t in _TERM.findall(word.decode().lower()) if wanted(t)]
             numbers: dict[str, int] = {}
             held = [[numbers.setdefault(t, len(numbers)) for t in known[word]] for word in distinct]
             if not numbers:
@@ -139,7 +173,10 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
             at = np.repeat((np.cumsum(sizes) - sizes)[place] - np.cumsum(n) + n, n) + np.arange(n.sum())
             pairs = np.unique(np.repeat(words.rows(), n) * len(numbers) + flat[at])
             counts = np.bincount(pairs % len(numbers), minlength=len(numbers))
-            yield pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.string()), pa.array(counts, pa.int64())], ["term", "texts"])
+            total.update(dict(zip(numbers, counts.tolist())))
+            if len(total) > _COUNTED:
+                yield send()
+        yield send()
 
     counted = docs.select("text").mapInArrow(run, "term string, texts long")
     return counted.groupBy("term").agg(F.sum("texts").alias("texts")).join(terms.select("term").distinct(), "term")
@@ -168,7 +205,7 @@ def _told(found: DataFrame, terms: DataFrame) -> DataFrame:
         for batch in batches:
             docs, held = [], []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                own = [t for t in {t.lower() for t in _TERM.findall(text)} if wanted[zlib.crc32(t.encode()) % _FILTER]]
+                own = [t for t in {t.lower() for t in _TERM.findall(text)} if wanted(t)]
                 docs += [doc] * len(own)
                 held += own
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(held, pa.string())], ["doc", "term"])

@@ -68,6 +68,13 @@ def test_languages_of_odd_rows(docs, none):
     assert languages.identify_languages(none, docs).count() == 0
 
 
+def test_texts_without_letters_have_no_language(spark):
+    known = frame(spark, [(1, "the old mill and the river", "en"), (2, "die alte Mühle und der Fluss", "de")])
+    rows = [(1, "½ ² ③", None), (2, "Ⅷ 12 ... __", None), (3, "③ the river", None), (4, "the½river", None)]
+    found = {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(frame(spark, rows), known).collect()}
+    assert found == {1: "und", 2: "und", 3: "en", 4: "en"}
+
+
 def test_quality_rules(spark, docs, none):
     good = [(i, " ".join(f"word{i}x{j}" for j in range(30)), None) for i in range(300)]
     bad = [(1000 + i, " ".join(f"#{i}$x{j}%" for j in range(30)), None) for i in range(100)]
@@ -94,6 +101,40 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def _plain_spans(text):
+    """Entities by the plain patterns and rules, one kind after the other."""
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    def luhn(number):
+        pairs = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d // 10 + d % 10 for d in pairs) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(float(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, passes) in kinds.items() for m in re.finditer(pattern, text) if passes(m[0])]
+
+
+def test_entities_equal_the_plain_patterns():
+    # Random pieces of addresses and numbers, made up for the test.
+    rnd = random.Random(9)
+    pieces = ["a.b", "@", "x-y", ".org", ".", "255", "256", "1", "00", "+", " ", "-", "(", ")", "4111", "1111 1111", "1111", "\n", "é", "%", "79927398713"]
+    texts = ["".join(rnd.choices(pieces, k=rnd.randrange(1, 40))) for _ in range(4000)]
+    texts += ["0" * 5000 + "1.2.3.4", "1." * 3000, "9" * 6000 + "@x.y", "+" + "1 " * 3000]
+    for text in texts:
+        assert [(s["kind"], s["start"], s["end"]) for s in personal_data.find_entities(text)] == _plain_spans(text), text[:200]
+
+
+def test_long_words_beside_an_address_are_read_whole():
+    long = "n" * 700
+    assert personal_data._words_beside(f"a b c d e f {long} ", 713, -1) == ["c", "d", "e", "f", long]
+    assert personal_data._words_beside(f"x {long} b", 1, 1) == [long, "b"]
+
+
 def test_names_beside_addresses_that_occur_once(spark):
     # Names and addresses are made up for the test.
     names = ["Quimby", "Zandor", "Okpara"]
