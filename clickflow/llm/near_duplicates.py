@@ -13,7 +13,7 @@ are first compared with its leaders, those whose values are the most common, as
 the values of an original are among its edited copies. This joins most of a
 large group. Members that are still apart are then all compared with each other
 by longer sketches, tile by tile: a task holds two tiles of a list and gives
-only the pairs that may be similar.
+the pairs that may be similar and are needed to connect its members.
 
 Null texts and texts without words have an empty set and link with nothing. A
 text with fewer words than a shingle is one shingle. Rows that share an id count
@@ -48,6 +48,9 @@ LEADERS = 2
 TILE = 1024
 LONG_SKETCH = 512
 LEAST = 67
+#: By how much the shared part of a long sketch can miss that of the sets: five
+#: standard deviations at the limit.
+DOUBT = 0.08
 
 
 def _shingles(column: pa.Array, size: int, lane: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +160,34 @@ def _shared(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return shared
 
 
+def _forest(linked: np.ndarray, component: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """As few of the links as connect all components that they connect, and the group of each member."""
+    _, own = np.unique(component, return_inverse=True)
+    order = np.argsort(own, kind="stable")
+    members = np.split(order, np.searchsorted(own[order], np.arange(1, own.max(initial=0) + 1)))
+    group, links = np.full(len(members), -1), []
+    for start in range(len(members)):
+        if group[start] >= 0:
+            continue
+        group[start], reached = start, members[start].tolist()
+        while reached:
+            member = reached.pop()
+            near = np.flatnonzero(linked[member])
+            new, first = np.unique(own[near][group[own[near]] < 0], return_index=True)
+            if len(new):
+                links += [(member, int(other)) for other in near[group[own[near]] < 0][first]]
+                group[new] = start
+                reached += np.concatenate([members[c] for c in new]).tolist()
+    return links, group[own]
+
+
 def _tile_pairs(members: pa.Table) -> pa.Table:
-    """Pairs (high, low) of the members of two tiles, or of one, that may be similar."""
+    """Pairs (high, low) of the members of two tiles, or of one, that may be similar and still matter.
+
+    Pairs that are similar beyond doubt only serve to connect, so no more are
+    given than that takes, however many members are copies of each other. Of
+    the others all between groups that stay apart are given.
+    """
     ids, component, tile, n = (members[c].to_numpy() for c in ("id", "component", "tile", "n_shingles"))
     kept = np.minimum(n, LONG_SKETCH)
     shared = _shared(np.repeat(np.arange(len(ids)), kept), members["sketch"].combine_chunks().flatten().to_numpy(), len(ids))
@@ -166,11 +195,18 @@ def _tile_pairs(members: pa.Table) -> pa.Table:
     # Sets that fit into their sketches are known in full.
     whole = np.logical_and.outer(n == kept, n == kept)
     similar &= ~whole | ((100 + SIMILAR) * shared >= SIMILAR * np.add.outer(n, n))
-    similar &= (component[:, None] != component) & (ids[:, None] > ids)
+    similar &= component[:, None] != component
     if members["first"][0] != members["second"][0]:
         similar &= tile[:, None] != tile
-    high, low = np.nonzero(similar)
-    return pa.table({"high": members["id"].take(high), "low": members["id"].take(low)})
+    # What the larger set's sketch shows of the common values holds for all of the set.
+    larger = np.maximum.outer(n, n)
+    common = (shared / np.minimum(larger, LONG_SKETCH) - np.where(whole, 0, DOUBT)) * larger
+    links, group = _forest(similar & ((100 + SIMILAR) * common >= SIMILAR * np.add.outer(n, n)), component)
+    one, other = np.nonzero(similar & (group[:, None] != group) & (ids[:, None] > ids))
+    one, other = (np.concatenate([x, np.array([link[i] for link in links], np.int64)]) for i, x in enumerate((one, other)))
+    swap = ids[one] < ids[other]
+    one, other = np.where(swap, other, one), np.where(swap, one, other)
+    return pa.table({"high": members["id"].take(one), "low": members["id"].take(other)})
 
 
 def remaining(lists_: DataFrame, docs: DataFrame, leaders: int = LEADERS) -> DataFrame:
