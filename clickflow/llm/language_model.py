@@ -74,24 +74,31 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64), place
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their bytes held by significance: the high ones hardly differ and compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _packed(block: int, kind: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """Sorted keys and their counts dealt to shards by the keys' high bits, one row per shard.
 
-    ``first`` is the place of a row's first key among all keys. The bytes of the
-    keys are held by significance: the high ones of sorted keys hardly differ
-    and compress well.
+    ``first`` is the place of a row's first key among all keys.
     """
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     used, first = np.unique(shard, return_index=True)
     ends = np.append(first[1:], len(keys))
-    parts = [keys[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(first, ends)]
+    parts = [_planes(keys[a:b]) for a, b in zip(first, ends)]
     columns = {
         "block": np.full(len(used), block),
         "kind": pa.array([kind] * len(used), pa.string()),
         "shard": used,
         "first": first,
         "keys": pa.array(parts, pa.binary()),
-        "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(first, ends)], pa.binary()),
+        "counts": pa.array([_planes(counts[a:b].astype(np.uint32)) for a, b in zip(first, ends)], pa.binary()),
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -100,8 +107,7 @@ _PACKED = "block long, kind string, shard long, first long, keys binary, counts
 
 
 def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    keys = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in table["keys"].to_pylist()]
-    return keys, [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]
+    return [_numbers(x, np.uint64) for x in table["keys"].to_pylist()], [_numbers(x, np.uint32) for x in table["counts"].to_pylist()]
 
 
 def corpus_size(docs: DataFrame, shards: int) -> Corpus:
@@ -190,8 +196,9 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
             at += len(known)
             news = np.flatnonzero(full != known)
             if len(news):
-                places = (first + news).astype(np.uint32)
-                out.append({"block": block, "kind": kind, "places": places.tobytes(), "counts": full[news].tobytes()})
+                # Steps from place to place are small, so they take little room.
+                steps = np.diff(first + news, prepend=0).astype(np.uint32)
+                out.append({"block": block, "kind": kind, "places": _planes(steps), "counts": _planes(full[news])})
         return pa.Table.from_pylist(out, _ANSWER)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -200,7 +207,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
         tokens, borders, (word_keys, words, word_at), (_, pairs, pair_at) = counts_of(table)
         held = {"word": words, "pair": pairs}
         for kind, places, counts in zip(*(answers[k].to_pylist() for k in ("kind", "places", "counts"))):
-            held[kind][np.frombuffer(places, np.uint32)] = np.frombuffer(counts, np.int64)
+            held[kind][np.cumsum(_numbers(places, np.uint32), dtype=np.int64)] = _numbers(counts, np.int64)
         end = int(np.searchsorted(word_keys, _END))
         before = np.concatenate([[end], word_at[:-1]])
         heads, tails = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
