@@ -31,11 +31,11 @@ from clickflow.sources.tables import read_table
 
 UNKNOWN = "und"
 #: Labelled texts sampled for each language.
-TEXTS = 60
+TEXTS = 40
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Words that a worker process remembers.
-_CACHED_WORDS = 500_000
-_BLOCK_BYTES = 8 << 20
+_CACHED_WORDS = 300_000
+_BLOCK_BYTES = 4 << 20
 
 
 class SuffixAutomaton:
