@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from clickflow.model import PARTITION_COLUMNS, WAREHOUSE_COLUMNS
 from clickflow.operators import audits, baskets, cleaning, faults, metrics, quality, rules, sessions
-from clickflow.plans import backfill, batch, ingest, load
+from clickflow.plans import active_users, backfill, batch, ingest, load
+from clickflow.plans.active_users import USER_DAYS, load_with_user_days
 from clickflow.plans.warehouse import FACTS, SESSIONS, Warehouse, load_batch, publish_facts
 from clickflow.sinks import writers
+from clickflow.sinks.catalog import refresh_catalog
 from clickflow.sources.landing import observed_keys, parse_json_lines
 from clickflow.sources.tables import declared_schema, read_table
 from clickflow.streaming.metrics import read_metrics, run_incremental_metrics
@@ -388,6 +390,13 @@ def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return copy.read(SESSIONS)
 
 
+def rolling_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users after a load, from the stored users of each day."""
+    copy = _warehouse_copy(spark, base_dir, "active_users")
+    load_with_user_days(copy, _batch_facts(spark, base_dir))
+    return active_users.rolling_active_users(copy.read(USER_DAYS))
+
+
 def date_range_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after replaying 2026-06-03..2026-06-05 through cleaning."""
     copy = _warehouse_copy(spark, base_dir, "backfill")
@@ -437,16 +446,19 @@ def fact_partition_write(spark: SparkSession, base_dir: str) -> DataFrame:
     return writers.write_fact_table(_clean(spark, base_dir), fresh_dir(spark, "fact_write") + "/fact_events")
 
 
-def metric_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts of the session, daily and category tables as written and read back."""
-    root = fresh_dir(spark, "metric_tables")
-    clean = writers.write_table(_clean(spark, base_dir), f"{root}/clean_events")
-    tables = {
+def _metric_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    return {
         "session_summary": sessions.session_summary(clean, "session_id"),
         "daily_active_users": metrics.daily_active_users(clean),
         "category_performance": metrics.category_performance(clean),
     }
-    return writers.write_metric_tables(tables, root)
+
+
+def metric_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the session, daily and category tables as written and read back."""
+    root = fresh_dir(spark, "metric_tables")
+    clean = writers.write_table(_clean(spark, base_dir), f"{root}/clean_events")
+    return writers.write_metric_tables(_metric_tables(clean), root)
 
 
 def report_json_write(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -462,3 +474,18 @@ def catalog_register(spark: SparkSession, base_dir: str) -> DataFrame:
     writers.write_fact_table(_clean(spark, base_dir), path)
     table = writers.register_table(spark, "fact_events", path)
     return table.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a run over raw_events changes in a catalog that knows the fact table of warehouse_events."""
+    root = fresh_dir(spark, "catalog_refresh")
+    database = f"clickflow_{root.rsplit('/', 1)[-1]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    facts = {"fact_events": (f"{root}/fact_events", PARTITION_COLUMNS)}
+    writers.write_fact_table(_warehouse(spark, base_dir), f"{root}/fact_events")
+    refresh_catalog(spark, facts, database)
+    clean = writers.write_table(_clean(spark, base_dir), f"{root}/clean_events")
+    writers.write_fact_table(clean, f"{root}/fact_events")
+    made = _metric_tables(clean)
+    writers.write_metric_tables(made, root)
+    return refresh_catalog(spark, facts | {name: (f"{root}/{name}", ()) for name in made}, database)

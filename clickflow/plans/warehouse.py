@@ -47,7 +47,8 @@ class _Table:
     folders: tuple[str, ...]
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path pattern, in any storage that Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in found or []]
@@ -65,7 +66,7 @@ class Warehouse:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _commits(self, marker: str = "") -> list[int]:
-        names = [p.removesuffix(marker).rsplit("/", 1)[-1] for p in _glob(self.spark, f"{self.root}/_commits/*{marker}")]
+        names = [p.removesuffix(marker).rsplit("/", 1)[-1] for p in find_paths(self.spark, f"{self.root}/_commits/*{marker}")]
         return sorted(int(n) for n in names)
 
     def _tables(self) -> dict[str, _Table]:
@@ -107,6 +108,11 @@ class Change:
         """The table as this change leaves it so far."""
         return self.warehouse._frame(name, self.tables[name], self.tables[name].folders)
 
+    def read_partitions(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        """The rows of some partitions only, named as by :func:`partition_folder`."""
+        table, wanted = self.tables[name], set(partitions)
+        return self.warehouse._frame(name, table, [f for f in table.folders if f.split("/", 1)[-1] in wanted])
+
     def _write(self, name: str, rows: DataFrame, parts: Sequence[str]) -> list[str]:
         run = f"run={uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{name}/{run}"
@@ -115,7 +121,7 @@ class Change:
             return [run]
         # Rebalancing gives each task few days, and splits a large day over several tasks.
         rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(path)
-        return [p[p.index(run) :] for p in _glob(self.spark, "/".join([path, *(f"{p}=*" for p in parts)]))]
+        return [p[p.index(run) :] for p in find_paths(self.spark, "/".join([path, *(f"{p}=*" for p in parts)]))]
 
     def replace(self, name: str, rows: DataFrame, parts: Sequence[str] = ()) -> None:
         """Give the table these rows and columns, in place of all it had."""
@@ -128,15 +134,16 @@ class Change:
         new = self._write(name, shape_like(rows, table.schema), table.parts) if gone else []
         self.tables[name] = replace(table, folders=(*kept, *new))
 
-    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str] = (EVENT_KEY,), parts: Sequence[str] = PARTITION_COLUMNS) -> None:
+    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str] = (EVENT_KEY,), parts: Sequence[str] = PARTITION_COLUMNS) -> set[str]:
         """Replace the rows whose key the batch holds and add the batch, rewriting only the days concerned.
 
         The whole batch is staged first, shaped like the table. A table that
-        doesn't exist yet starts with the batch.
+        doesn't exist yet starts with the batch. Returns the days concerned,
+        named as by :func:`partition_folder`.
         """
         if name not in self.tables:
             self.replace(name, batch, parts)
-            return
+            return {folder.split("/", 1)[-1] for folder in self.tables[name].folders}
         table = self.tables[name]
         staging = fresh_dir(self.spark, "staging")
         shape_like(batch, table.schema).write.parquet(staging)
@@ -145,8 +152,8 @@ class Change:
             # One row per day that the batch touches.
             touched = affected_partitions(self.read(name), staged, keys, table.parts).select(*table.parts).collect()
             days = {partition_folder(r, table.parts) for r in touched}
-            old = self.warehouse._frame(name, table, [f for f in table.folders if f.split("/", 1)[-1] in days])
-            self.replace_partitions(name, upsert(old, staged, keys), days)
+            self.replace_partitions(name, upsert(self.read_partitions(name, days), staged, keys), days)
+            return days
         finally:
             remove_own_dir(self.spark, staging)
 
