@@ -119,8 +119,10 @@ def _filter(terms: DataFrame) -> Callable[[], Callable[[str], bool]]:
     It is one bitmap of fixed size. Each part of it is put together where its
     terms are, so the driver receives the bits and not the terms.
     """
-    place = F.pmod(F.crc32("term"), F.lit(_FILTER)) + 1
-    parts = terms.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    places = terms.select((F.pmod(F.crc32("term"), F.lit(_FILTER)) + 1).alias("place"))
+    # Places travel first, as they are smaller than the bitmaps that each task would make of them.
+    places = places.withColumn("part", F.bitmap_bucket_number("place")).repartition("part")
+    parts = places.groupBy("part").agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     bits = bytearray(_FILTER // 8)
     for row in parts.collect():
         first = (row["part"] - 1) * _FILTER_PART
