@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.words import FOLDED, after_id, blocks, find_words
@@ -96,7 +96,7 @@ def _words_beside(text: str, at: int, step: int) -> list[str]:
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
-    """Terms near entities: entity, term, once for each text."""
+    """Terms near entities: entity, term, once for each text; ``first`` is 1 for one of a term's rows in a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +107,12 @@ def _neighbours(found: DataFrame) -> DataFrame:
                     a, b = span["start"], span["end"]
                     beside = " ".join([*_words_beside(text, a, -1), "|", *_words_beside(text, b, 1)]).lower()
                     near |= {(text[a:b].lower(), term) for term in _TERM.findall(beside)}
-                out += near
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.string()) for i in (0, 1)], ["entity", "term"])
+                one = {term: entity for entity, term in near}
+                out += [(entity, term, int(one[term] == entity)) for entity, term in near]
+            columns = [pa.array([x[i] for x in out], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["entity", "term", "first"])
 
-    return found.select("text", "spans").mapInArrow(run, "entity string, term string")
+    return found.select("text", "spans").mapInArrow(run, "entity string, term string, first long")
 
 
 def _filter(terms: DataFrame) -> Callable[[], Callable[[str], bool]]:
@@ -187,11 +189,20 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, found: DataFrame, texts: int, disclosure: float = DISCLOSURE) -> DataFrame:
     """Terms that disclose an entity: entity, term, disclosed."""
     entities = _entities(found).groupBy("entity").agg((F.count("*") / F.lit(float(max(texts, 2)))).alias("share"))
-    together = _neighbours(found).groupBy("entity", "term").agg(F.count("*").alias("both")).checkpoint()
     # What is in every text holds no information that a term could disclose.
-    scored = together.join(_frequencies(docs, together), "term").join(entities.where("share < 1"), "entity")
-    likely = F.least(F.lit(1.0), (F.col("both") + PRIOR * F.col("share")) / (F.col("texts") + PRIOR))
-    return scored.select("entity", "term", (1 - F.log2(likely) / F.log2("share")).alias("disclosed")).where(F.col("disclosed") >= disclosure)
+    together = _neighbours(found).groupBy("entity", "term").agg(F.count("*").alias("both"), F.sum("first").alias("first"))
+    together = together.join(entities.where("share < 1"), "entity").checkpoint()
+
+    def disclosed(texts: str) -> Column:
+        likely = F.least(F.lit(1.0), (F.col("both") + PRIOR * F.col("share")) / (F.col(texts) + PRIOR))
+        return 1 - F.log2(likely) / F.log2("share")
+
+    # A term is in at least the texts that have it near an entity. Those that are too
+    # common by this alone, as most ordinary words are, need no count of all texts.
+    near = together.groupBy("term").agg(F.sum("first").alias("near"))
+    possible = together.join(near, "term").where(disclosed("near") >= disclosure).drop("near", "first").checkpoint()
+    scored = possible.join(_frequencies(docs, possible), "term")
+    return scored.select("entity", "term", disclosed("texts").alias("disclosed")).where(F.col("disclosed") >= disclosure)
 
 
 def _told(found: DataFrame, terms: DataFrame) -> DataFrame:
