@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.components import connected_components
 from clickflow.llm.words import FOLDED, after_id, blocks, find_words, lists, windows
+from clickflow.operators.components import connected_components
 from clickflow.sources.tables import read_table
 
 SHINGLE = 5
