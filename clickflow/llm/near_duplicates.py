@@ -191,17 +191,21 @@ def _tile_pairs(members: pa.Table) -> pa.Table:
     ids, component, tile, n = (members[c].to_numpy() for c in ("id", "component", "tile", "n_shingles"))
     kept = np.minimum(n, LONG_SKETCH)
     shared = _shared(np.repeat(np.arange(len(ids)), kept), members["sketch"].combine_chunks().flatten().to_numpy(), len(ids))
-    similar = 100 * shared >= LEAST * np.minimum.outer(kept, kept)
     # Sets that fit into their sketches are known in full.
-    whole = np.logical_and.outer(n == kept, n == kept)
-    similar &= ~whole | ((100 + SIMILAR) * shared >= SIMILAR * np.add.outer(n, n))
-    similar &= component[:, None] != component
-    if members["first"][0] != members["second"][0]:
-        similar &= tile[:, None] != tile
-    # What the larger set's sketch shows of the common values holds for all of the set.
-    larger = np.maximum.outer(n, n)
-    common = (shared / np.minimum(larger, LONG_SKETCH) - np.where(whole, 0, DOUBT)) * larger
-    links, group = _forest(similar & ((100 + SIMILAR) * common >= SIMILAR * np.add.outer(n, n)), component)
+    full, two_tiles = n == kept, members["first"][0] != members["second"][0]
+    similar, sure = np.empty(shared.shape, bool), np.empty(shared.shape, bool)
+    # Row by row, as whole tables of these numbers would take most of a task's memory.
+    for row, both in enumerate(shared):
+        whole, limit, larger = full & full[row], SIMILAR * (n + n[row]), np.maximum(n, n[row])
+        near = 100 * both >= LEAST * np.minimum(kept, kept[row])
+        near &= ~whole | ((100 + SIMILAR) * both >= limit)
+        near &= component != component[row]
+        if two_tiles:
+            near &= tile != tile[row]
+        # What the larger set's sketch shows of the common values holds for all of the set.
+        common = (both / np.minimum(larger, LONG_SKETCH) - np.where(whole, 0, DOUBT)) * larger
+        similar[row], sure[row] = near, near & ((100 + SIMILAR) * common >= limit)
+    links, group = _forest(sure, component)
     one, other = np.nonzero(similar & (group[:, None] != group) & (ids[:, None] > ids))
     one, other = (np.concatenate([x, np.array([link[i] for link in links], np.int64)]) for i, x in enumerate((one, other)))
     swap = ids[one] < ids[other]
