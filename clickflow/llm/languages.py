@@ -33,9 +33,9 @@ UNKNOWN = "und"
 #: Labelled texts sampled for each language.
 TEXTS = 40
 _LETTERS = re.compile(r"[^\W\d_]+")
-#: Words that a worker process remembers.
+#: Words that a task remembers.
 _CACHED_WORDS = 300_000
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 class SuffixAutomaton:
@@ -132,9 +132,6 @@ class _Model:
         return self.costs[[known[word] for word in words]]
 
 
-_MODELS: dict[int, _Model] = {}
-
-
 def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, ``lang_pred`` and ``score``.
 
@@ -145,13 +142,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_
     for lang, word in sampled_words(labelled).orderBy("lang", "word").collect():
         vocabulary.setdefault(lang, []).append(word)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    model_id = shared._jbroadcast.id() if shared._jbroadcast else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model_id not in _MODELS:
-            _MODELS.clear()
-            _MODELS[model_id] = _Model({k: SuffixAutomaton(" ".join(v)) for k, v in shared.value.items()})
-        model = _MODELS[model_id]
+        # Built for each task, in less than a second: a worker that kept it would hold it in later jobs too.
+        model = _Model({k: SuffixAutomaton(" ".join(v)) for k, v in shared.value.items()})
         names = np.array([*model.automata, UNKNOWN], object)
         for batch in blocks(batches, "text", _BLOCK_BYTES):
             words = find_words(batch.column("text"), PLAIN)
