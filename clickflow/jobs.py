@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.model import PARTITION_COLUMNS, WAREHOUSE_COLUMNS
-from clickflow.operators import audits, baskets, cleaning, faults, metrics, quality, rules, sessions
+from clickflow.operators import audits, baskets, cleaning, faults, history, identities, metrics, quality, rules, sessions
 from clickflow.plans import active_users, backfill, batch, ingest, load
 from clickflow.plans.active_users import USER_DAYS, load_with_user_days
+from clickflow.plans.catch_up import RUN_LOG, catch_up
+from clickflow.plans.erasure import LINES, RAW, erase_users
 from clickflow.plans.warehouse import FACTS, SESSIONS, Warehouse, load_batch, publish_facts
 from clickflow.sinks import writers
 from clickflow.sinks.catalog import refresh_catalog
@@ -362,11 +364,13 @@ def affected_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.affected_partitions(_warehouse(spark, base_dir), _batch_facts(spark, base_dir))
 
 
-def _warehouse_copy(spark: SparkSession, base_dir: str, purpose: str) -> Warehouse:
-    """A new warehouse whose fact table holds warehouse_events."""
+def _warehouse_copy(spark: SparkSession, base_dir: str, purpose: str, others: tuple[str, ...] = ()) -> Warehouse:
+    """A new warehouse whose fact table holds warehouse_events; other tables keep their names."""
     copy = Warehouse(spark, fresh_dir(spark, purpose))
     change = copy.begin()
     change.replace(FACTS, _warehouse(spark, base_dir), PARTITION_COLUMNS)
+    for name in others:
+        change.replace(name, read_table(spark, base_dir, name))
     change.commit()
     return copy
 
@@ -422,11 +426,35 @@ def streaming_incremental_metrics(spark: SparkSession, base_dir: str) -> DataFra
     return read_metrics(spark, f"{copy.root}/_metrics")["session_summary"]
 
 
+def catch_up_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of a run that loads every landed file still pending and publishes the metrics."""
+    copy = _warehouse_copy(spark, base_dir, "catch_up", (RUN_LOG,))
+    landed = json_landing_scan(spark, base_dir).drop("line_no")
+    rows = batch.conform(landed).unionByName(_raw(spark, base_dir))
+    return catch_up(copy, read_table(spark, base_dir, "landed_objects"), rows)
+
+
+def user_erasure(spark: SparkSession, base_dir: str, user_ids: tuple[str, ...] = ("U000001", "U000002")) -> DataFrame:
+    """Rows erased per user and table from raw_events, landing_lines and warehouse_events."""
+    erased = erase_users(_warehouse_copy(spark, base_dir, "erasure", (RAW, LINES)), user_ids)
+    return erased.replace(FACTS, "warehouse_events", ["table_name"])
+
+
 def inject_faults(spark: SparkSession, base_dir: str) -> DataFrame:
     """warehouse_events as raw rows with deterministic faults at rate 0.05."""
     return faults.inject_faults(faults.as_raw_rows(_warehouse(spark, base_dir)), 0.05, 42)
 
 
+def event_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each event of raw_events, and from when to when it stood."""
+    return history.version_history(drop_invalid_rows(spark, base_dir))
+
+
+def linked_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person that each user id of raw_events belongs to, by shared sessions."""
+    return identities.linked_user_ids(_clean(spark, base_dir))
+
+
 # Publishing ------------------------------------------------------------------
 
 

@@ -171,6 +171,13 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, name: str = FACTS) -> Non
     change.commit()
 
 
+def refresh_metrics(change: Change) -> None:
+    """Compute the session and daily tables anew from the facts as a change leaves them."""
+    facts = change.read(FACTS)
+    change.replace(SESSIONS, session_summary(facts, "session_id"))
+    change.replace(DAILY_USERS, daily_active_users(facts))
+
+
 def publish_facts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Upsert a clean batch into the facts, and publish the tables that are computed from them with it.
 
@@ -180,7 +187,5 @@ def publish_facts(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     change = warehouse.begin()
     change.upsert(FACTS, batch)
-    facts = change.read(FACTS)
-    change.replace(SESSIONS, session_summary(facts, "session_id"))
-    change.replace(DAILY_USERS, daily_active_users(facts))
+    refresh_metrics(change)
     change.commit()
