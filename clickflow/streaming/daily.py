@@ -18,7 +18,7 @@ from clickflow.functions.measures import money_sum
 from clickflow.functions.timestamps import utc_date
 from clickflow.model import PURCHASE
 from clickflow.plans.load import _path_exists
-from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_available, write_batch_partitions
+from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_arrivals, write_batch_partitions
 
 
 def daily_figures(events: DataFrame) -> DataFrame:
@@ -69,5 +69,5 @@ def run_stream_daily_users(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_daily_batch(batch, state_dir, batch_id)
 
-    run_available(arrivals.writeStream.foreachBatch(each_batch), checkpoint_dir)
+    run_arrivals(arrivals, each_batch, checkpoint_dir)
     return read_daily_users(spark, state_dir)

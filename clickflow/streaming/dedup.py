@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.model import EVENT_KEY
-from clickflow.streaming.common import event_file_stream, run_available
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Rows with a non-null event_id, the first one to arrive per key (state in the checkpoint)."""
-    return stream.filter(F.col(EVENT_KEY).isNotNull()).dropDuplicates([EVENT_KEY])
+from clickflow.plans.load import _path_exists
+from clickflow.streaming.common import event_file_stream, first_arrivals, run_arrivals, write_batch_partitions
 
 
 def run_stream_dedup(
@@ -24,10 +19,13 @@ def run_stream_dedup(
 ) -> DataFrame:
     """Deduplicate the event files under ``source_dir`` into Parquet at ``sink_dir``.
 
-    The file sink is exactly-once: its log names the files of committed
-    batches, and readers of ``sink_dir`` see only those. Returns the sink read
-    back.
+    Each micro-batch writes a partition of its own, named by the batch id. One
+    that runs again after a stop replaces it, so every event is there exactly
+    once. Returns the sink read back.
     """
-    out = first_arrivals(event_file_stream(spark, source_dir, schema))
-    run_available(out.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint_dir)
-    return spark.read.schema(schema).parquet(sink_dir)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), sink_dir, ["batch_id"])
+
+    run_arrivals(first_arrivals(event_file_stream(spark, source_dir, schema)), each_batch, checkpoint_dir)
+    return spark.read.schema(schema).parquet(sink_dir).select(*schema.names) if _path_exists(spark, sink_dir) else spark.createDataFrame([], schema)

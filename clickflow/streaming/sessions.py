@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from clickflow.functions.timestamps import whole_seconds
 from clickflow.model import SESSION_GAP_SECONDS
 from clickflow.plans.load import _path_exists
-from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_available, write_batch_partitions
+from clickflow.streaming.common import event_file_stream, first_valid_arrivals, run_arrivals, write_batch_partitions
 
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "events")
 
@@ -86,5 +86,5 @@ def run_stream_sessions(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_session_batch(batch, sessions_path, batch_id, gap_seconds)
 
-    run_available(arrivals.writeStream.foreachBatch(each_batch), checkpoint_dir)
+    run_arrivals(arrivals, each_batch, checkpoint_dir)
     return read_sessions(spark, sessions_path, gap_seconds)

@@ -127,6 +127,21 @@ def test_dedup_state_survives_restart(spark, scratch):
     assert third.count() == 3
 
 
+def many_files(spark, src):
+    """Ten small landed files; each sends e0 anew at another price, the earliest landing last by name."""
+    for i in range(10):
+        landed = D + dt.timedelta(hours=10 - i)
+        rows = [row("e0", "u0", 10 * i, landed, "purchase", float(i)), row(f"f{i}", f"u{i}", 0, landed)]
+        land(spark, src, f"f{i}", rows, landed.timestamp())
+
+
+def test_dedup_takes_many_small_files_at_once(spark, scratch):
+    many_files(spark, f"{scratch}/src")
+    out = run_stream_dedup(spark, f"{scratch}/src", f"{scratch}/dd", f"{scratch}/cp", SCHEMA)
+    assert sorted((r.event_id, r.price) for r in out.collect()) == [("e0", 9.0), *[(f"f{i}", 1.0) for i in range(10)]]
+    assert [n for n in os.listdir(f"{scratch}/cp/commits") if n.isdigit()] == ["0"]
+
+
 def test_metrics_forget_what_lost_its_last_event_after_a_stop(spark, scratch, monkeypatch):
     fact, landing, root, cp = (f"{scratch}/{x}" for x in ("fact", "landing", "metrics", "cp"))
     day = {"u1": D, "u3": D + dt.timedelta(days=1)}
