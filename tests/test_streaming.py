@@ -142,6 +142,13 @@ def test_dedup_takes_many_small_files_at_once(spark, scratch):
     assert [n for n in os.listdir(f"{scratch}/cp/commits") if n.isdigit()] == ["0"]
 
 
+def test_daily_users_take_many_small_files_at_once(spark, scratch):
+    many_files(spark, f"{scratch}/src")
+    out = run_stream_daily_users(spark, f"{scratch}/src", f"{scratch}/daily", f"{scratch}/cp", SCHEMA)
+    assert [tuple(r) for r in out.collect()] == [(dt.date(2026, 6, 1), 10, 11, 9.0)]
+    assert [n for n in os.listdir(f"{scratch}/cp/commits") if n.isdigit()] == ["0"]
+
+
 def test_metrics_forget_what_lost_its_last_event_after_a_stop(spark, scratch, monkeypatch):
     fact, landing, root, cp = (f"{scratch}/{x}" for x in ("fact", "landing", "metrics", "cp"))
     day = {"u1": D, "u3": D + dt.timedelta(days=1)}
