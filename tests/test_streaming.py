@@ -149,6 +149,15 @@ def test_daily_users_take_many_small_files_at_once(spark, scratch):
     assert [n for n in os.listdir(f"{scratch}/cp/commits") if n.isdigit()] == ["0"]
 
 
+def test_sessions_take_many_small_files_at_once(spark, scratch):
+    many_files(spark, f"{scratch}/src")
+    out = run_stream_sessions(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/cp", SCHEMA)
+    got = sorted((r.user_id, r.session_start, r.events) for r in out.collect())
+    # e0 counts at its first landing only, 90 minutes after f0 of the same user.
+    assert got == sorted([("u0", D + dt.timedelta(minutes=90), 1), *[(f"u{i}", D, 1) for i in range(10)]])
+    assert [n for n in os.listdir(f"{scratch}/cp/commits") if n.isdigit()] == ["0"]
+
+
 def test_metrics_forget_what_lost_its_last_event_after_a_stop(spark, scratch, monkeypatch):
     fact, landing, root, cp = (f"{scratch}/{x}" for x in ("fact", "landing", "metrics", "cp"))
     day = {"u1": D, "u3": D + dt.timedelta(days=1)}
