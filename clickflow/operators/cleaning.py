@@ -227,6 +227,15 @@ def clean_events(
 _REASONS = ("missing_user", "bad_timestamp", "invalid_event_type")
 
 
+def _rejection_code(allowed: Sequence[str]) -> Column:
+    return (
+        F.when(F.col("user_id").isNull(), 1)
+        .when(parse_iso_timestamp(F.col(_TS)).isNull(), 2)
+        .when(F.col("event_type").isNull() | ~F.col("event_type").isin(list(allowed)), 3)
+        .otherwise(0)
+    )
+
+
 def raw_versions(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
     """Distinct raw rows with their parsed time, copy count and rejection code.
 
@@ -234,13 +243,7 @@ def raw_versions(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) ->
     3 invalid event type (the first that applies). Collapsing exact copies is
     a partially aggregated hash aggregation, so copies never travel one by one.
     """
-    ts = parse_iso_timestamp(F.col(_TS))
-    code = (
-        F.when(F.col("user_id").isNull(), 1)
-        .when(ts.isNull(), 2)
-        .when(F.col("event_type").isNull() | ~F.col("event_type").isin(list(allowed)), 3)
-        .otherwise(0)
-    )
+    ts, code = parse_iso_timestamp(F.col(_TS)), _rejection_code(allowed)
     # The code depends only on the row, so it is carried as an aggregate of
     # each version; as an aggregate output, filters on it stay above the
     # shared aggregation instead of splitting it into separate scans.
@@ -325,3 +328,39 @@ def clean_from_survivors(survivors: DataFrame, exact_median: bool = True) -> Dat
     if "price" in rows.columns:
         rows = impute_price(rows, exact=exact_median)
     return add_date_partitions(rows)
+
+
+def key_survivors(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
+    """Per event_id, the surviving row as steps 1-3 leave it and the number of valid rows (``__valid_copies``).
+
+    An event_id without a valid row is there too, with 0 copies and all else null.
+    """
+    parsed = raw.withColumn(_PARSED, parse_iso_timestamp(F.col(_TS)))
+    valid = is_valid_event(ts=F.col(_PARSED), allowed=allowed)
+    order, rest = _survivor_order(parsed.columns)
+    best = F.max(F.when(valid, F.struct(*order, *rest))).alias("__best")
+    found = parsed.groupBy(EVENT_KEY).agg(best, F.count_if(valid).alias("__valid_copies"))
+    fields = [F.col(f"__best.{_PARSED if c == _TS else c}").alias(c) for c in raw.columns if c != EVENT_KEY]
+    return found.select(EVENT_KEY, *fields, "__valid_copies").select(*raw.columns, "__valid_copies")
+
+
+def clean_from_key_survivors(survivors: DataFrame) -> DataFrame:
+    """Cleaning's steps 4-5 applied to :func:`key_survivors` output."""
+    return add_date_partitions(impute_price(survivors.filter("__valid_copies > 0").drop("__valid_copies")))
+
+
+def invalid_rows(raw: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
+    """The rows that fail cleaning's row filter, each with its first reason; nothing is shuffled."""
+    code = _rejection_code(allowed)
+    return raw.filter(code > 0).withColumn("reason", F.element_at(F.array(*[F.lit(r) for r in _REASONS]), code))
+
+
+def repeated_key_hashes(survivors: DataFrame) -> DataFrame:
+    """Hashes of the keys with several valid rows, from :func:`key_survivors`: 8 bytes each."""
+    return survivors.filter("__valid_copies > 1").select(F.xxhash64(EVENT_KEY).alias("__hash"))
+
+
+def valid_rows_of(raw: DataFrame, key_hashes: DataFrame, allowed: Sequence[str] = VALID_EVENT_TYPES) -> DataFrame:
+    """The valid raw rows whose key has one of these hashes."""
+    hashed = raw.filter(_rejection_code(allowed) == 0).withColumn("__hash", F.xxhash64(EVENT_KEY))
+    return hashed.join(key_hashes, "__hash", "left_semi").drop("__hash")

@@ -2,8 +2,8 @@
 
 Order of work:
 
-1. read and clean the raw batch once and store the result;
-2. write the quality report and the quarantine of rejected rows, every run;
+1. find the row that cleaning keeps of each event and store it;
+2. write the quarantine of rejected rows and the quality report, every run;
 3. if the gate fails, stop before publishing anything else (``enforce=True``),
    or carry on and only report the verdict (``enforce=False``);
 4. publish the fact table partitioned by year/month/day and read it back, so
@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.model import EVENT_KEY, RAW_EVENT_SCHEMA
+from clickflow.model import RAW_EVENT_SCHEMA
 from clickflow.operators.cleaning import (
     clean_events,
-    clean_from_survivors,
+    clean_from_key_survivors,
+    invalid_rows,
+    key_survivors,
     raw_versions,
     rejected_from_versions,
+    repeated_key_hashes,
+    valid_rows_of,
     version_survivors,
 )
 from clickflow.operators.metrics import category_performance, daily_active_users
@@ -91,26 +95,29 @@ def _one_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def check_batch(
     spark: SparkSession, raw: DataFrame, output_root: str, observed_keys: DataFrame, declared_names: DataFrame
 ) -> CheckedBatch:
-    """Clean a raw batch, and write its quality report and the quarantine of rejected rows.
+    """Clean a raw batch, and write the quarantine of rejected rows and its quality report.
 
-    The raw rows are read once and cleaned once. Their distinct versions and
-    the clean rows are stored in the shared folder, where later steps read
-    them, also after losing an executor; the report's counts are gathered
-    while these are written.
+    Whole rows are shuffled once, to find the surviving row of each key. These
+    rows are stored in the shared folder, where later steps read them, also
+    after losing an executor. Invalid rows are written as they are read, and only
+    rows whose key has several valid rows are compared with each other.
     """
     root, staging = output_root.rstrip("/"), fresh_dir(spark, "batch")
-    raw_seen, clean_seen = Observation(), Observation()
-    raw_versions(raw).observe(raw_seen, *raw_counts(F.col("__copies"))).write.parquet(f"{staging}/versions")
-    versions = spark.read.parquet(f"{staging}/versions")
-    survivors = version_survivors(versions)
-    clean = clean_from_survivors(survivors).select(*clean_events(raw).columns)
-    clean.observe(clean_seen, *clean_counts()).write.parquet(f"{staging}/clean")
-    raw_row = _one_row(spark, raw_seen.get | {"__distinct_keys": versions.select(EVENT_KEY).distinct().count()})
-    report = report_of_counts(raw_row, _one_row(spark, clean_seen.get), schema_drift(observed_keys, declared_names))
+    survivors = write_table(key_survivors(raw), f"{staging}/survivors")
+    clean = clean_from_key_survivors(survivors).select(*clean_events(raw).columns)
+    # Stored first, so that Spark knows their size when it plans the join.
+    hashes = write_table(repeated_key_hashes(survivors), f"{staging}/repeated_keys")
+    versions = raw_versions(write_table(valid_rows_of(raw, hashes), f"{staging}/repeated_rows"))
+    dropped = rejected_from_versions(versions, version_survivors(versions), raw.columns)
+    raw_seen = Observation()
+    invalid = invalid_rows(raw.observe(raw_seen, *raw_counts()))
+    rejected = write_table(invalid.unionByName(dropped), f"{root}/rejected_rows")
+    raw_row = _one_row(spark, raw_seen.get | {"__distinct_keys": survivors.count()})
+    clean_row = _one_row(spark, clean.agg(*clean_counts()).first().asDict())
+    report = report_of_counts(raw_row, clean_row, schema_drift(observed_keys, declared_names))
     written = write_json_report(report, f"{root}/data_quality_report")
-    rejected = write_table(rejected_from_versions(versions, survivors, raw.columns), f"{root}/rejected_rows")
     passed = bool(written.select("passed").first()["passed"])
-    return CheckedBatch(root, written, rejected, spark.read.parquet(f"{staging}/clean"), passed)
+    return CheckedBatch(root, written, rejected, clean, passed)
 
 
 def run_batch(

@@ -25,7 +25,7 @@ def write_fact_table(df: DataFrame, path: str, parts: Sequence[str] = PARTITION_
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned Parquet table at ``path``; return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

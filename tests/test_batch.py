@@ -1,9 +1,16 @@
+import datetime as dt
 import json
 import os
 
 import pytest
+from pyspark.sql import types as T
 
-from clickflow.plans.batch import QualityGateFailed, run_batch_from_json
+from clickflow.model import RAW_EVENT_SCHEMA
+from clickflow.operators import cleaning
+from clickflow.plans.batch import QualityGateFailed, check_batch, run_batch_from_json
+from clickflow.sinks.writers import write_table
+
+PROVENANCE_FIELDS = [T.StructField("source_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
 
 
 def write_lines(path, rows, extra=()):
@@ -65,3 +72,33 @@ def test_cli_exit_status(spark, scratch):
     assert cli.main(["batch", "--input", f"{scratch}/good", "--output", f"{scratch}/out1"]) == 0
     assert cli.main(["batch", "--input", f"{scratch}/bad", "--output", f"{scratch}/out2"]) == 2
     assert os.path.isdir(f"{scratch}/out2/data_quality_report") and not os.path.exists(f"{scratch}/out2/fact_events")
+
+
+def _raw(spark, rows):
+    """Made-up raw rows: (event_id, user_id, event_type, price, landing hour)."""
+    rows = [(i, u, "s", t, "P1", "c", p, "2026-06-01T10:00:00", "f", dt.datetime(2026, 6, 2, h)) for i, u, t, p, h in rows]
+    return spark.createDataFrame(rows, T.StructType([*RAW_EVENT_SCHEMA.fields, *PROVENANCE_FIELDS]))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+ROWS = [("a", "u", "view", 1.0, 1), ("a", "u", "view", 1.0, 1), ("a", "u", "view", 3.0, 2), ("a", None, "view", 9.0, 3),
+        ("b", "u", "view", None, 1), ("c", "u", "odd", 1.0, 1), ("c", None, "odd", 1.0, 1), (None, "u", "view", 5.0, 1),
+        (None, "v", "view", 5.0, 1), ("d", "u", "view", 2.0, 1)]
+
+
+def test_quarantine_shuffles_only_repeated_keys(spark, scratch):
+    raw = write_table(_raw(spark, ROWS), f"{scratch}/raw")
+    assert "Exchange" not in _plan(cleaning.invalid_rows(raw))
+    hashes = write_table(cleaning.repeated_key_hashes(cleaning.key_survivors(raw)), f"{scratch}/hashes")
+    repeated = cleaning.valid_rows_of(raw, hashes)
+    assert "Exchange hashpartitioning" not in _plan(repeated)
+    assert sorted(str(r.event_id) for r in repeated.collect()) == ["None", "None", "a", "a", "a"]
+    names = spark.createDataFrame([("event_id",)], "key string")
+    checked = check_batch(spark, raw, f"{scratch}/out", names, names.withColumnRenamed("key", "field_name"))
+    got = sorted((str(r.event_id), str(r.user_id), r.price, r.reason) for r in checked.rejected.collect())
+    assert got == [("None", "u", 5.0, "duplicate"), ("a", "None", 9.0, "missing_user"), ("a", "u", 1.0, "duplicate"),
+                   ("a", "u", 1.0, "duplicate"), ("c", "None", 1.0, "missing_user"), ("c", "u", 1.0, "invalid_event_type")]
+    assert sorted((str(r.event_id), r.price) for r in checked.clean.collect()) == [("None", 5.0), ("a", 3.0), ("b", 3.0), ("d", 2.0)]
