@@ -34,7 +34,7 @@ def shape_like(batch: DataFrame, schema: T.StructType) -> DataFrame:
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = (EVENT_KEY,)) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row (aligned by name)."""
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*keys)
     kept = target.alias("t").join(batch_keys.alias("b"), _key_match("t", "b", keys), "left_anti")
     return kept.unionByName(shape_like(batch, target.schema))
 
@@ -53,7 +53,7 @@ def affected_partitions(
     parts = list(parts)
     # Only target rows whose key is in the batch travel through the join; the
     # rows a day keeps are its total (a partially aggregated count) minus them.
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*keys)
     replaced = (
         target.alias("t")
         .join(batch_keys.alias("b"), _key_match("t", "b", keys), "left_semi")
@@ -95,7 +95,7 @@ def write_partitioned(df: DataFrame, path: str, parts: Sequence[str] = PARTITION
     files of few partitions, and adaptive execution splits a large partition
     over several tasks instead of sending a whole day to one.
     """
-    df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path, compression="zstd")
 
 
 def jdbc_staged_load(

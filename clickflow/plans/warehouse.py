@@ -117,10 +117,10 @@ class Change:
         run = f"run={uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{name}/{run}"
         if not parts:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression="zstd")
             return [run]
         # Rebalancing gives each task few days, and splits a large day over several tasks.
-        rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(path)
+        rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(path, compression="zstd")
         return [p[p.index(run) :] for p in find_paths(self.spark, "/".join([path, *(f"{p}=*" for p in parts)]))]
 
     def replace(self, name: str, rows: DataFrame, parts: Sequence[str] = ()) -> None:
@@ -146,7 +146,7 @@ class Change:
             return {folder.split("/", 1)[-1] for folder in self.tables[name].folders}
         table = self.tables[name]
         staging = fresh_dir(self.spark, "staging")
-        shape_like(batch, table.schema).write.parquet(staging)
+        shape_like(batch, table.schema).write.parquet(staging, compression="zstd")
         try:
             staged = self.spark.read.schema(table.schema).parquet(staging)
             # One row per day that the batch touches.

@@ -19,6 +19,15 @@ def test_upsert_replaces_and_adds(spark):
     assert rows(once) == rows(twice) == [("a", 1, 2026, 6, 1), ("b", 9, 2026, 6, 1), ("c", 3, 2026, 6, 1)]
 
 
+def test_upsert_shuffles_keys_once(spark, scratch):
+    for name in ("target", "batch"):
+        spark.createDataFrame([("a", 1, 2026, 6, 1)], SCHEMA).write.parquet(f"{scratch}/{name}")
+    # Joined as tables too large to be sent whole to every task.
+    target, batch = (spark.read.parquet(f"{scratch}/{name}").hint("merge") for name in ("target", "batch"))
+    plan = load.upsert(target, batch)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_upsert_null_keys_are_matched(spark):
     target = spark.createDataFrame([(None, 1, 2026, 6, 1), (None, 2, 2026, 6, 1), ("a", 1, 2026, 6, 1)], SCHEMA)
     batch = spark.createDataFrame([(None, 7, 2026, 6, 2)], SCHEMA)
