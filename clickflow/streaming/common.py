@@ -35,7 +35,7 @@ def first_arrivals(stream: DataFrame, landed: str = "landed_at") -> DataFrame:
     """The first arrival of each non-null event_id, given out by the trigger that brings it (update mode).
 
     Of the copies that one trigger brings, the earliest landed is the first; remaining
-    ties go to the smallest row. There is no watermark: every key ever seen stays in the
+    ties go to the greatest row, as in cleaning. There is no watermark: every key ever seen stays in the
     state, so no late row is discarded and no later copy given out again.
     """
     cols = stream.columns
@@ -43,7 +43,7 @@ def first_arrivals(stream: DataFrame, landed: str = "landed_at") -> DataFrame:
     # All rows of a trigger have the same current time, also when it runs again after a stop.
     timed = stream.filter(F.col(EVENT_KEY).isNotNull()).withColumn("__at", F.current_timestamp())
     seen = timed.groupBy(EVENT_KEY).agg(
-        F.min(F.struct(landed, *rest)).alias("__first"), F.min("__at").alias("__since"), F.max("__at").alias("__now")
+        F.max(F.struct((-F.unix_micros(landed)).alias("__early"), landed, *rest)).alias("__first"), F.min("__at").alias("__since"), F.max("__at").alias("__now")
     )
     return seen.filter("__since = __now").select(EVENT_KEY, "__first.*").select(*cols)
 
