@@ -102,3 +102,10 @@ def test_quarantine_shuffles_only_repeated_keys(spark, scratch):
     assert got == [("None", "u", 5.0, "duplicate"), ("a", "None", 9.0, "missing_user"), ("a", "u", 1.0, "duplicate"),
                    ("a", "u", 1.0, "duplicate"), ("c", "None", 1.0, "missing_user"), ("c", "u", 1.0, "invalid_event_type")]
     assert sorted((str(r.event_id), r.price) for r in checked.clean.collect()) == [("None", 5.0), ("a", 3.0), ("b", 3.0), ("d", 2.0)]
+
+
+def test_published_tables_are_stored_compactly(spark, scratch):
+    write_lines(f"{scratch}/in/raw/a.json", [event(i) for i in range(5)])
+    result = run_batch_from_json(spark, f"{scratch}/in", f"{scratch}/out")
+    files = [f for _, _, names in os.walk(result.fact_path) for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
