@@ -109,3 +109,11 @@ def test_published_tables_are_stored_compactly(spark, scratch):
     result = run_batch_from_json(spark, f"{scratch}/in", f"{scratch}/out")
     files = [f for _, _, names in os.walk(result.fact_path) for f in names if f.endswith(".parquet")]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_gate_moves_whole_rows_once(spark, scratch):
+    raw = write_table(_raw(spark, ROWS), f"{scratch}/raw")
+    survivors = cleaning.key_survivors(raw)
+    assert _plan(survivors).count("Exchange") == 1
+    got = sorted((str(r.event_id), r.price, r["__valid_copies"]) for r in survivors.fillna(0.0, ["price"]).collect())
+    assert got == [("None", 5.0, 2), ("a", 3.0, 3), ("b", 0.0, 1), ("c", 0.0, 0), ("d", 2.0, 1)]
