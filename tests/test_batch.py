@@ -117,3 +117,13 @@ def test_gate_moves_whole_rows_once(spark, scratch):
     assert _plan(survivors).count("Exchange") == 1
     got = sorted((str(r.event_id), r.price, r["__valid_copies"]) for r in survivors.fillna(0.0, ["price"]).collect())
     assert got == [("None", 5.0, 2), ("a", 3.0, 3), ("b", 0.0, 1), ("c", 0.0, 0), ("d", 2.0, 1)]
+
+
+def test_report_figures_come_from_stored_survivors(spark, scratch):
+    raw = write_table(_raw(spark, ROWS), f"{scratch}/raw")
+    names = spark.createDataFrame([("event_id",)], "key string")
+    checked = check_batch(spark, raw, f"{scratch}/out", names, names.withColumnRenamed("key", "field_name"))
+    report = checked.report.first()
+    assert (report.raw_row_count, report.clean_row_count, report.duplicate_rate_raw) == (10, 4, 0.5)
+    assert report.invalid_event_type_rate_raw == 0.2 and not report.passed
+    assert "survivors" in checked.clean.inputFiles()[0]
