@@ -59,6 +59,14 @@ def test_upsert_rewrites_only_touched_days(spark, scratch, old, batch):
     assert contents(warehouse) == once
 
 
+def test_rewritten_days_are_stored_compactly(spark, scratch, old, batch):
+    warehouse = Warehouse(spark, scratch)
+    load_batch(warehouse, old)
+    load_batch(warehouse, batch)
+    stored = warehouse.read(FACTS).inputFiles()
+    assert stored and all(f.endswith(".zstd.parquet") for f in stored)
+
+
 def test_days_are_pruned(spark, scratch, old):
     warehouse = Warehouse(spark, scratch)
     load_batch(warehouse, old)
