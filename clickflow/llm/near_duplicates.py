@@ -186,9 +186,13 @@ def _tile_pairs(members: pa.Table) -> pa.Table:
 
     Pairs that are similar beyond doubt only serve to connect, so no more are
     given than that takes, however many members are copies of each other. Of
-    the others all between groups that stay apart are given.
+    the others all between groups that stay apart are given, each by the first
+    of the lists that have both members.
     """
     ids, component, tile, n = (members[c].to_numpy() for c in ("id", "component", "tile", "n_shingles"))
+    listed, sizes = members["values"].combine_chunks().flatten().to_numpy(), members["values"].combine_chunks().value_lengths()
+    before = listed < members["value"][0].as_py()
+    met = _shared(np.repeat(np.arange(len(ids)), sizes)[before], listed[before], len(ids)) > 0
     kept = np.minimum(n, LONG_SKETCH)
     shared = _shared(np.repeat(np.arange(len(ids)), kept), members["sketch"].combine_chunks().flatten().to_numpy(), len(ids))
     # Sets that fit into their sketches are known in full.
@@ -203,10 +207,11 @@ def _tile_pairs(members: pa.Table) -> pa.Table:
         if two_tiles:
             near &= tile != tile[row]
         # What the larger set's sketch shows of the common values holds for all of the set.
-        common = (both / np.minimum(larger, LONG_SKETCH) - np.where(whole, 0, DOUBT)) * larger
-        similar[row], sure[row] = near, near & ((100 + SIMILAR) * common >= limit)
+        common, doubt = both / np.minimum(larger, LONG_SKETCH), np.where(whole, 0, DOUBT)
+        near &= whole | ((100 + SIMILAR) * (common + doubt) * larger >= limit)
+        similar[row], sure[row] = near, near & ((100 + SIMILAR) * (common - doubt) * larger >= limit)
     links, group = _forest(sure, component)
-    one, other = np.nonzero(similar & (group[:, None] != group) & (ids[:, None] > ids))
+    one, other = np.nonzero(similar & ~met & (group[:, None] != group) & (ids[:, None] > ids))
     one, other = (np.concatenate([x, np.array([link[i] for link in links], np.int64)]) for i, x in enumerate((one, other)))
     swap = ids[one] < ids[other]
     one, other = np.where(swap, other, one), np.where(swap, one, other)
@@ -225,10 +230,11 @@ def remaining(lists_: DataFrame, docs: DataFrame, leaders: int = LEADERS) -> Dat
     members = lists_.join(mixed, "value").select("value", "tiles", "id", "component").checkpoint()
     id_type = docs.schema["id"].dataType.simpleString()
     own = sketches(with_ids(docs, members), k=LONG_SKETCH)
+    own = own.join(members.groupBy("id").agg(F.collect_set("value").alias("values")), "id")
     return (
         members.withColumn("tile", F.expr("cast(pmod(xxhash64(id), tiles) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-        .join(own.select("id", "n_shingles", "sketch"), "id")
+        .join(own.select("id", "n_shingles", "sketch", "values"), "id")
         .withColumn("first", F.least("tile", "other"))
         .withColumn("second", F.greatest("tile", "other"))
         .groupBy("value", "first", "second")

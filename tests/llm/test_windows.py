@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickflow.llm import contamination, near_duplicates, repeated_passages
@@ -100,3 +102,15 @@ def test_short_texts_meet_longer_copies(spark):
     got = near_duplicates.near_duplicates(frame(spark, rows)).collect()
     assert {r["n_shingles"] for r in got} == {31, 32, 41, 42}
     assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in got)
+
+
+def test_only_the_first_common_list_gives_a_pair():
+    shared, n = np.arange(0, 900 * 7, 7), 1000
+    # Two sets that share 900 of 1100 values: their sketches leave it open whether they are similar.
+    sets = [np.sort(np.append(shared, np.arange(100) * 63 + i)) for i in (1, 2)]
+    members = {
+        "id": [1, 2], "component": [1, 2], "tile": [0, 0], "n_shingles": [n, n], "first": [0, 0], "second": [0, 0],
+        "sketch": [x[: near_duplicates.LONG_SKETCH].tolist() for x in sets], "values": [[5, 8, 3], [8, 5]],
+    }
+    pairs = [near_duplicates._tile_pairs(pa.table(members | {"value": [v, v]})).to_pylist() for v in (5, 8)]
+    assert pairs == [[{"high": 2, "low": 1}], []]
