@@ -8,6 +8,8 @@ together, and strings are made only for the few words that need them.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -231,10 +233,23 @@ def pieces_of(batch: pa.RecordBatch, borders: np.ndarray, limit: int) -> Iterato
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Spark uses a Python worker again for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``limit`` bytes of text each; a longer text is one of its own."""
+    """Batches of about ``limit`` bytes of text each; a longer text is one of its own.
+
+    What earlier tasks and this one have freed is given back before and after.
+    """
+    release_memory()
     for batch in batches:
         yield from pieces_of(batch, utf8(batch.column(text))[1], limit)
+    release_memory()
 
 
 def after_id(source: DataFrame, columns: str) -> T.StructType:

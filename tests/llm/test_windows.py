@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickflow.llm import contamination, near_duplicates, repeated_passages
+from clickflow.llm import contamination, near_duplicates, repeated_passages, words
 from tests.llm.brute import PASSAGE, frame, odd_documents
 
 
@@ -114,3 +114,11 @@ def test_only_the_first_common_list_gives_a_pair():
     }
     pairs = [near_duplicates._tile_pairs(pa.table(members | {"value": [v, v]})).to_pylist() for v in (5, 8)]
     assert pairs == [[{"high": 2, "low": 1}], []]
+
+
+def test_freed_memory_is_given_back_around_a_task(monkeypatch):
+    given_back = []
+    monkeypatch.setattr(words, "release_memory", lambda: given_back.append(True))
+    batch = pa.record_batch({"text": ["one two", None, "three"]})
+    assert sum(b.num_rows for b in words.blocks(iter([batch]), "text", 4)) == 3
+    assert len(given_back) == 2
