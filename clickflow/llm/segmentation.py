@@ -53,13 +53,17 @@ class Lattice:
             scores = {p: -math.log(n + 2) - total for p, n in rank.items()}
         else:
             scores = {p: spec.pieces[i].score for p, i in model.words.items()}
-        #: Every beginning of a piece; its value is empty unless it is a piece itself.
-        self.beginnings: dict[str, tuple] = {}
-        for piece, i in model.words.items():
-            piece, value = piece.replace(SPACE, " "), (scores[piece], (i,))
-            self.beginnings[piece] = value
-            for end in range(1, len(piece)):
-                self.beginnings.setdefault(piece[:end], ())
+        #: Score and id of each piece that a text may begin with.
+        self.beginnings: dict[str, tuple] = {p.replace(SPACE, " "): (scores[p], (i,)) for p, i in model.words.items()}
+        #: By character: the piece that ends with it, empty if there is none, and the characters that may follow.
+        self.first: dict[str, list] = {}
+        for text, piece in self.beginnings.items():
+            follow = self.first
+            for char in text:
+                step = follow.setdefault(char, [(), {}])
+                follow = step[1]
+            step[0] = piece
+        self.longest = max(map(len, model.words), default=0)
         self.floor = min(scores.values(), default=0.0) - _BYTES_PENALTY
         self.bytes = model.bytes
 
@@ -69,20 +73,24 @@ class Lattice:
         An arc is (score of the best way through it, start, piece). The best of
         those that end at a position gives the best score of reaching it.
         """
-        get, size, before = self.beginnings.get, len(text), 0.0
-        arcs: list[list[tuple]] = [[] for _ in range(size + 1)]
-        for start in range(size):
+        first, longest, before = self.first, self.longest, 0.0
+        arcs: list[list[tuple]] = [[] for _ in range(len(text) + 1)]
+        for start in range(len(text)):
             if start:
-                before = max(arcs[start])[0]
-            if not get(text[start]):
+                here = arcs[start]
+                before = max(here)[0] if len(here) > 1 else here[0][0]
+            if text[start] not in self.beginnings:
                 own = (self.floor, tuple(self.bytes[b] for b in text[start].encode()))
                 arcs[start + 1].append((before + self.floor, start, own))
-            for end in range(start + 1, size + 1):
-                piece = get(text[start:end])
+            end, follow = start, first
+            for char in text[start : start + longest]:
+                step = follow.get(char)
+                if step is None:
+                    break
+                end += 1
+                piece, follow = step
                 if piece:
                     arcs[end].append((before + piece[0], start, piece))
-                elif piece is None:
-                    break
         return arcs
 
     def best(self, text: str, n: int) -> list[Segmentation]:
