@@ -16,9 +16,11 @@ own become byte pieces.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -39,6 +41,8 @@ _BLOCK_BYTES = 2 << 20
 _DECODED_PIECES = 1 << 20
 #: Parts that a task remembers, about 0.5 kB each.
 _CACHED_PARTS = 300_000
+#: What a character has that no piece begins with.
+_NO_PIECE = ((), {})
 Segmentation = tuple[float, tuple[int, ...]]
 
 
@@ -63,34 +67,49 @@ class Lattice:
                 step = follow.setdefault(char, [(), {}])
                 follow = step[1]
             step[0] = piece
-        self.longest = max(map(len, model.words), default=0)
         self.floor = min(scores.values(), default=0.0) - _BYTES_PENALTY
         self.bytes = model.bytes
+        #: The text looked at last, with the arcs that end at each of its positions and the pieces that reach over it.
+        self.text, self.arcs, self.begun = "", [[]], [[]]
 
     def forward(self, text: str) -> list[list[tuple]]:
-        """The arcs that end at each position of a text.
+        """The arcs that end at each position of a text, best first.
 
-        An arc is (score of the best way through it, start, piece). The best of
-        those that end at a position gives the best score of reaching it.
+        An arc is (score of the best way through it, start, piece). The first of
+        those that end at a position gives the best score of reaching it. What
+        the text before it begins with too is not looked at again, so texts in
+        alphabetical order take the least time.
         """
-        first, longest, before = self.first, self.longest, 0.0
-        arcs: list[list[tuple]] = [[] for _ in range(len(text) + 1)]
-        for start in range(len(text)):
-            if start:
-                here = arcs[start]
-                before = max(here)[0] if len(here) > 1 else here[0][0]
-            if text[start] not in self.beginnings:
-                own = (self.floor, tuple(self.bytes[b] for b in text[start].encode()))
-                arcs[start + 1].append((before + self.floor, start, own))
-            end, follow = start, first
-            for char in text[start : start + longest]:
-                step = follow.get(char)
-                if step is None:
-                    break
-                end += 1
-                piece, follow = step
-                if piece:
-                    arcs[end].append((before + piece[0], start, piece))
+        first, arcs, begun, at = self.first, self.arcs, self.begun, 0
+        for char, last in zip(text, self.text):
+            if char != last:
+                break
+            at += 1
+        del arcs[at + 1 :], begun[at + 1 :]
+        here, open_pieces = arcs[at], begun[at]
+        for at in range(at, len(text)):
+            char = text[at]
+            before = here[0][0] if at else 0.0
+            here, reaching = [], []
+            for start, score, follow in open_pieces:
+                if char in follow:
+                    piece, more = follow[char]
+                    if piece:
+                        here.append((score + piece[0], start, piece))
+                    if more:
+                        reaching.append((start, score, more))
+            piece, more = first.get(char, _NO_PIECE)
+            if not piece:
+                piece = (self.floor, tuple(self.bytes[b] for b in char.encode()))
+            here.append((before + piece[0], at, piece))
+            if more:
+                reaching.append((at, before, more))
+            if len(here) > 1:
+                here.sort(reverse=True)
+            arcs.append(here)
+            begun.append(reaching)
+            open_pieces = reaching
+        self.text = text
         return arcs
 
     def best(self, text: str, n: int) -> list[Segmentation]:
@@ -109,18 +128,16 @@ class Lattice:
             best = max(openings)
             openings.remove(best)
             _, (_, start, (score, own)), done, ids = best
+            missing = n - len(found)
             while True:
                 done += score
                 ids = own + ids
                 if not start:
                     break
                 here = arcs[start]
-                if len(here) == 1:
-                    _, start, (score, own) = here[0]
-                    continue
-                best = max(here)
-                openings += [(arc[0] + done, arc, done, ids) for arc in here if arc is not best]
-                _, start, (score, own) = best
+                if missing > 1 and len(here) > 1:
+                    openings += [(arc[0] + done, arc, done, ids) for arc in here[1:missing]]
+                _, start, (score, own) = here[0]
             found.append((done, ids))
         return found
 
@@ -148,6 +165,18 @@ _CHANGES = pa.list_(pa.struct([("part", pa.int32()), ("ids", pa.list_(pa.int32()
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)]))
 
 
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """Arcs and pieces form no cycles, and looking for some among them takes a fifth of the time."""
+    searching = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searching:
+            gc.enable()
+
+
 class Encoder:
     """Encodes columns of texts, and remembers the parts it has segmented."""
 
@@ -156,19 +185,15 @@ class Encoder:
         self.known: dict[str, list[Segmentation]] = {}
 
     def _segment(self, parts: list[str]) -> list[list[Segmentation]]:
-        known, best, n = self.known, self.lattice.best, self.n_best
-        if len(known) > _CACHED_PARTS:
-            known.clear()
-        own = []
-        for part in parts:
-            found = known.get(part)
-            if found is None:
-                found = best(part, n)
-                if len(part) < 32:
-                    known[part] = found
-            own.append(found)
+        new = {part: self.lattice.best(part, self.n_best) for part in sorted(set(parts).difference(self.known))}
+        self.known.update((part, found) for part, found in new.items() if len(part) < 32)
+        own = [self.known.get(part) or new[part] for part in parts]
+        if len(self.known) > _CACHED_PARTS:
+            # What this block had too includes all that is frequent.
+            self.known = {part: found for part, found in zip(parts, own) if len(part) < 32}
         return own
 
+    @_no_cycle_search()
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of ``ENCODED``."""
         parts, n = split_parts(texts), self.n_best
@@ -267,7 +292,9 @@ def encode_and_check(docs: DataFrame, model_file: str, n_best: int = 2) -> DataF
     model = _shared_model(docs, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(model(), n_best), Decoder(model())
+        pieces = model()
+        encoder, decoder = Encoder(pieces, n_best), Decoder(pieces)
+        del pieces
         for batch in blocks(batches, "text", _BLOCK_BYTES):
             ids, score, others = encoder.encode(batch.column("text"))
             text = pc.replace_substring(batch.column("text").fill_null(""), SPACE, " ")

@@ -31,6 +31,16 @@ def test_best_segmentations_of_a_word(model_file):
         assert all(abs(a - b) < 1e-9 for a, b in zip(found, sorted(scores, reverse=True)))
 
 
+def test_common_beginnings_are_looked_at_once(model_file):
+    model = PieceModel.load(model_file)
+    lattice = segmentation.Lattice(model)
+    before = list(lattice.forward(" rivers"))
+    after = lattice.forward(" riverbed")
+    assert all(a is b for a, b in zip(before[:7], after[:7]))
+    for word in (" riverbed", " river", " rivers", "rivers", " r", " rivers"):
+        assert lattice.best(word, 3) == segmentation.Lattice(model).best(word, 3)
+
+
 def test_texts_come_back(docs, none, model_file):
     encoded = segmentation.encode(docs, model_file, n_best=3)
     for row in segmentation.decode(encoded, model_file).collect():
