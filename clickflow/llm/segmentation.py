@@ -40,7 +40,7 @@ _BLOCK_BYTES = 2 << 20
 #: Pieces decoded at a time.
 _DECODED_PIECES = 1 << 20
 #: Parts that a task remembers, about 0.5 kB each.
-_CACHED_PARTS = 300_000
+_CACHED_PARTS = 200_000
 #: What a character has that no piece begins with.
 _NO_PIECE = ((), {})
 Segmentation = tuple[float, tuple[int, ...]]

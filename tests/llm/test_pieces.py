@@ -2,6 +2,7 @@
 
 import itertools
 
+import pyarrow as pa
 import sentencepiece
 
 from clickflow.llm import segmentation, token_counts
@@ -41,6 +42,14 @@ def test_common_beginnings_are_looked_at_once(model_file):
         assert lattice.best(word, 3) == segmentation.Lattice(model).best(word, 3)
 
 
+def test_frequent_parts_stay_when_many_are_known(model_file, monkeypatch):
+    monkeypatch.setattr(segmentation, "_CACHED_PARTS", 3)
+    encoder = segmentation.Encoder(PieceModel.load(model_file), 2)
+    encoder.encode(pa.array(["the river bed"]))
+    encoder.encode(pa.array(["the river mouth"]))
+    assert set(encoder.known) == {"the", " the", " river", " mouth"}
+
+
 def test_texts_come_back(docs, none, model_file):
     encoded = segmentation.encode(docs, model_file, n_best=3)
     for row in segmentation.decode(encoded, model_file).collect():
