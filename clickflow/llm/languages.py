@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import PLAIN, after_id, blocks, find_words
+from clickflow.llm.words import PLAIN, blocks, find_words
 from clickflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -39,37 +39,46 @@ _BLOCK_BYTES = 2 << 20
 
 
 class SuffixAutomaton:
-    """All substrings of a text, each reached by following its characters from state 0."""
+    """All stretches of some words, each reached by following its characters from state 0."""
 
-    def __init__(self, text: str):
+    def __init__(self, words: list[str]):
         self.next: list[dict[str, int]] = [{}]
-        link, length, last = [-1], [0], 0
-        for char in text:
-            state = self._add({}, link, length, length[last] + 1)
-            while last >= 0 and char not in self.next[last]:
-                self.next[last][char] = state
-                last = link[last]
-            if last < 0:
-                link[state] = 0
-            else:
-                onward = self.next[last][char]
-                if length[onward] == length[last] + 1:
-                    link[state] = onward
-                else:
-                    copy = self._add(dict(self.next[onward]), link, length, length[last] + 1)
-                    link[copy] = link[onward]
-                    link[onward] = link[state] = copy
-                    while last >= 0 and self.next[last].get(char) == onward:
-                        self.next[last][char] = copy
-                        last = link[last]
-            last = state
-        #: Bits that point to a place in the text.
-        self.bits = math.log2(len(text) + 2)
-
-    def _add(self, arcs: dict[str, int], link: list[int], length: list[int], size: int) -> int:
+        self._link, self._length = [-1], [0]
+        for word in words:
+            last = 0
+            for char in word:
+                last = self._extend(last, char)
+        del self._link, self._length
+        #: Bits that point to a place in the words, each with a space after it.
+        self.bits = math.log2(sum(map(len, words)) + len(words) + 1)
+
+    def _extend(self, last: int, char: str) -> int:
+        """The state of a word's beginning with one more character, given the state without it."""
+        if char in self.next[last]:
+            return self._own(last, char)
+        state = self._add({}, self._length[last] + 1)
+        while last >= 0 and char not in self.next[last]:
+            self.next[last][char] = state
+            last = self._link[last]
+        self._link[state] = self._own(last, char) if last >= 0 else 0
+        return state
+
+    def _own(self, last: int, char: str) -> int:
+        """The state after a character, split off from that of longer stretches."""
+        onward = self.next[last][char]
+        if self._length[onward] == self._length[last] + 1:
+            return onward
+        copy = self._add(dict(self.next[onward]), self._length[last] + 1)
+        self._link[copy], self._link[onward] = self._link[onward], copy
+        while last >= 0 and self.next[last].get(char) == onward:
+            self.next[last][char] = copy
+            last = self._link[last]
+        return copy
+
+    def _add(self, arcs: dict[str, int], size: int) -> int:
         self.next.append(arcs)
-        link.append(0)
-        length.append(size)
+        self._link.append(0)
+        self._length.append(size)
         return len(self.next) - 1
 
     def phrases(self, word: str) -> int:
@@ -143,11 +152,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_
         vocabulary.setdefault(lang, []).append(word)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Takes the texts alone, so that the columns beside them never leave Spark.
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Built for each task, in less than a second: a worker that kept it would hold it in later jobs too.
-        model = _Model({k: SuffixAutomaton(" ".join(v)) for k, v in shared.value.items()})
+        model = _Model({k: SuffixAutomaton(v) for k, v in shared.value.items()})
         names = np.array([*model.automata, UNKNOWN], object)
-        for batch in blocks(batches, "text", _BLOCK_BYTES):
+        for batch in blocks((pa.RecordBatch.from_arrays([x], ["text"]) for x in texts), "text", _BLOCK_BYTES):
             words = find_words(batch.column("text"), PLAIN)
             distinct, place = words.distinct()
             table = model.table(distinct)
@@ -157,12 +168,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_
             best[letters < 0.5] = -1
             score = 1 - cost[0] / np.maximum(cost[1], 1e-9) if len(model.automata) > 1 else np.ones(batch.num_rows)
             score = np.where(best < 0, 0.0, np.clip(score, 0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"]
-            )
+            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return source.mapInArrow(run, after_id(source, "lang_pred string, score double")).withColumnRenamed("id", doc_id)
+    return docs.select(doc_id, predict(text).alias("found")).select(doc_id, "found.lang_pred", "found.score")
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

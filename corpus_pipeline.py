@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import contamination, languages, near_duplicates, personal_data, segmentation
@@ -23,8 +23,13 @@ from clickflow.workspace import fresh_dir
 
 
 def _whole(docs: DataFrame) -> DataFrame:
-    """Documents with all their columns as one, in place of an id, so that no join brings them back."""
-    return docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    """Documents with their text, and all other columns as one in place of an id, so that no join brings them back."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of documents again, from what ``_whole`` made of them."""
+    return [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a language."""
-    found = languages.identify_languages(_whole(docs), docs, doc_id="doc")
+    found = languages.identify_languages(docs.select(F.struct("*").alias("doc")), docs, doc_id="doc", text="doc.text")
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc.*")
 
 
@@ -43,7 +48,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
 
     A document without an id stays only if none of its group has one.
     """
-    docs = _keyed(docs)
+    columns, docs = _columns(docs), _keyed(docs)
     found = near_duplicates.near_duplicates(docs, doc_id="key").select("key", "component_id").distinct()
     ids = docs.select("key", "doc.doc_id").groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("rows"))
     members = found.join(ids, "key").checkpoint()
@@ -52,13 +57,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
     copies = members.join(groups, "component_id").where("key != kept").select("key")
     repeated = members.where("rows > 1").join(copies, "key", "left_anti").select("key")
     single = docs.join(copies.union(repeated), "key", "left_anti")
-    return single.union(docs.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")
+    return single.union(docs.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     found = contamination.find_passages(_whole(docs), read_table(spark, base_dir, "benchmark"), doc_id="doc")
-    return found.where(~contamination.is_contaminated()).select("doc.*")
+    return found.where(~contamination.is_contaminated()).select(*_columns(docs))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -68,8 +73,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -
     found = found.where(F.size("spans") > 0).dropDuplicates(["key"])
     marked = keyed.join(found, "key", "left")
     changed = personal_data.replace_spans(marked.select("doc", "text", "spans"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return changed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return changed.select(*[n_chars if c == "n_chars" else column for c, column in zip(docs.columns, _columns(docs))])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

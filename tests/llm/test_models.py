@@ -75,6 +75,26 @@ def test_texts_without_letters_have_no_language(spark):
     assert found == {1: "und", 2: "und", 3: "en", 4: "en"}
 
 
+def test_phrases_of_words():
+    words = ["abcab", "cabba", "bab", *("a" * n for n in range(1, 40))]
+    made = languages.SuffixAutomaton(words)
+    # A stretch that many words share is held once.
+    assert len(made.next) < 80
+    held = {word[i:j] for word in words for i in range(len(word)) for j in range(i + 1, len(word) + 1)}
+    pick = random.Random(5)
+    for word in ("".join(pick.choices("abcx", (4, 4, 3, 1), k=pick.randint(1, 12))) for _ in range(500)):
+        count, at = 0, 0
+        while at < len(word):
+            at = max((end for end in range(at + 1, len(word) + 1) if word[at:end] in held), default=at + 1)
+            count += 1
+        assert made.phrases(word) == count, word
+
+
+def test_only_texts_are_handed_over_for_their_language(spark, docs):
+    plan = corpus_pipeline.keep_known_languages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ArrowEvalPython \[predict\((\w+)#\d+\)#\d+\]", plan) == ["text"] and "MapInArrow" not in plan
+
+
 def test_quality_rules(spark, docs, none):
     good = [(i, " ".join(f"word{i}x{j}" for j in range(30)), None) for i in range(300)]
     bad = [(1000 + i, " ".join(f"#{i}$x{j}%" for j in range(30)), None) for i in range(100)]
